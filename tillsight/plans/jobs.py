@@ -242,3 +242,19 @@ def supplier_dependency(spark, source_dir):
 
 def supplier_single_source_products(spark, source_dir):
     return sup.supplier_single_source_products(Sources(spark, source_dir).product_suppliers)
+
+
+# --- customer spend prediction ------------------------------------------------
+
+from tillsight.ml import spend as spend_ml
+from tillsight.session import run_folder
+
+
+def spend_feature_table(spark, source_dir):
+    s = Sources(spark, source_dir)
+    return spend_ml.spend_feature_table(s.customers, s.orders, s.as_of)
+
+
+def spend_encode_split(spark, source_dir):
+    return spend_ml.spend_encode_split(spend_feature_table(spark, source_dir), DEFAULT_SEED,
+                                       model_path=run_folder(spark, "models/spend_encoding"))
