@@ -258,3 +258,66 @@ def spend_feature_table(spark, source_dir):
 def spend_encode_split(spark, source_dir):
     return spend_ml.spend_encode_split(spend_feature_table(spark, source_dir), DEFAULT_SEED,
                                        model_path=run_folder(spark, "models/spend_encoding"))
+
+
+# --- customer segmentation -------------------------------------------------------
+
+from tillsight.ml import segments as seg_ml
+
+
+def segment_feature_table(spark, source_dir):
+    return seg_ml.segment_feature_table(customer_purchase_summary(spark, source_dir))
+
+
+def segment_k_sweep(spark, source_dir):
+    return seg_ml.segment_k_sweep(segment_feature_table(spark, source_dir), seed=DEFAULT_SEED)
+
+
+def segment_assign(spark, source_dir):
+    features = segment_feature_table(spark, source_dir)
+    return seg_ml.segment_assign(features, seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED), seed=DEFAULT_SEED)
+
+
+def segment_centers(spark, source_dir):
+    features = segment_feature_table(spark, source_dir).persist()
+    assigned = seg_ml.segment_assign(features, seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED),
+                                     seed=DEFAULT_SEED)
+    return seg_ml.segment_centers(assigned.join(features, "customer_id"))
+
+
+# --- inventory risk ----------------------------------------------------------------
+
+from tillsight.ml import risk as risk_ml
+
+
+def risk_feature_table(spark, source_dir):
+    s = Sources(spark, source_dir)
+    return risk_ml.risk_feature_table(s.inventory, s.products, s.stores, s.as_of)
+
+
+def risk_model_comparison(spark, source_dir):
+    return risk_ml.risk_model_comparison(risk_feature_table(spark, source_dir), DEFAULT_SEED)
+
+
+def risk_batch_score(spark, source_dir):
+    """Train the forest, save it, reload it and score every record."""
+    features = risk_feature_table(spark, source_dir).checkpoint(eager=True)
+    path = run_folder(spark, "models/inventory_risk_forest")
+    risk_ml.risk_train_forest(features, DEFAULT_SEED).write().overwrite().save(path)
+    return risk_ml.risk_batch_score(path, features)
+
+
+def risk_dashboard_summary(spark, source_dir):
+    return risk_ml.risk_dashboard_summary(risk_feature_table(spark, source_dir))
+
+
+def risk_by_category(spark, source_dir):
+    return risk_ml.risk_by_category(risk_feature_table(spark, source_dir))
+
+
+def risk_by_store(spark, source_dir):
+    return risk_ml.risk_by_store(risk_feature_table(spark, source_dir))
+
+
+def risk_distribution(spark, source_dir):
+    return risk_ml.risk_distribution(risk_feature_table(spark, source_dir))
