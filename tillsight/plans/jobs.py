@@ -321,3 +321,45 @@ def risk_by_store(spark, source_dir):
 
 def risk_distribution(spark, source_dir):
     return risk_ml.risk_distribution(risk_feature_table(spark, source_dir))
+
+
+# --- revenue forecasting -----------------------------------------------------------
+
+from tillsight.ml import forecast as fc_ml
+from tillsight.params import job_run_ts
+
+STORE_SERIES = ["store_id"]
+
+
+def forecast_feature_table(spark, source_dir):
+    return fc_ml.forecast_features(fc_ml.monthly_series(Sources(spark, source_dir).orders, []), [])
+
+
+def forecast_store_features(spark, source_dir):
+    return fc_ml.forecast_features(fc_ml.monthly_series(Sources(spark, source_dir).orders, STORE_SERIES),
+                                   STORE_SERIES)
+
+
+def forecast_model_comparison(spark, source_dir):
+    return fc_ml.forecast_model_comparison(forecast_store_features(spark, source_dir), STORE_SERIES, DEFAULT_SEED)
+
+
+def forecast_fit(spark, source_dir):
+    return fc_ml.forecast_fit(forecast_store_features(spark, source_dir), STORE_SERIES)
+
+
+def forecast_fitted_errors(spark, source_dir):
+    features = forecast_store_features(spark, source_dir)
+    return fc_ml.forecast_fitted_errors(features, fc_ml.forecast_fit(features, STORE_SERIES), STORE_SERIES)
+
+
+def forecast_future(spark, source_dir):
+    return fc_ml.forecast_future(forecast_store_features(spark, source_dir), STORE_SERIES)
+
+
+def forecast_dashboard(spark, source_dir):
+    return fc_ml.forecast_dashboard(forecast_future(spark, source_dir), STORE_SERIES, job_run_ts(spark))
+
+
+def forecast_dashboard_summary(spark, source_dir):
+    return fc_ml.forecast_dashboard_summary(forecast_dashboard(spark, source_dir), STORE_SERIES, job_run_ts(spark))
