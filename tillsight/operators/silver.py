@@ -43,23 +43,26 @@ def _required(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.dropna(how="any", subset=columns)
 
 
-def silver_orders(bronze_orders: DataFrame, as_of) -> DataFrame:
-    """Clean raw orders.
+ORDER_COLUMNS = ["order_id", "customer_id", "store_id", "order_date", "sales_channel", "payment_method",
+                 "order_status", "total_amount", "ingested_at"]
+
 
-    Keeps total_amount > 0, order_date <= as_of, a known channel, payment method
-    and status; last, an In-store order that is Pending or Cancelled becomes
-    Completed. Re-sent versions of an order stay as separate rows."""
-    typed = bronze_orders.dropDuplicates().select(
+def clean_orders(raw_orders: DataFrame, as_of, carry: list[str] | None = None) -> DataFrame:
+    """Normalise, type, filter and repair raw order rows (no de-duplication).
+
+    ``carry`` names extra input columns passed through unchanged, such as the
+    raw columns a streaming job keeps to recognise repeats."""
+    carry = carry or []
+    typed = raw_orders.select(
         "order_id", "customer_id", "store_id",
         iso_date_text("order_date").alias("order_date"),
         title_trim("sales_channel").alias("sales_channel"),
         title_trim("payment_method").alias("payment_method"),
         title_trim("order_status").alias("order_status"),
         decimal_text("total_amount").alias("total_amount"),
-        "ingested_at",
+        "ingested_at", *carry,
     )
-    business = ["order_id", "customer_id", "store_id", "order_date", "sales_channel",
-                "payment_method", "order_status", "total_amount"]
+    business = ORDER_COLUMNS[:-1]
     kept = _required(typed, business).where(
         (F.col("total_amount") > 0)
         & (F.col("order_date") <= as_date(as_of))
@@ -70,6 +73,16 @@ def silver_orders(bronze_orders: DataFrame, as_of) -> DataFrame:
     return kept.withColumn("order_status", repaired_instore_status())
 
 
+def silver_orders(bronze_orders: DataFrame, as_of) -> DataFrame:
+    """Clean raw orders.
+
+    Drops exact repeats, then keeps total_amount > 0, order_date <= as_of, a known
+    channel, payment method and status; last, an In-store order that is Pending
+    or Cancelled becomes Completed. Re-sent versions of an order stay as separate
+    rows."""
+    return clean_orders(bronze_orders.dropDuplicates(), as_of)
+
+
 def repaired_instore_status() -> Column:
     """An In-store order cannot be pending or cancelled: it was paid at the till."""
     return (F.when((F.col("sales_channel") == "In-store")

@@ -363,3 +363,68 @@ def forecast_dashboard(spark, source_dir):
 
 def forecast_dashboard_summary(spark, source_dir):
     return fc_ml.forecast_dashboard_summary(forecast_dashboard(spark, source_dir), STORE_SERIES, job_run_ts(spark))
+
+
+# --- spend models ---------------------------------------------------------------------
+
+
+def spend_model_comparison(spark, source_dir):
+    return spend_ml.spend_model_comparison(spend_encode_split(spark, source_dir).checkpoint(eager=True),
+                                           DEFAULT_SEED)
+
+
+def spend_tune_forest(spark, source_dir):
+    """Tune the forest, save the refit model for batch scoring, report test error."""
+    rows = spend_encode_split(spark, source_dir).checkpoint(eager=True)
+    model, report = spend_ml.spend_tune_forest(rows, DEFAULT_SEED)
+    model.write().overwrite().save(run_folder(spark, "models/spend_tuned_forest"))
+    return report
+
+
+def spend_batch_score(spark, source_dir):
+    """Fit and save the 100-tree spend forest, then load it by path and score the test customers."""
+    rows = spend_encode_split(spark, source_dir).checkpoint(eager=True)
+    path = run_folder(spark, "models/spend_forest")
+    spend_ml.spend_train_forest(rows, DEFAULT_SEED).write().overwrite().save(path)
+    return spend_ml.spend_batch_score(path, rows, job_run_ts(spark))
+
+
+# --- approximate reports ---------------------------------------------------------------
+
+from tillsight.operators import approx
+
+
+def approx_daily_distinct_customers(spark, source_dir):
+    return approx.approx_daily_distinct_customers(Sources(spark, source_dir).orders)
+
+
+def approx_store_order_value_quantiles(spark, source_dir):
+    return approx.approx_store_order_value_quantiles(Sources(spark, source_dir).orders)
+
+
+# --- streaming -------------------------------------------------------------------------
+
+from tillsight.streaming import orders as order_stream
+
+
+def orders_stream_to_silver(spark, source_dir):
+    """Run the cleaning stream over the raw order feed until caught up and
+    return the streamed silver table."""
+    base = run_folder(spark, "streams/orders_to_silver")
+    order_stream.run_silver_stream(spark, table_path(source_dir, "bronze_orders"), f"{base}/silver_orders",
+                                   f"{base}/_checkpoint", job_as_of(spark))
+    return order_stream.streamed_silver_orders(spark, f"{base}/silver_orders")
+
+
+def orders_stream_daily_revenue(spark, source_dir):
+    base = run_folder(spark, "streams/orders_daily_revenue")
+    order_stream.run_silver_stream(spark, table_path(source_dir, "bronze_orders"), f"{base}/silver_orders",
+                                   f"{base}/_checkpoint", job_as_of(spark), daily_path=f"{base}/daily_deltas")
+    return order_stream.streamed_daily_revenue(spark, f"{base}/daily_deltas")
+
+
+def orders_upsert_latest(spark, source_dir):
+    base = run_folder(spark, "streams/orders_current")
+    order_stream.run_upsert_stream(spark, table_path(source_dir, "bronze_orders"), f"{base}/current_orders",
+                                   f"{base}/_checkpoint", job_as_of(spark))
+    return order_stream.current_orders(spark, f"{base}/current_orders")
