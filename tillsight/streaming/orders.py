@@ -5,7 +5,7 @@ The feed is read with Structured Streaming and each micro-batch is applied by
 
 * the streamed silver table keeps, next to the cleaned columns, the raw columns
   of each accepted row. A new batch is anti-joined on the raw row against the
-  rows already written for the same ingest dates (exact repeats share
+  rows already written for the same ingest months (exact repeats share
   ``ingested_at``), so a repeat arriving in a later batch is dropped and the
   state never has to fit in memory;
 * every write replaces only the partitions of its own batch id (dynamic
@@ -66,19 +66,19 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> No
 
 def new_silver_rows(batch: DataFrame, silver_path: str, as_of, batch_id: int) -> DataFrame:
     """Cleaned rows of a raw batch that are not exact repeats of rows accepted
-    by earlier batches, with their raw columns, ingest_date and batch_id."""
+    by earlier batches, with their raw columns, ingest_month and batch_id."""
     spark = batch.sparkSession
     raw = batch.dropDuplicates()
     with_raw = raw.select(*raw.columns, *[F.col(c).alias(f"raw_{c}") for c in raw.columns])
     cleaned = clean_orders(with_raw, as_of, carry=RAW)
-    cleaned = cleaned.withColumn("ingest_date", F.to_date("ingested_at"))
+    cleaned = cleaned.withColumn("ingest_month", F.trunc(F.to_date("ingested_at"), "month"))
     seen = _existing(spark, silver_path)
     if seen is not None:
-        dates = cleaned.select("ingest_date").distinct()
-        prior = seen.where(F.col("batch_id") != batch_id).join(dates, "ingest_date", "left_semi").select(
-            "ingest_date", *RAW)
+        months = cleaned.select("ingest_month").distinct()
+        prior = seen.where(F.col("batch_id") != batch_id).join(months, "ingest_month", "left_semi").select(
+            "ingest_month", *RAW)
         cond = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(prior[c]) for c in RAW],
-                      cleaned["ingest_date"] == prior["ingest_date"])
+                      cleaned["ingest_month"] == prior["ingest_month"])
         cleaned = cleaned.join(prior, cond, "left_anti")
     return cleaned.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
@@ -97,7 +97,7 @@ def process_silver_batch(batch: DataFrame, batch_id: int, silver_path: str, dail
     new = new_silver_rows(batch, silver_path, as_of, batch_id).checkpoint(eager=True)
     if daily_path:
         _overwrite_partitions(daily_deltas(new), daily_path, ["batch_id"])
-    _overwrite_partitions(new, silver_path, ["ingest_date", "batch_id"])
+    _overwrite_partitions(new, silver_path, ["ingest_month", "batch_id"])
 
 
 def run_silver_stream(spark: SparkSession, source_path: str, silver_path: str, checkpoint_path: str, as_of,
