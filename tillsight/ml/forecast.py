@@ -12,12 +12,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import exact, ratio_half_up, round_half_up
 from tillsight.ml.metrics import regression_metrics
+from tillsight.ml.spend import ExactLeastSquares
 
 FORECAST_INPUTS = ["year", "month", "quarter", "monthly_orders", "lag_1_revenue", "lag_2_revenue", "lag_3_revenue",
                    "lag_1_orders", "rolling_avg_revenue", "revenue_growth_pct"]
@@ -152,7 +153,7 @@ def forecast_time_split(features: DataFrame, keys: list[str], fraction: float =
 
 def forecast_regressor(name: str, seed: int = 42):
     return {
-        "Linear Regression": lambda: LinearRegression(featuresCol="features", labelCol="monthly_revenue"),
+        "Linear Regression": lambda: ExactLeastSquares("features", "monthly_revenue"),
         "Decision Tree": lambda: DecisionTreeRegressor(featuresCol="features", labelCol="monthly_revenue",
                                                        seed=seed),
         "Random Forest": lambda: RandomForestRegressor(featuresCol="features", labelCol="monthly_revenue",
