@@ -116,7 +116,7 @@ def test_kmeans_assignment_law(spark, small):
     feats = jobs.segment_feature_table(spark, small).checkpoint(eager=True)
     sweep = sg.segment_k_sweep(feats, ks=[2, 3])
     assert all(-1 <= r["silhouette_score"] <= 1 for r in sweep.collect())
-    assigned = sg.segment_assign(feats, sweep).join(feats, "customer_id")
+    assigned = sg.assign_segments(feats, sg.best_k(sweep))
     centers = {r["cluster"]: np.array(r[1:]) for r in sg.segment_centers(assigned).collect()}
     k = assigned.first()["k"]
     assert sorted(centers) == list(range(len(centers))) and len(centers) <= k

@@ -270,19 +270,19 @@ def segment_feature_table(spark, source_dir):
 
 
 def segment_k_sweep(spark, source_dir):
-    return seg_ml.segment_k_sweep(segment_feature_table(spark, source_dir), seed=DEFAULT_SEED)
+    return seg_ml.segment_k_sweep(segment_feature_table(spark, source_dir).checkpoint(eager=True),
+                                  seed=DEFAULT_SEED)
 
 
 def segment_assign(spark, source_dir):
-    features = segment_feature_table(spark, source_dir)
+    features = segment_feature_table(spark, source_dir).checkpoint(eager=True)
     return seg_ml.segment_assign(features, seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED), seed=DEFAULT_SEED)
 
 
 def segment_centers(spark, source_dir):
-    features = segment_feature_table(spark, source_dir).persist()
-    assigned = seg_ml.segment_assign(features, seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED),
-                                     seed=DEFAULT_SEED)
-    return seg_ml.segment_centers(assigned.join(features, "customer_id"))
+    features = segment_feature_table(spark, source_dir).checkpoint(eager=True)
+    k = seg_ml.best_k(seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED))
+    return seg_ml.segment_centers(seg_ml.assign_segments(features, k, DEFAULT_SEED))
 
 
 # --- inventory risk ----------------------------------------------------------------
