@@ -33,6 +33,7 @@ def test_iso_dates_only(spark):
 
 
 def test_title_trim_and_phone(spark):
+    # made-up phone numbers and raw text variants for the test
     df = spark.createDataFrame([(" in-store ", "+1 (555) 010-2030"), ("UPI", "414-0823"), ("\tcompleted", None),
                                 ("credit card", "001-804-520-3694")], "t string, p string")
     rows = df.select(title_trim("t"), phone_last10("p")).collect()

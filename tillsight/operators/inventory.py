@@ -125,3 +125,25 @@ FROM silver_inventory i
 JOIN (SELECT DISTINCT product_id, product_name, category FROM bronze_products) p ON i.product_id = p.product_id
 JOIN (SELECT DISTINCT store_id, store_name FROM bronze_stores) s ON i.store_id = s.store_id
 WHERE i.stock_quantity <= i.reorder_level"""
+
+
+def inventory_shortages(understocked_inventory: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Records strictly below their reorder level, with the units short.
+
+    Takes stock records cleaned with ``keep_understocked=True``; the default
+    silver table drops them, so low stock there only means stock equal to the
+    reorder level. One row per distinct record description, most units short first."""
+    short = understocked_inventory.where(F.col("stock_quantity") < F.col("reorder_level"))
+    product_dims = products.select("product_id", "product_name", "category").dropDuplicates()
+    store_dims = stores.select("store_id", "store_name").dropDuplicates()
+    return (short.join(product_dims, "product_id").join(store_dims, "store_id")
+            .select(*INVENTORY_COLUMNS, "product_name", "category", "store_name",
+                    (F.col("reorder_level") - F.col("stock_quantity")).alias("units_short"))
+            .dropDuplicates())
+
+
+INVENTORY_SHORTAGES_SQL = INVENTORY_LOW_STOCK_SQL.replace(
+    "AND reorder_level <= stock_quantity AND", "AND").replace(
+    "SELECT DISTINCT i.*, p.product_name, p.category, s.store_name",
+    "SELECT DISTINCT i.*, p.product_name, p.category, s.store_name, i.reorder_level - i.stock_quantity AS units_short"
+).replace("WHERE i.stock_quantity <= i.reorder_level", "WHERE i.stock_quantity < i.reorder_level")

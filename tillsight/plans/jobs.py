@@ -428,3 +428,9 @@ def orders_upsert_latest(spark, source_dir):
     order_stream.run_upsert_stream(spark, table_path(source_dir, "bronze_orders"), f"{base}/current_orders",
                                    f"{base}/_checkpoint", job_as_of(spark))
     return order_stream.current_orders(spark, f"{base}/current_orders")
+
+
+def inventory_shortages(spark, source_dir):
+    s = Sources(spark, source_dir)
+    understocked = silver.silver_inventory(s.raw("bronze_inventory"), s.as_of, keep_understocked=True)
+    return inv.inventory_shortages(understocked, s.products, s.stores)
