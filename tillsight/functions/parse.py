@@ -37,4 +37,4 @@ def decimal_text(c, dtype: str = "double") -> Column:
 def iso_date_text(c) -> Column:
     """yyyy-MM-dd text to a date; other layouts and impossible dates are NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))

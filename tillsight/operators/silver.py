@@ -62,8 +62,9 @@ def clean_orders(raw_orders: DataFrame, as_of, carry: list[str] | None = None) -
         decimal_text("total_amount").alias("total_amount"),
         "ingested_at", *carry,
     )
-    business = ORDER_COLUMNS[:-1]
-    kept = _required(typed, business).where(
+    # The rules reject NULL in every derived column, so only the ids need an
+    # explicit check; the expensive parsers then run once in the filter.
+    kept = _required(typed, ["order_id", "customer_id", "store_id"]).where(
         (F.col("total_amount") > 0)
         & (F.col("order_date") <= as_date(as_of))
         & F.col("sales_channel").isin(*SALES_CHANNELS)
@@ -99,7 +100,8 @@ def silver_order_items(bronze_items: DataFrame) -> DataFrame:
         integer_text("quantity").alias("quantity"),
         decimal_text("item_amount").alias("item_amount"),
     )
-    return _required(typed, typed.columns).where((F.col("quantity") > 0) & (F.col("item_amount") > 0))
+    return _required(typed, ["order_item_id", "order_id", "product_id"]).where(
+        (F.col("quantity") > 0) & (F.col("item_amount") > 0))
 
 
 def silver_inventory(bronze_inventory: DataFrame, as_of, keep_understocked: bool = False) -> DataFrame:
@@ -191,7 +193,8 @@ def silver_purchase_order_items(bronze_po_items: DataFrame) -> DataFrame:
         integer_text("quantity").alias("quantity"),
         F.round(decimal_text("unit_cost", "decimal(38,18)"), 2).cast("double").alias("unit_cost"),
     )
-    return _required(typed, typed.columns).where((F.col("quantity") > 0) & (F.col("unit_cost") > 0))
+    return _required(typed, ["purchase_order_item_id", "purchase_order_id", "product_id"]).where(
+        (F.col("quantity") > 0) & (F.col("unit_cost") > 0))
 
 
 # ---------------------------------------------------------------------------
