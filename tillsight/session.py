@@ -7,13 +7,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC dates, adaptive re-planning (partition
-# coalescing and skew-join splitting), no web UI.
+# Settings every job relies on: UTC dates; adaptive re-planning that coalesces
+# shuffle partitions to a target size (not to the core count) and splits skewed
+# join partitions; scan splits sized for large Parquet files; no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
 }
 

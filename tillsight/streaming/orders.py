@@ -86,7 +86,8 @@ def new_silver_rows(batch: DataFrame, silver_path: str, as_of, batch_id: int) ->
 def daily_deltas(rows: DataFrame) -> DataFrame:
     """Per order_date of cleaned rows: exact revenue and count of on-time rows,
     and the count of late rows."""
-    late = F.col("ingested_at") > F.to_timestamp(F.date_add("order_date", LATE_AFTER_DAYS))
+    cutoff = F.timestamp_seconds(F.unix_date(F.date_add("order_date", LATE_AFTER_DAYS)).cast("long") * 86400)
+    late = F.col("ingested_at") > cutoff
     return rows.groupBy("order_date", "batch_id").agg(
         F.sum(F.when(~late, exact("total_amount"))).alias("revenue"),
         F.count_if(~late).alias("orders"), F.count_if(late).alias("late_orders"))
