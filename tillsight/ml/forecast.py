@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import exact, ratio_half_up, round_half_up
+from tillsight.ml.linear import ExactLeastSquares
 from tillsight.ml.metrics import regression_metrics
-from tillsight.ml.spend import ExactLeastSquares
 
 FORECAST_INPUTS = ["year", "month", "quarter", "monthly_orders", "lag_1_revenue", "lag_2_revenue", "lag_3_revenue",
                    "lag_1_orders", "rolling_avg_revenue", "revenue_growth_pct"]

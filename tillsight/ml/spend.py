@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.keys import train_test_label
 from tillsight.functions.money import exact
-from tillsight.ml.linear import fit_least_squares
+from tillsight.ml.linear import ExactLeastSquares
 from tillsight.ml.metrics import regression_metrics
 from tillsight.operators.sales import completed_orders
 from tillsight.operators.sequencing import number_within_groups
@@ -194,23 +194,6 @@ def as_vectors(split_rows: DataFrame) -> DataFrame:
     return split_rows
 
 
-class ExactLeastSquares:
-    """Estimator-like wrapper: ``fit`` returns a model with ``transform``."""
-
-    def __init__(self, features_col: str = "features", label_col: str = "label"):
-        self.features_col, self.label_col = features_col, label_col
-
-    def fit(self, df: DataFrame):
-        model = fit_least_squares(df, self.features_col, self.label_col)
-        features_col = self.features_col
-
-        class _Fitted:
-            def transform(self, rows: DataFrame) -> DataFrame:
-                return model.transform(rows, features_col)
-
-        return _Fitted()
-
-
 def spend_regressor(name: str, seed: int = 42, num_trees: int = 100, rounds: int = 100):
     """One of the four spend regressors with the workflow's settings. Least
     squares is solved exactly (minimum norm), since the one-hot blocks make the

@@ -10,6 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.ml import forecast as fc_ml
+from tillsight.ml import risk as risk_ml
+from tillsight.ml import segments as seg_ml
+from tillsight.ml import spend as spend_ml
+from tillsight.operators import approx
 from tillsight.operators import customers as cust
 from tillsight.operators import inventory as inv
 from tillsight.operators import products as prod
@@ -17,8 +22,10 @@ from tillsight.operators import quality as dq
 from tillsight.operators import sales
 from tillsight.operators import silver
 from tillsight.operators import suppliers as sup
-from tillsight.params import DEFAULT_SEED, job_as_of
+from tillsight.params import DEFAULT_SEED, job_as_of, job_run_ts
+from tillsight.session import run_folder
 from tillsight.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
+from tillsight.streaming import orders as order_stream
 
 
 class Sources:
@@ -246,9 +253,6 @@ def supplier_single_source_products(spark, source_dir):
 
 # --- customer spend prediction ------------------------------------------------
 
-from tillsight.ml import spend as spend_ml
-from tillsight.session import run_folder
-
 
 def spend_feature_table(spark, source_dir):
     s = Sources(spark, source_dir)
@@ -262,8 +266,6 @@ def spend_encode_split(spark, source_dir):
 
 # --- customer segmentation -------------------------------------------------------
 
-from tillsight.ml import segments as seg_ml
-
 
 def segment_feature_table(spark, source_dir):
     return seg_ml.segment_feature_table(customer_purchase_summary(spark, source_dir))
@@ -287,8 +289,6 @@ def segment_centers(spark, source_dir):
 
 # --- inventory risk ----------------------------------------------------------------
 
-from tillsight.ml import risk as risk_ml
-
 
 def risk_feature_table(spark, source_dir):
     s = Sources(spark, source_dir)
@@ -325,9 +325,6 @@ def risk_distribution(spark, source_dir):
 
 # --- revenue forecasting -----------------------------------------------------------
 
-from tillsight.ml import forecast as fc_ml
-from tillsight.params import job_run_ts
-
 STORE_SERIES = ["store_id"]
 
 
@@ -391,8 +388,6 @@ def spend_batch_score(spark, source_dir):
 
 # --- approximate reports ---------------------------------------------------------------
 
-from tillsight.operators import approx
-
 
 def approx_daily_distinct_customers(spark, source_dir):
     return approx.approx_daily_distinct_customers(Sources(spark, source_dir).orders)
@@ -404,8 +399,6 @@ def approx_store_order_value_quantiles(spark, source_dir):
 
 # --- streaming -------------------------------------------------------------------------
 
-from tillsight.streaming import orders as order_stream
-
 
 def orders_stream_to_silver(spark, source_dir):
     """Run the cleaning stream over the raw order feed until caught up and
