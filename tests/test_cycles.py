@@ -35,16 +35,31 @@ def test_nightly_refresh(spark, small):
 
 
 def test_inventory_risk_cycle(spark, small):
-    counts = _all_written(cycles.inventory_risk_cycle(spark, small))
+    warehouse = run_folder(spark, "test-warehouse")
+    counts = _all_written(cycles.inventory_risk_cycle(spark, small, warehouse))
     assert counts["inventory_risk_predictions"] == counts["inventory_risk_features"]
+    features = read_table(spark, warehouse, "gold", "inventory_risk_features")
+    test_rows = jobs.risk_ml.risk_split(features).where("split = 'test'").count()
+    comparison = read_table(spark, warehouse, "gold", "inventory_model_comparison").collect()
+    assert len(comparison) == 4
+    assert all(0 <= r["accuracy"] <= 1 and r["test_rows"] == test_rows for r in comparison)
 
 
 def test_revenue_forecast_cycle(spark, small):
-    counts = _all_written(cycles.revenue_forecast_cycle(spark, small))
+    warehouse = run_folder(spark, "test-warehouse")
+    counts = _all_written(cycles.revenue_forecast_cycle(spark, small, warehouse))
     assert counts["future_sales_forecast"] == 6 * counts["best_sales_forecast_model"]
+    for r in read_table(spark, warehouse, "gold", "sales_forecast_model_comparison").collect():
+        assert 0 <= r["mae"] <= r["rmse"] + 1e-9 and r["r2_score"] <= 1 and r["test_rows"] > 0
 
 
 def test_spend_prediction_cycle(spark, small):
-    counts = _all_written(cycles.spend_prediction_cycle(spark, small))
+    warehouse = run_folder(spark, "test-warehouse")
+    counts = _all_written(cycles.spend_prediction_cycle(spark, small, warehouse))
     assert counts["customer_spend_predictions"] == counts["customer_spend_scored"]
     assert counts["model_monitoring_results"] == 1
+    tuned = read_table(spark, warehouse, "gold", "tuned_customer_spend_model").first()
+    assert tuned["num_trees"] in (50, 100, 150) and tuned["max_depth"] in (5, 10, 15)
+    assert tuned["max_bins"] in (32, 64) and 0 <= tuned["mae"] <= tuned["rmse"] and tuned["r2"] <= 1
+    for r in read_table(spark, warehouse, "gold", "model_comparison_results").collect():
+        assert 0 <= r["mae"] <= r["rmse"] + 1e-9 and r["r2"] <= 1

@@ -59,6 +59,34 @@ def test_forecast_future_matches_brute_force(spark, sf001):
             assert math.isclose(row["forecast_revenue"], round(rev + 1e-12, 2), abs_tol=0.011)
 
 
+def test_fitted_errors_and_dashboards_brute_force(spark, sf001):
+    feats = jobs.forecast_store_features(spark, sf001)
+    fits = fc.forecast_fit(feats, ["store_id"])
+    coef = {r["store_id"]: (r["intercept"], np.array(r["coefficients"])) for r in fits.collect()}
+    for r in fc.forecast_fitted_errors(feats, fits, ["store_id"]).join(
+            feats.select("store_id", "forecast_date", *fc.FORECAST_INPUTS), ["store_id", "forecast_date"]).collect():
+        b0, b = coef[r["store_id"]]
+        pred = b0 + np.array([float(r[c]) for c in fc.FORECAST_INPUTS]) @ b
+        assert math.isclose(r["predicted_revenue"], pred, rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(r["forecast_error"], r["monthly_revenue"] - r["predicted_revenue"], abs_tol=1e-9)
+        assert r["absolute_error"] == abs(r["forecast_error"])
+    future = fc.forecast_future(feats, ["store_id"])
+    dash = fc.forecast_dashboard(future, ["store_id"], "2026-01-01 00:00:00").toPandas()
+    summary = {r["store_id"]: r for r in fc.forecast_dashboard_summary(
+        fc.forecast_dashboard(future, ["store_id"], "2026-01-01 00:00:00"), ["store_id"],
+        "2026-01-01 00:00:00").collect()}
+    for store, grp in dash.sort_values("forecast_date").groupby("store_id"):
+        revs = grp["forecast_revenue"].tolist()
+        assert grp["previous_forecast"].isna().iloc[0] and grp["previous_forecast"].tolist()[1:] == revs[:-1]
+        for prev, cur, got in zip(revs, revs[1:], grp["forecast_growth_percent"].tolist()[1:]):
+            assert abs(got - (cur - prev) / prev * 100) <= 0.005 + 1e-9
+        assert grp["forecast_label"].iloc[0] == grp["forecast_date"].iloc[0].strftime("%b %Y")
+        assert grp["month_name"].iloc[0] == grp["forecast_date"].iloc[0].strftime("%B")
+        s = summary[store]
+        assert math.isclose(s["total_forecast_revenue"], sum(revs), rel_tol=1e-12)
+        assert s["highest_forecast_revenue"] == max(revs) and s["lowest_forecast_revenue"] == min(revs)
+
+
 def test_clamp_example(spark):
     # revenue 100 then predictions 200, 50, 104 give 108, 102.6, 104
     rev, out = 100.0, []
