@@ -119,7 +119,7 @@ def test_spend_batch_score_reload_agrees(spark, small):
     path = run_folder(spark, "test-models/spend")
     model.write().overwrite().save(path)
     scored = sp.spend_batch_score(path, rows, "2026-01-01 00:00:00")
-    again = model.transform(sp._split(rows, "test")).select("customer_id", "prediction")
+    again = model.transform(sp.select_split(rows, "test")).select("customer_id", "prediction")
     a = sorted((r[0], r[1]) for r in scored.select("customer_id", "prediction").collect())
     b = sorted((r[0], r[1]) for r in again.collect())
     assert a == b and all(math.isfinite(p) for _, p in a)

@@ -125,61 +125,6 @@ def spend_encode_split(features: DataFrame, seed: int = 42, model_path: str | No
                                              "label")
 
 
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views, with the default as_of
-# and seed of the jobs.
-
-def _spend_sql():
-    from tillsight.functions.sqltext import key_hash_sql
-    from tillsight.operators.silver import SILVER_ORDERS_SQL
-    from tillsight.params import DEFAULT_AS_OF, DEFAULT_SEED
-
-    order = ", ".join(ORDER_SEQUENCE)
-    features = f"""WITH silver_orders AS ({SILVER_ORDERS_SQL}),
-n AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {order}) AS seq,
-             count(*) OVER (PARTITION BY customer_id) AS cnt
-      FROM silver_orders WHERE order_status = 'Completed'),
-h AS (SELECT *, seq <= floor(0.8 * cnt) AS hist FROM n),
-pay AS (SELECT customer_id, payment_method AS v, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, payment_method) AS r
-        FROM h WHERE hist GROUP BY customer_id, payment_method),
-chan AS (SELECT customer_id, sales_channel AS v, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, sales_channel) AS r
-         FROM h WHERE hist GROUP BY customer_id, sales_channel),
-agg AS (SELECT customer_id, count(*) FILTER (WHERE hist) AS hto,
-               CAST(sum(CAST(total_amount AS DECIMAL(38,6))) FILTER (WHERE hist) AS DOUBLE) AS hts,
-               max(total_amount) FILTER (WHERE hist) AS hmax, min(total_amount) FILTER (WHERE hist) AS hmin,
-               coalesce(CAST(sum(CAST(total_amount AS DECIMAL(38,6))) FILTER (WHERE NOT hist) AS DOUBLE), 0.0) AS fut
-        FROM h GROUP BY customer_id HAVING count(*) FILTER (WHERE hist) > 0)
-SELECT c.customer_id, c.customer_name, c.email, c.phone, c.city, c.state, c.registration_date, c.loyalty_level,
-       c.last_updated, CAST(DATE '{DEFAULT_AS_OF}' - c.registration_date AS INTEGER) AS customer_tenure_days,
-       agg.hto AS historical_total_orders, agg.hts AS historical_total_spend,
-       agg.hts / agg.hto AS historical_avg_order_value, agg.hmax AS historical_max_order,
-       agg.hmin AS historical_min_order, pay.v AS preferred_payment_method, chan.v AS preferred_sales_channel,
-       agg.fut AS future_customer_spend
-FROM (SELECT DISTINCT * FROM bronze_customers) c
-JOIN agg ON c.customer_id = agg.customer_id
-JOIN pay ON pay.customer_id = agg.customer_id AND pay.r = 1
-JOIN chan ON chan.customer_id = agg.customer_id AND chan.r = 1"""
-
-    def labels(col):
-        return (f"(SELECT list(v ORDER BY n DESC, v ASC) FROM (SELECT {col} AS v, count(*) AS n FROM f "
-                f"WHERE {col} IS NOT NULL GROUP BY {col}))")
-
-    blocks = ", ".join(f"list_transform({labels(c)}, lambda v: CASE WHEN v = f.{c} THEN 1.0 ELSE 0.0 END)"
-                       for c in CATEGORICAL_COLUMNS)
-    encode = f"""WITH f AS (SELECT * FROM ({features}) WHERE customer_tenure_days IS NOT NULL)
-SELECT customer_id,
-       CASE WHEN {key_hash_sql('customer_id', DEFAULT_SEED)} % 100 < 80 THEN 'train' ELSE 'test' END AS split,
-       flatten([[CAST(customer_tenure_days AS DOUBLE), CAST(historical_total_orders AS DOUBLE),
-                 historical_total_spend, historical_avg_order_value, historical_max_order, historical_min_order],
-                {blocks}]) AS features,
-       future_customer_spend AS label
-FROM f"""
-    return features, encode
-
-
-SPEND_FEATURE_TABLE_SQL, SPEND_ENCODE_SPLIT_SQL = _spend_sql()
-
-
 # ---------------------------------------------------------------------------
 # Training, tuning and scoring.
 
@@ -206,15 +151,16 @@ def spend_regressor(name: str, seed: int = 42, num_trees: int = 100, rounds: int
     }[name]()
 
 
-def _split(rows: DataFrame, which: str) -> DataFrame:
+def select_split(rows: DataFrame, which: str) -> DataFrame:
+    """(customer_id, features vector, label) of the 'train' or 'test' rows."""
     return as_vectors(rows).where(F.col("split") == which).select("customer_id", "features", "label")
 
 
 def spend_model_comparison(split_rows: DataFrame, seed: int = 42, models=SPEND_MODELS) -> DataFrame:
     """Fit each regressor on the 'train' rows; report test rmse, mae, r2 and the
     row counts used. Training rows are cached for the fits and then released."""
-    train = _split(split_rows, "train").persist()
-    test = _split(split_rows, "test")
+    train = select_split(split_rows, "train").persist()
+    test = select_split(split_rows, "test")
     try:
         train_rows = train.count()
         scored = None
@@ -232,7 +178,7 @@ def spend_model_comparison(split_rows: DataFrame, seed: int = 42, models=SPEND_M
 
 def spend_train_forest(split_rows: DataFrame, seed: int = 42, num_trees: int = 100) -> PipelineModel:
     """The 100-tree spend forest fitted on the 'train' rows, as a pipeline model."""
-    train = _split(split_rows, "train")
+    train = select_split(split_rows, "train")
     return PipelineModel(stages=[spend_regressor("Random Forest", seed, num_trees).fit(train)])
 
 
@@ -247,7 +193,7 @@ def spend_tune_forest(split_rows: DataFrame, seed: int = 42, grid: dict = TUNING
     params = (ParamGridBuilder().addGrid(forest.numTrees, list(grid["num_trees"]))
               .addGrid(forest.maxDepth, list(grid["max_depth"])).addGrid(forest.maxBins, list(grid["max_bins"]))
               .build())
-    train = _split(split_rows, "train").persist()
+    train = select_split(split_rows, "train").persist()
     try:
         cv = CrossValidator(estimator=forest, estimatorParamMaps=params, numFolds=folds, seed=seed,
                             evaluator=RegressionEvaluator(metricName="rmse"), parallelism=parallelism)
@@ -255,7 +201,7 @@ def spend_tune_forest(split_rows: DataFrame, seed: int = 42, grid: dict = TUNING
     finally:
         train.unpersist()
     model = PipelineModel(stages=[best])
-    scored = model.transform(_split(split_rows, "test"))
+    scored = model.transform(select_split(split_rows, "test"))
     row = regression_metrics(scored).select(
         F.lit("Random Forest (tuned)").alias("model"), "rmse", "mae", "r2",
         F.lit(best.getNumTrees).cast("int").alias("num_trees"),
@@ -268,7 +214,7 @@ def spend_batch_score(model_path: str, split_rows: DataFrame, run_ts) -> DataFra
     """Load the saved spend model and score the 'test' rows:
     customer_id, label, prediction, prediction_timestamp = run_ts."""
     model = PipelineModel.load(model_path)
-    return model.transform(_split(split_rows, "test")).select(
+    return model.transform(select_split(split_rows, "test")).select(
         "customer_id", "label", "prediction", F.lit(run_ts).cast("timestamp").alias("prediction_timestamp"))
 
 
@@ -362,3 +308,58 @@ def spend_tuning_gain(baseline: DataFrame, tuned: DataFrame) -> DataFrame:
     return both.select("baseline_rmse", "tuned_rmse", improvement.alias("improvement"),
                        F.when(F.col("baseline_rmse") != 0, improvement / F.col("baseline_rmse") * 100)
                        .alias("improvement_percent"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables as views, with the default as_of
+# and seed of the jobs.
+
+def _spend_sql():
+    from tillsight.functions.sqltext import key_hash_sql
+    from tillsight.operators.silver import SILVER_ORDERS_SQL
+    from tillsight.params import DEFAULT_AS_OF, DEFAULT_SEED
+
+    order = ", ".join(ORDER_SEQUENCE)
+    features = f"""WITH silver_orders AS ({SILVER_ORDERS_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {order}) AS seq,
+             count(*) OVER (PARTITION BY customer_id) AS cnt
+      FROM silver_orders WHERE order_status = 'Completed'),
+h AS (SELECT *, seq <= floor(0.8 * cnt) AS hist FROM n),
+pay AS (SELECT customer_id, payment_method AS v, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, payment_method) AS r
+        FROM h WHERE hist GROUP BY customer_id, payment_method),
+chan AS (SELECT customer_id, sales_channel AS v, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, sales_channel) AS r
+         FROM h WHERE hist GROUP BY customer_id, sales_channel),
+agg AS (SELECT customer_id, count(*) FILTER (WHERE hist) AS hto,
+               CAST(sum(CAST(total_amount AS DECIMAL(38,6))) FILTER (WHERE hist) AS DOUBLE) AS hts,
+               max(total_amount) FILTER (WHERE hist) AS hmax, min(total_amount) FILTER (WHERE hist) AS hmin,
+               coalesce(CAST(sum(CAST(total_amount AS DECIMAL(38,6))) FILTER (WHERE NOT hist) AS DOUBLE), 0.0) AS fut
+        FROM h GROUP BY customer_id HAVING count(*) FILTER (WHERE hist) > 0)
+SELECT c.customer_id, c.customer_name, c.email, c.phone, c.city, c.state, c.registration_date, c.loyalty_level,
+       c.last_updated, CAST(DATE '{DEFAULT_AS_OF}' - c.registration_date AS INTEGER) AS customer_tenure_days,
+       agg.hto AS historical_total_orders, agg.hts AS historical_total_spend,
+       agg.hts / agg.hto AS historical_avg_order_value, agg.hmax AS historical_max_order,
+       agg.hmin AS historical_min_order, pay.v AS preferred_payment_method, chan.v AS preferred_sales_channel,
+       agg.fut AS future_customer_spend
+FROM (SELECT DISTINCT * FROM bronze_customers) c
+JOIN agg ON c.customer_id = agg.customer_id
+JOIN pay ON pay.customer_id = agg.customer_id AND pay.r = 1
+JOIN chan ON chan.customer_id = agg.customer_id AND chan.r = 1"""
+
+    def labels(col):
+        return (f"(SELECT list(v ORDER BY n DESC, v ASC) FROM (SELECT {col} AS v, count(*) AS n FROM f "
+                f"WHERE {col} IS NOT NULL GROUP BY {col}))")
+
+    blocks = ", ".join(f"list_transform({labels(c)}, lambda v: CASE WHEN v = f.{c} THEN 1.0 ELSE 0.0 END)"
+                       for c in CATEGORICAL_COLUMNS)
+    encode = f"""WITH f AS (SELECT * FROM ({features}) WHERE customer_tenure_days IS NOT NULL)
+SELECT customer_id,
+       CASE WHEN {key_hash_sql('customer_id', DEFAULT_SEED)} % 100 < 80 THEN 'train' ELSE 'test' END AS split,
+       flatten([[CAST(customer_tenure_days AS DOUBLE), CAST(historical_total_orders AS DOUBLE),
+                 historical_total_spend, historical_avg_order_value, historical_max_order, historical_min_order],
+                {blocks}]) AS features,
+       future_customer_spend AS label
+FROM f"""
+    return features, encode
+
+
+SPEND_FEATURE_TABLE_SQL, SPEND_ENCODE_SPLIT_SQL = _spend_sql()
