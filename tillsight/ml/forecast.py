@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import exact, ratio_half_up, round_half_up
 from tillsight.ml.linear import ExactLeastSquares
 from tillsight.ml.metrics import regression_metrics
+from tillsight.session import checkpointed
 
 FORECAST_INPUTS = ["year", "month", "quarter", "monthly_orders", "lag_1_revenue", "lag_2_revenue", "lag_3_revenue",
                    "lag_1_orders", "rolling_avg_revenue", "revenue_growth_pct"]
@@ -179,7 +180,7 @@ def forecast_model_comparison(features: DataFrame, keys: list[str], seed: int =
             scored = part if scored is None else scored.unionByName(part)
         out = regression_metrics(scored, label="monthly_revenue", keys=["model"], with_mape=True).select(
             "model", "mae", "rmse", F.col("r2").alias("r2_score"), "mape", F.col("rows").alias("test_rows"))
-        return out.checkpoint(eager=True)
+        return checkpointed(out)
     finally:
         train.unpersist()
 

@@ -20,6 +20,7 @@ from tillsight.ml.metrics import regression_metrics
 from tillsight.operators.sales import completed_orders
 from tillsight.operators.sequencing import number_within_groups
 from tillsight.operators.silver import PAYMENT_METHODS, SALES_CHANNELS, as_date
+from tillsight.session import checkpointed
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "email", "phone", "city", "state",
                     "registration_date", "loyalty_level", "last_updated"]
@@ -171,7 +172,7 @@ def spend_model_comparison(split_rows: DataFrame, seed: int = 42, models=SPEND_M
         result = regression_metrics(scored, keys=["model"]).select(
             "model", "rmse", "mae", "r2", F.lit(train_rows).cast("long").alias("train_rows"),
             F.col("rows").alias("test_rows"))
-        return result.checkpoint(eager=True)
+        return checkpointed(result)
     finally:
         train.unpersist()
 

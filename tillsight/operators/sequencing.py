@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import checkpointed
+
 _PART_SHIFT = 33  # monotonically_increasing_id() keeps the partition index above bit 33
 
 
@@ -30,7 +32,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     keys = [*group_cols, *order_cols]
     ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("_pos", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_pos", _PART_SHIFT)).checkpoint(eager=True)
+    tagged = checkpointed(tagged.withColumn("_part", F.shiftright("_pos", _PART_SHIFT)))
 
     per_part = tagged.groupBy(*group_cols, "_part").agg(F.min("_pos").alias("_first"),
                                                          F.count(F.lit(1)).alias("_cnt"))

@@ -23,7 +23,7 @@ from tillsight.operators import sales
 from tillsight.operators import silver
 from tillsight.operators import suppliers as sup
 from tillsight.params import DEFAULT_SEED, job_as_of, job_run_ts
-from tillsight.session import run_folder
+from tillsight.session import checkpointed, run_folder
 from tillsight.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from tillsight.streaming import orders as order_stream
 
@@ -272,17 +272,17 @@ def segment_feature_table(spark, source_dir):
 
 
 def segment_k_sweep(spark, source_dir):
-    return seg_ml.segment_k_sweep(segment_feature_table(spark, source_dir).checkpoint(eager=True),
+    return seg_ml.segment_k_sweep(checkpointed(segment_feature_table(spark, source_dir)),
                                   seed=DEFAULT_SEED)
 
 
 def segment_assign(spark, source_dir):
-    features = segment_feature_table(spark, source_dir).checkpoint(eager=True)
+    features = checkpointed(segment_feature_table(spark, source_dir))
     return seg_ml.segment_assign(features, seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED), seed=DEFAULT_SEED)
 
 
 def segment_centers(spark, source_dir):
-    features = segment_feature_table(spark, source_dir).checkpoint(eager=True)
+    features = checkpointed(segment_feature_table(spark, source_dir))
     k = seg_ml.best_k(seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED))
     return seg_ml.segment_centers(seg_ml.assign_segments(features, k, DEFAULT_SEED))
 
@@ -301,7 +301,7 @@ def risk_model_comparison(spark, source_dir):
 
 def risk_batch_score(spark, source_dir):
     """Train the forest, save it, reload it and score every record."""
-    features = risk_feature_table(spark, source_dir).checkpoint(eager=True)
+    features = checkpointed(risk_feature_table(spark, source_dir))
     path = run_folder(spark, "models/inventory_risk_forest")
     risk_ml.risk_train_forest(features, DEFAULT_SEED).write().overwrite().save(path)
     return risk_ml.risk_batch_score(path, features)
@@ -366,13 +366,13 @@ def forecast_dashboard_summary(spark, source_dir):
 
 
 def spend_model_comparison(spark, source_dir):
-    return spend_ml.spend_model_comparison(spend_encode_split(spark, source_dir).checkpoint(eager=True),
+    return spend_ml.spend_model_comparison(checkpointed(spend_encode_split(spark, source_dir)),
                                            DEFAULT_SEED)
 
 
 def spend_tune_forest(spark, source_dir):
     """Tune the forest, save the refit model for batch scoring, report test error."""
-    rows = spend_encode_split(spark, source_dir).checkpoint(eager=True)
+    rows = checkpointed(spend_encode_split(spark, source_dir))
     model, report = spend_ml.spend_tune_forest(rows, DEFAULT_SEED)
     model.write().overwrite().save(run_folder(spark, "models/spend_tuned_forest"))
     return report
@@ -380,7 +380,7 @@ def spend_tune_forest(spark, source_dir):
 
 def spend_batch_score(spark, source_dir):
     """Fit and save the 100-tree spend forest, then load it by path and score the test customers."""
-    rows = spend_encode_split(spark, source_dir).checkpoint(eager=True)
+    rows = checkpointed(spend_encode_split(spark, source_dir))
     path = run_folder(spark, "models/spend_forest")
     spend_ml.spend_train_forest(rows, DEFAULT_SEED).write().overwrite().save(path)
     return spend_ml.spend_batch_score(path, rows, job_run_ts(spark))

@@ -60,3 +60,13 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the storage root for one run of one job."""
     return f"{storage_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` materialized to the shared checkpoint folder, cutting its lineage.
+
+    Used where a result feeds several later steps or must not be recomputed
+    (positions, trained-model reports); a lost executor then costs a re-read
+    of the stored files, not a re-run of the whole plan."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

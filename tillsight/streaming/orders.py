@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from tillsight.functions.money import exact, round_half_up
 from tillsight.operators.silver import ORDER_COLUMNS, clean_orders
 from tillsight.sources.schemas import BRONZE_SCHEMAS
+from tillsight.session import checkpointed
 
 RAW = [f"raw_{c}" for c in BRONZE_SCHEMAS["bronze_orders"].fieldNames()]
 LATE_AFTER_DAYS = 4  # an order is late when it arrives after order_date + 4 days, 00:00 UTC
@@ -95,7 +96,7 @@ def daily_deltas(rows: DataFrame) -> DataFrame:
 
 def process_silver_batch(batch: DataFrame, batch_id: int, silver_path: str, daily_path: str | None,
                          as_of) -> None:
-    new = new_silver_rows(batch, silver_path, as_of, batch_id).checkpoint(eager=True)
+    new = checkpointed(new_silver_rows(batch, silver_path, as_of, batch_id))
     if daily_path:
         _overwrite_partitions(daily_deltas(new), daily_path, ["batch_id"])
     _overwrite_partitions(new, silver_path, ["ingest_month", "batch_id"])
@@ -157,7 +158,7 @@ def upsert_latest(batch: DataFrame, table_path: str, buckets: int = 64) -> None:
     if current is not None:
         touched = incoming.select("bucket").distinct()
         incoming = incoming.unionByName(current.join(touched, "bucket", "left_semi"))
-    merged = latest_per_order(incoming).withColumn("bucket", bucket).checkpoint(eager=True)
+    merged = checkpointed(latest_per_order(incoming).withColumn("bucket", bucket))
     _overwrite_partitions(merged, table_path, ["bucket"])
 
 
