@@ -31,6 +31,9 @@ def test_nightly_refresh(spark, small):
     assert sorted(rows_of_spark(stored), key=str) == sorted(
         rows_of_spark(jobs.sales_store_rank_share(spark, small)), key=str)
     assert counts["silver_orders"] == jobs.silver_orders(spark, small).count()
+    daily = read_table(spark, warehouse, "gold", "gold_daily_sales")
+    assert sorted(rows_of_spark(daily), key=str) == sorted(rows_of_spark(jobs.sales_daily(spark, small)), key=str)
+    assert dict(read_table(spark, warehouse, "silver", "silver_orders").dtypes)["order_date"] == "date"
     assert spark.table("top10_store_revenue").count() == min(10, stored.count())
 
 

@@ -35,10 +35,10 @@ class Warehouse:
         self.spark, self.root = spark, root or run_folder(spark, "warehouse")
         self.written: dict[str, str] = {}
 
-    def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        overwrite_table(df, self.root, layer, name)
+    def put(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        overwrite_table(df, self.root, layer, name, partition_by=partition_by)
         self.written[name] = layer
-        return read_table(self.spark, self.root, layer, name)
+        return read_table(self.spark, self.root, layer, name).select(*df.columns)
 
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         append_table(df, self.root, layer, name)
@@ -50,12 +50,28 @@ class Warehouse:
                                  lambda name: table_location(self.root, self.written[name], name))
 
 
+# Silver tables stored partitioned by a date, with the key that splits a hot date.
+DATE_PARTITIONED = {"silver_orders": ("order_date", "order_id"),
+                    "silver_purchase_orders": ("purchase_order_date", "purchase_order_id")}
+
+
 def refresh_silver(src: Sources, wh: Warehouse) -> dict[str, DataFrame]:
-    """Write the seven silver tables and return them as stored."""
+    """Write the seven silver tables and return them as stored.
+
+    Orders and purchase orders are partitioned by date so later reads of a date
+    range prune files. They are range-partitioned on (date, id) first: each task
+    then writes a contiguous range of dates, and a hot date spans several tasks."""
     built = {"silver_orders": src.orders, "silver_order_items": src.order_items, "silver_inventory": src.inventory,
              "silver_suppliers": src.suppliers, "silver_product_suppliers": src.product_suppliers,
              "silver_purchase_orders": src.purchase_orders, "silver_purchase_order_items": src.purchase_order_items}
-    return {name: wh.put("silver", name, df) for name, df in built.items()}
+    stored = {}
+    for name, df in built.items():
+        if name in DATE_PARTITIONED:
+            date, key = DATE_PARTITIONED[name]
+            stored[name] = wh.put("silver", name, df.repartitionByRange(date, key), partition_by=[date])
+        else:
+            stored[name] = wh.put("silver", name, df)
+    return stored
 
 
 def refresh_gold(s: dict[str, DataFrame], customers: DataFrame, products: DataFrame, stores: DataFrame,
