@@ -1,4 +1,4 @@
-"""DuckDB SQL snippets mirroring the column expressions, for the reference SQL
+"""DuckDB SQL snippets mirroring the column expressions, for the check SQL
 kept beside each job. They state the same rules in plain SQL so tests can
 compare a Spark result with an independent computation."""
 

@@ -216,7 +216,7 @@ def forecast_dashboard_summary(dashboard: DataFrame, keys: list[str], run_ts) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views, with the default as_of.
+# Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views, with the default as_of.
 
 def _features_sql(keys: list[str]) -> str:
     from tillsight.operators.silver import SILVER_ORDERS_SQL

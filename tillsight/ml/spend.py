@@ -312,7 +312,7 @@ def spend_tuning_gain(baseline: DataFrame, tuned: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views, with the default as_of
+# Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views, with the default as_of
 # and seed of the jobs.
 
 def _spend_sql():

@@ -76,7 +76,7 @@ def inventory_low_stock(inventory: DataFrame, products: DataFrame, stores: DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views.
+# Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views.
 
 _SILVER = f"WITH silver_inventory AS ({SILVER_INVENTORY_SQL})"
 

@@ -55,7 +55,7 @@ def product_summary(items: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views.
+# Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views.
 
 _SILVER = f"WITH silver_order_items AS ({SILVER_ORDER_ITEMS_SQL})"
 _REV = "sum(CAST(item_amount AS DECIMAL(38,6)))"

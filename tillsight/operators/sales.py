@@ -114,7 +114,7 @@ def sales_store_rank_share(store_sales: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views.
+# Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views.
 
 _SILVER = f"WITH silver_orders AS ({SILVER_ORDERS_SQL})"
 _REV = "sum(CAST(total_amount AS DECIMAL(38,6)))"

@@ -198,7 +198,7 @@ def silver_purchase_order_items(bronze_po_items: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the silver tables, over the raw tables as views.
+# Check SQL (DuckDB): the same result stated independently, for tests, for the silver tables, over the raw tables as views.
 # They use the default as_of date and seed of the jobs.
 
 SILVER_ORDERS_SQL = f"""

@@ -65,7 +65,7 @@ def supplier_single_source_products(links: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views.
+# Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views.
 
 _SPEND = "sum(CAST(unit_cost AS DECIMAL(38,6)) * quantity)"
 

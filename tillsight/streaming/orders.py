@@ -177,7 +177,7 @@ def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views, with the default as_of.
+# Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views, with the default as_of.
 
 def _stream_sql():
     from tillsight.functions.sqltext import r2_sql
