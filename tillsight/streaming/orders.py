@@ -155,11 +155,13 @@ def upsert_latest(batch: DataFrame, table_path: str, buckets: int = 64) -> None:
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
     incoming = latest_per_order(batch).withColumn("bucket", bucket)
     current = _existing(spark, table_path)
-    if current is not None:
-        touched = incoming.select("bucket").distinct()
-        incoming = incoming.unionByName(current.join(touched, "bucket", "left_semi"))
-    merged = checkpointed(latest_per_order(incoming).withColumn("bucket", bucket))
-    _overwrite_partitions(merged, table_path, ["bucket"])
+    if current is None:
+        _overwrite_partitions(incoming, table_path, ["bucket"])
+        return
+    touched = incoming.select("bucket").distinct()
+    merged = latest_per_order(incoming.unionByName(current.join(touched, "bucket", "left_semi")))
+    # materialized first: the buckets being replaced are also being read
+    _overwrite_partitions(checkpointed(merged.withColumn("bucket", bucket)), table_path, ["bucket"])
 
 
 def run_upsert_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, as_of,
