@@ -40,7 +40,7 @@ def test_nightly_refresh(spark, small):
 def test_inventory_risk_cycle(spark, small):
     warehouse = run_folder(spark, "test-warehouse")
     counts = _all_written(cycles.inventory_risk_cycle(spark, small, warehouse))
-    assert counts["inventory_risk_predictions"] == counts["inventory_risk_features"]
+    assert counts["inventory_batch_predictions"] == counts["inventory_risk_features"]
     features = read_table(spark, warehouse, "gold", "inventory_risk_features")
     test_rows = jobs.risk_ml.risk_split(features).where("split = 'test'").count()
     comparison = read_table(spark, warehouse, "gold", "inventory_model_comparison").collect()
@@ -65,4 +65,13 @@ def test_spend_prediction_cycle(spark, small):
     assert tuned["num_trees"] in (50, 100, 150) and tuned["max_depth"] in (5, 10, 15)
     assert tuned["max_bins"] in (32, 64) and 0 <= tuned["mae"] <= tuned["rmse"] and tuned["r2"] <= 1
     for r in read_table(spark, warehouse, "gold", "model_comparison_results").collect():
-        assert 0 <= r["mae"] <= r["rmse"] + 1e-9 and r["r2"] <= 1
+        assert 0 <= r["mae"] <= r["rmse"] + 1e-9 and r["r2"] <= 1 and r["settings"]
+    assert counts["customer_spend_train"] + counts["customer_spend_test"] == counts["customer_spend_splits"]
+
+
+def test_customer_segmentation_cycle(spark, small):
+    warehouse = run_folder(spark, "test-warehouse")
+    counts = _all_written(cycles.customer_segmentation_cycle(spark, small, warehouse))
+    assert counts["customer_segments"] == counts["customer_cluster_features"]
+    sizes = read_table(spark, warehouse, "gold", "customer_segment_sizes").collect()
+    assert sum(r["count"] for r in sizes) == counts["customer_segments"] and all(r["count"] > 0 for r in sizes)

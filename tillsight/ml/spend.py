@@ -152,6 +152,20 @@ def spend_regressor(name: str, seed: int = 42, num_trees: int = 100, rounds: int
     }[name]()
 
 
+def model_settings(name: str, seed: int = 42) -> str:
+    """The settings a comparison model runs with, as 'param=value' text."""
+    model = spend_regressor(name, seed)
+    if not hasattr(model, "extractParamMap"):
+        return "minimum-norm least squares with intercept"
+    explicit = {p.name: v for p, v in model.extractParamMap().items() if model.isSet(p)}
+    return ", ".join(f"{k}={v}" for k, v in sorted(explicit.items()))
+
+
+def spend_model_settings(spark, models=SPEND_MODELS, seed: int = 42) -> DataFrame:
+    """(model, settings) for the comparison models: a few rows, one per model."""
+    return spark.createDataFrame([(m, model_settings(m, seed)) for m in models], "model string, settings string")
+
+
 def select_split(rows: DataFrame, which: str) -> DataFrame:
     """(customer_id, features vector, label) of the 'train' or 'test' rows."""
     return as_vectors(rows).where(F.col("split") == which).select("customer_id", "features", "label")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.keys import train_test_label
 from tillsight.ml import forecast as fc
 from tillsight.ml import risk as rk
+from tillsight.ml import segments as sg
 from tillsight.ml import spend as sp
 from tillsight.operators import customers as cust
 from tillsight.operators import inventory as inv
@@ -138,11 +139,14 @@ def spend_prediction_cycle(spark: SparkSession, source_dir: str, warehouse: str
     encoding, encoded = sp.spend_encode(features)
     encoding.write().overwrite().save(f"{wh.root}/models/spend_encoding")
     split = wh.put("gold", "customer_spend_splits", sp.spend_split(encoded, DEFAULT_SEED))
-    comparison = wh.put("gold", "model_comparison_results", sp.spend_model_comparison(split, DEFAULT_SEED))
-    wh.put("gold", "best_customer_spend_model", sp.spend_best_model(comparison))
+    wh.put("gold", "customer_spend_train", split.where(F.col("split") == "train"))
+    wh.put("gold", "customer_spend_test", split.where(F.col("split") == "test"))
+    comparison = wh.put("gold", "model_comparison_results", sp.spend_model_comparison(split, DEFAULT_SEED).join(
+        sp.spend_model_settings(spark), "model", "left"))
+    wh.put("gold", "best_customer_spend_model", sp.spend_best_model(comparison).drop("settings"))
     tuned, tuned_row = sp.spend_tune_forest(split, DEFAULT_SEED, grid)
     tuned_row = wh.put("gold", "tuned_customer_spend_model", tuned_row)
-    baseline = comparison.where(F.col("model") == "Random Forest")
+    baseline = comparison.where(F.col("model") == "Random Forest").drop("settings")
     wh.put("gold", "spend_tuning_gain", sp.spend_tuning_gain(baseline, tuned_row))
     scoring_path = f"{wh.root}/models/spend_scoring"
     PipelineModel(stages=[*encoding.stages, *tuned.stages]).write().overwrite().save(scoring_path)
@@ -171,7 +175,9 @@ def inventory_risk_cycle(spark: SparkSession, source_dir: str, warehouse: str |
     wh.put("gold", "inventory_model_comparison", rk.risk_model_comparison(features, DEFAULT_SEED))
     model_path = f"{wh.root}/models/inventory_risk_forest"
     rk.risk_train_forest(features, DEFAULT_SEED).write().overwrite().save(model_path)
-    predictions = wh.put("gold", "inventory_risk_predictions", rk.risk_batch_score(model_path, features))
+    predictions = wh.put("gold", "inventory_batch_predictions", rk.risk_batch_score(model_path, features))
+    wh.put("gold", "inventory_risk_predictions",
+           rk.risk_batch_score(model_path, rk.risk_split(features, DEFAULT_SEED).where(F.col("split") == "test")))
     labels = rk.risk_labels(features)
     decoded = rk.decode_predictions(predictions, labels)
     wh.put("gold", "inventory_final_predictions", rk.risk_decode(predictions, labels))
@@ -186,13 +192,34 @@ def inventory_risk_cycle(spark: SparkSession, source_dir: str, warehouse: str |
     return wh.audit()
 
 
+def customer_segmentation_cycle(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Purchase summary, scaled features, the k-means sweep, segments with the
+    best k, centroids, sizes and profiles."""
+    src, wh = Sources(spark, source_dir), Warehouse(spark, warehouse)
+    summary = wh.put("gold", "gold_customer_purchase_summary", cust.customer_purchase_summary(src.customers,
+                                                                                            src.orders))
+    features = wh.put("gold", "customer_cluster_features", sg.segment_feature_table(summary))
+    sweep = wh.put("gold", "customer_segment_k_sweep", sg.segment_k_sweep(features, seed=DEFAULT_SEED))
+    assigned = sg.assign_segments(features, sg.best_k(sweep), DEFAULT_SEED)
+    stored = wh.put("gold", "customer_segments_detail", assigned)
+    wh.put("gold", "customer_segments", stored.select("customer_id", "k", "cluster"))
+    wh.put("gold", "customer_segment_centers", sg.segment_centers(stored))
+    wh.put("gold", "customer_segment_sizes", sg.segment_sizes(stored))
+    wh.put("gold", "customer_segment_profiles", sg.segment_profile(stored))
+    wh.put("gold", "customer_segment_silhouette", sg.silhouette(stored))
+    return wh.audit()
+
+
 def revenue_forecast_cycle(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per store: monthly roll-up, features, model comparison, least-squares fit,
     in-sample errors, six-month projection and the dashboard tables."""
     src, wh = Sources(spark, source_dir), Warehouse(spark, warehouse)
     run_ts = job_run_ts(spark)
-    monthly = wh.put("gold", "store_monthly_revenue", fc.monthly_series(src.orders, STORE_SERIES))
-    features = wh.put("gold", "sales_forecast_features", fc.forecast_features(monthly, STORE_SERIES))
+    orders = wh.put("silver", "silver_orders", src.orders)
+    chain = fc.monthly_series(orders, [])
+    wh.put("gold", "sales_forecast_features", fc.forecast_features(chain, []))
+    monthly = wh.put("gold", "store_monthly_revenue", fc.monthly_series(orders, STORE_SERIES))
+    features = wh.put("gold", "store_forecast_features", fc.forecast_features(monthly, STORE_SERIES))
     wh.put("gold", "sales_forecast_model_comparison",
            fc.forecast_model_comparison(features, STORE_SERIES, DEFAULT_SEED))
     fits = wh.put("gold", "best_sales_forecast_model", fc.forecast_fit(features, STORE_SERIES))
