@@ -296,7 +296,7 @@ def risk_feature_table(spark, source_dir):
 
 
 def risk_model_comparison(spark, source_dir):
-    return risk_ml.risk_model_comparison(risk_feature_table(spark, source_dir), DEFAULT_SEED)
+    return risk_ml.risk_model_comparison(checkpointed(risk_feature_table(spark, source_dir)), DEFAULT_SEED)
 
 
 def risk_batch_score(spark, source_dir):
@@ -338,7 +338,8 @@ def forecast_store_features(spark, source_dir):
 
 
 def forecast_model_comparison(spark, source_dir):
-    return fc_ml.forecast_model_comparison(forecast_store_features(spark, source_dir), STORE_SERIES, DEFAULT_SEED)
+    return fc_ml.forecast_model_comparison(checkpointed(forecast_store_features(spark, source_dir)), STORE_SERIES,
+                                           DEFAULT_SEED)
 
 
 def forecast_fit(spark, source_dir):
