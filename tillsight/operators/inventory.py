@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.silver import SILVER_INVENTORY_SQL
+from tillsight.session import checkpointed
 
 INVENTORY_COLUMNS = ["inventory_id", "product_id", "store_id", "stock_quantity", "reorder_level",
                      "safety_stock", "last_updated"]
@@ -54,13 +55,18 @@ def inventory_metrics(inventory: DataFrame, products: DataFrame, stores: DataFra
     """Per distinct (product, store) description: current_stock, the reorder and
     safety levels of the record with the lowest inventory_id, and the product's
     store coverage (NULL when it is stocked nowhere)."""
-    per_pair = inventory.dropDuplicates(INVENTORY_COLUMNS).groupBy("product_id", "store_id").agg(
+    # One aggregate over the records, stored once (one row per product and
+    # store); coverage is then counted from it instead of re-reading the records.
+    per_pair = checkpointed(inventory.dropDuplicates(INVENTORY_COLUMNS).groupBy("product_id", "store_id").agg(
         F.sum(F.col("stock_quantity").cast("long")).alias("current_stock"),
-        F.min_by(F.struct("reorder_level", "safety_stock"), "inventory_id").alias("_first"))
+        F.min_by(F.struct("reorder_level", "safety_stock"), "inventory_id").alias("_first"),
+        F.max((F.col("stock_quantity") > 0).cast("int")).alias("_stocked")))
+    coverage = (per_pair.where(F.col("_stocked") == 1).groupBy("product_id")
+                .agg(F.count(F.lit(1)).alias("store_coverage")))
     product_dims = products.select("product_id", "product_name", "category").dropDuplicates()
     store_dims = stores.select("store_id", "store_name", "city", "state").dropDuplicates()
     joined = per_pair.join(product_dims, "product_id").join(store_dims, "store_id")
-    with_cov = joined.join(store_coverage(inventory), "product_id", "left")
+    with_cov = joined.join(coverage, "product_id", "left")
     return with_cov.select("product_id", "product_name", "category", "store_id", "store_name", "city", "state",
                            "current_stock", F.col("_first.reorder_level").alias("reorder_level"),
                            F.col("_first.safety_stock").alias("safety_stock"), "store_coverage")
