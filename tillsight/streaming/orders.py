@@ -165,10 +165,10 @@ def upsert_latest(batch: DataFrame, table_path: str, buckets: int = 64) -> None:
 
 
 def run_upsert_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, as_of,
-                      files_per_batch: int | None = None):
+                      files_per_batch: int | None = None, buckets: int = 64):
     """Stream raw orders, clean each batch and merge it into the current-state table."""
     query = (read_order_stream(spark, source_path, files_per_batch).writeStream
-             .foreachBatch(lambda df, epoch: upsert_latest(clean_orders(df, as_of), table_path))
+             .foreachBatch(lambda df, epoch: upsert_latest(clean_orders(df, as_of), table_path, buckets))
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
