@@ -42,3 +42,8 @@ def let(value: Column, body) -> Column:
 
     An expression that appears inside a lambda would be evaluated for every element."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def small_or_shuffled(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else left to a shuffled join."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import let, read_table
+from tillsight.llm.common import let, read_table, small_or_shuffled
 from tillsight.session import checkpointed
 
 WINDOW_WORDS = 8
@@ -64,9 +64,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     item_windows = checkpointed(items.select("item_id", "item_words", F.posexplode(template_windows(F.col("item_words"))).alias("item_at", "window")))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     windows = texts.select("doc_id", F.posexplode(template_windows(marked_words(F.col("text")))).alias("at", "window"))
-    wanted = item_windows.select("item_id", "item_at", "window")
-    if wanted.count() <= BROADCAST_WINDOWS:
-        wanted = F.broadcast(wanted)
+    wanted = small_or_shuffled(item_windows.select("item_id", "item_at", "window"), BROADCAST_WINDOWS)
     lined_up = (windows.join(wanted, "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
                 .agg(F.countDistinct("item_at").alias("matched_windows"), F.min("item_at").alias("first"), F.max("item_at").alias("last")))
     sizes = item_windows.groupBy("item_id", "item_words").agg(F.count("*").alias("item_windows"))

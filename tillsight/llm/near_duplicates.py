@@ -7,11 +7,12 @@
    pair of similarity 0.8 misses all 30 bands with a probability of 7 in a million.
 3. In each bucket, every class is compared with one pivot, the class that meets
    most others. In a group of copies this is the text they derive from, so the
-   comparisons grow with the group's size, not with its square.
+   comparisons grow with the group's size, not with its square. The similarity is first
+   estimated from both sketches by likelihood; only pairs that aren't clearly below the
+   limit have their whole sets compared.
 4. Classes that a pivot left unconnected may still be linked to each other. What
    they share with the pivot, and what else they share with anyone, bounds their
-   similarity. For pairs that the bound allows, the similarity is estimated
-   from both sketches; those not clearly below the limit are compared too.
+   similarity; the sets of pairs that the bound allows are compared as well.
 5. Links come only from comparing whole sets. Connected components give the groups.
 
 Nothing is capped, and no step lists all pairs of a group.
@@ -27,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import setsketch
-from tillsight.llm.common import read_table, short_batches
+from tillsight.llm.common import read_table, short_batches, small_or_shuffled
 from tillsight.llm.components import components
 from tillsight.session import checkpointed
 
 BANDS, BAND_ROWS = 30, 5
 REGISTERS = BANDS * BAND_ROWS
+BROADCAST_IDS = 1_000_000  # up to so many ids (about 16 MB) are sent to all executors
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
@@ -55,15 +57,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("registers").alias("registers"),
         F.first("bands").alias("bands")))
     met = _met_in_buckets(classes)
-    sets = _shingle_sets(texts, met.join(classes, "node").select("id").distinct(), shingle_words)
-    compared = checkpointed(_with_sets(met.where("node != pivot"), sets, "node", "pivot").select(
+    ids = small_or_shuffled(met.join(classes, "node").select("id").distinct(), BROADCAST_IDS)
+    sets = _shingle_sets(texts, ids, shingle_words)
+    pairs = checkpointed(_estimated(met.where("node != pivot"), classes, min_percent / 100))
+    compared = checkpointed(_with_sets(pairs.where("near"), sets, "node", "pivot").select(
         "node", "pivot", F.size("node_set").alias("n"), F.size("pivot_set").alias("pivot_n"),
         F.size(F.array_intersect("node_set", "pivot_set")).alias("common"),
         F.array_except("node_set", "pivot_set").alias("extra")))
     links = compared.where(f"100 * common >= {min_percent} * (n + pivot_n - common)").select(
         F.col("node").alias("a"), F.col("pivot").alias("b"))
     groups = components(links)
-    more = _links_past_pivots(compared, groups, classes, sets, min_percent)
+    more = _links_past_pivots(compared, pairs.where("not near"), groups, sets, min_percent)
     if not more.isEmpty():
         groups = components(links.union(more))
     placed = classes.select("node", "id").join(groups.withColumnRenamed("id", "node"), "node", "left").select(
@@ -129,54 +133,55 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
     return pairs
 
 
-def _links_past_pivots(compared: DataFrame, groups: DataFrame, classes: DataFrame, sets: DataFrame,
-                       min_percent: int) -> DataFrame:
-    """Links (a, b) between classes of one pivot that are not yet in one group.
+def _estimated(pairs: DataFrame, classes: DataFrame, limit: float) -> DataFrame:
+    """(node, pivot, n, near): ``near`` unless the estimate is five standard errors below ``limit``."""
+    margin = 5 * math.sqrt(limit * (1 - limit) / REGISTERS)
+
+    def estimate(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(f"registers_{x}").to_pylist()), np.uint16)
+                    .reshape(-1, REGISTERS) for x in ("node", "pivot"))
+            sizes = (batch.column(f"n_{x}").to_numpy().astype(float) for x in ("node", "pivot"))
+            near = setsketch.joint_estimate(a, b, *sizes) >= limit - margin
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "pivot", "n_node")), pa.array(near)],
+                                             names=["node", "pivot", "n", "near"])
+    for name in ("node", "pivot"):
+        pairs = pairs.join(classes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
+                                          F.col("registers").alias(f"registers_{name}")), name)
+    return pairs.mapInArrow(estimate, "node long, pivot long, n long, near boolean")
+
+
+def _links_past_pivots(compared: DataFrame, far: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) between classes that met the same pivot but are not yet in one group.
 
     Two sets share at most what each shares with the pivot, plus those further shingles that
-    some other member of the pivot's bucket has as well; ``reach`` bounds that from above."""
-    pivots = compared.select("pivot", "pivot_n").distinct()
-    members = (compared.select("node", "pivot", "n", "common", "extra")
-               .union(pivots.select("pivot", "pivot", "pivot_n", "pivot_n", F.array().cast("array<long>")))
+    some other member of the pivot's bucket has as well. Sets that are ``far`` from the pivot
+    were not compared with it; for them only the sizes count."""
+    limit = lambda common, sizes: f"{100 + min_percent} * ({common}) >= {min_percent} * ({sizes})"
+    members = (compared.select("node", "pivot", "n", "common", "extra", F.lit(False).alias("far"))
+               .union(far.select("node", "pivot", "n", "n", F.array().cast("array<long>"), F.lit(True)))
                .join(groups.withColumnRenamed("id", "node"), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    split = members.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.min("n").alias("least_n")).where("low != high")
-    members = checkpointed(members.join(split.select("pivot", "least_n"), "pivot"))
+    members = checkpointed(_of_several_groups(members))
     extras = members.select("pivot", "node", F.explode("extra").alias("shingle"))
     shared = extras.groupBy("pivot", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     further = extras.join(shared, ["pivot", "shingle"]).groupBy("pivot", "node").agg(F.count("*").alias("further"))
     members = (members.drop("extra").join(further, ["pivot", "node"], "left").na.fill(0, ["further"])
-               .where(f"{100 + min_percent} * (common + further) >= {min_percent} * (n + least_n)"))
-    open_pivots = members.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = checkpointed(members.join(open_pivots.where("low != high").select("pivot"), "pivot"))
+               .where("far or " + limit("common + further", "n + least_n")).drop("least_n"))
+    members = checkpointed(_of_several_groups(members).join(sets, "node"))
     a, b = members.alias("a"), members.alias("b")
-    pairs = (a.join(b, F.expr(f"""a.pivot = b.pivot and a.component < b.component
-                 and {100 + min_percent} * (least(a.common, b.common) + least(a.further, b.further))
-                     >= {min_percent} * (a.n + b.n)"""))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    for name in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
-                                          F.col("registers").alias(f"registers_{name}")), name)
-    near = pairs.mapInArrow(_not_clearly_below(min_percent / 100), "a long, b long")
-    return checkpointed(_with_sets(near, sets, "a", "b").where(
-        f"{100 + min_percent} * size(array_intersect(a_set, b_set)) >= {min_percent} * (size(a_set) + size(b_set))")
-        .select("a", "b"))
-
-
-def _not_clearly_below(limit: float):
-    """Pairs whose estimated similarity is not five standard errors below ``limit``."""
-    margin = 5 * math.sqrt(limit * (1 - limit) / REGISTERS)
-
-    def keep(batches):
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(f"registers_{x}").to_pylist()), np.uint16)
-                        .reshape(-1, REGISTERS) for x in "ab")
-                sizes = (batch.column(f"n_{x}").to_numpy().astype(float) for x in "ab")
-                near = setsketch.joint_estimate(a, b, *sizes) >= limit - margin
-                yield batch.select(["a", "b"]).filter(pa.array(near))
-    return keep
+    bound = limit("least(a.common, b.common) + least(a.further, b.further)", "a.n + b.n")
+    by_size = limit("least(a.n, b.n)", "a.n + b.n")
+    exact = limit("size(array_intersect(a.shingles, b.shingles))", "a.n + b.n")
+    return checkpointed(a.join(b, F.expr(f"a.pivot = b.pivot and a.component < b.component and {by_size} "
+                                         f"and (a.far or b.far or {bound}) and {exact}"))
+                        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+
+
+def _of_several_groups(members: DataFrame) -> DataFrame:
+    """The members of those pivots whose members are in more than one group; ``least_n`` is the smallest size."""
+    groups = members.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least_n"))
+    return members.join(groups.where("low != high").select("pivot", "least_n"), "pivot")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
