@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.common import bounded_sample, let, read_table
 from tillsight.session import checkpointed
 
-MAX_TRAINING_ROWS = 20_000
-MAX_WORDS = 400        # words that the linear models read
+MAX_TRAINING_ROWS = 10_000
+MAX_WORDS = 300        # words that the linear models read
 MIN_TEXTS = 3          # texts a word must occur in
 MIN_EVIDENCE = 6.0     # log-likelihood ratio that a word needs beyond what the luckiest of all words reaches by chance
 FOLDS = 3
