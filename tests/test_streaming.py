@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of_spark
 from tillsight.operators.silver import silver_orders
+from tillsight.plans import jobs
 from tillsight.sources.bronze import read_bronze
 from tillsight.streaming import orders as st
 
@@ -59,9 +60,29 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     clean = silver_orders(read_bronze(spark, source, "bronze_orders"), AS_OF)
     work = tempfile.mkdtemp(prefix="upsert-test-")
     halves = clean.randomSplit([0.5, 0.5], seed=7)
-    for half in (halves[1], halves[0], halves[1]):
-        st.upsert_latest(half, f"{work}/current", buckets=8)
+    for batch_id, half in ((5, halves[1]), (6, halves[0]), (5, halves[1])):
+        st.upsert_latest(half, f"{work}/current", batch_id)
     got = st.current_orders(spark, f"{work}/current")
     want = st.latest_per_order(clean).select(*got.columns)
     assert _rows(got) == _rows(want)
     assert got.count() == clean.select("order_id").distinct().count()
+    st.compact_orders(spark, f"{work}/current", f"{work}/compacted")
+    st.upsert_latest(halves[0], f"{work}/compacted", 7)
+    assert _rows(st.current_orders(spark, f"{work}/compacted")) == _rows(want)
+
+
+def test_feed_without_valid_rows_gives_empty_tables(spark, sf001, tmp_path):
+    source = os.path.join(os.path.dirname(sf001), "sf0.001")
+    # made up for the test: every order has an amount that cleaning rejects
+    broken = read_bronze(spark, source, "bronze_orders").withColumn("total_amount", F.lit("N/A"))
+    broken.coalesce(1).write.parquet(f"{tmp_path}/bronze_orders.parquet")
+    assert jobs.orders_stream_to_silver(spark, str(tmp_path)).count() == 0
+    assert jobs.orders_stream_daily_revenue(spark, str(tmp_path)).count() == 0
+    assert jobs.orders_upsert_latest(spark, str(tmp_path)).count() == 0
+
+
+def test_stream_job_resumes_in_its_folder(spark, sf001, tmp_path):
+    source = os.path.join(os.path.dirname(sf001), "sf0.001")
+    first = _rows(jobs.orders_upsert_latest(spark, source, str(tmp_path)))
+    assert _rows(jobs.orders_upsert_latest(spark, source, str(tmp_path))) == first
+    assert len(os.listdir(tmp_path / "_checkpoint" / "commits")) <= 4  # one batch and its checksum files

@@ -103,10 +103,11 @@ def forecast_fitted_errors(features: DataFrame, fits: DataFrame, keys: list[str]
         F.when(F.col("monthly_revenue") != 0, F.abs(err) / F.col("monthly_revenue") * 100).alias("error_percent"))
 
 
-def growth_schedule(series_id: F.Column, step: F.Column) -> F.Column:
-    """Month-on-month order growth for a step: ((id * 7 + step * 13) mod 50 - 20) / 1000,
-    a fixed schedule between -2% and +2.9%."""
-    return (F.pmod(series_id * 7 + step * 13, F.lit(50)) - 20) / 1000.0
+def next_orders(orders: F.Column, series_id: F.Column, step: F.Column) -> F.Column:
+    """Orders one step later, by a fixed schedule of growth between -2% and +2.9%:
+    ((id * 7 + step * 13) mod 50 - 20) thousandths. Whole-number arithmetic; the fraction is dropped."""
+    thousandths = orders * (F.pmod(series_id * 7 + step * 13, F.lit(50)) + 980)
+    return ((thousandths - F.pmod(thousandths, F.lit(1000))) / 1000).cast("long")
 
 
 def forecast_future(features: DataFrame, keys: list[str], horizon: int = 6) -> DataFrame:
@@ -125,7 +126,7 @@ def forecast_future(features: DataFrame, keys: list[str], horizon: int = 6) -> D
 
     def advance(acc, s):
         date = F.add_months(F.col("_last.forecast_date"), s)
-        orders = (acc["orders"].cast("double") * (1 + growth_schedule(series_id, s))).cast("long")
+        orders = next_orders(acc["orders"], series_id, s)
         model = (F.col("intercept") + b[0] * F.year(date) + b[1] * F.month(date) + b[2] * orders.cast("double"))
         revenue = F.least(F.greatest(F.greatest(model, F.lit(0.0)), acc["revenue"] * 0.95), acc["revenue"] * 1.08)
         step = F.struct(s.cast("int").alias("step"), orders.alias("orders"), revenue.alias("revenue"))
@@ -185,6 +186,16 @@ def forecast_model_comparison(features: DataFrame, keys: list[str], seed: int =
         train.unpersist()
 
 
+def forecast_best_model(features: DataFrame, keys: list[str], seed: int = 42) -> DataFrame:
+    """The rows of :func:`forecast_model_comparison` with the number of training rows, ranked by test
+    error (rmse, ties by name); ``is_best`` marks the winner."""
+    train_rows = forecast_time_split(features, keys).agg(F.count_if(F.col("split") == "train").alias("train_rows"))
+    rank = F.row_number().over(Window.orderBy("rmse", "model"))  # four rows
+    return (forecast_model_comparison(features, keys, seed).crossJoin(F.broadcast(train_rows)).withColumn("model_rank", rank)
+            .select("model", "mae", "rmse", "r2_score", "mape", "train_rows", "test_rows", "model_rank",
+                    (F.col("model_rank") == 1).alias("is_best")).orderBy("model_rank"))
+
+
 MONTH_NAMES = "MMMM"
 MONTH_LABEL = "MMM yyyy"
 

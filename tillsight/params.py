@@ -21,5 +21,6 @@ def job_as_of(spark: SparkSession) -> _dt.date:
     return _dt.date.fromisoformat(spark.conf.get("spark.tillsight.asOf", DEFAULT_AS_OF))
 
 
-def job_run_ts(spark: SparkSession) -> _dt.datetime:
-    return _dt.datetime.fromisoformat(spark.conf.get("spark.tillsight.runTs", DEFAULT_RUN_TS))
+def job_run_ts(spark: SparkSession) -> str:
+    """As text, which Spark reads in the session's time zone; a Python datetime would take the machine's."""
+    return spark.conf.get("spark.tillsight.runTs", DEFAULT_RUN_TS)

@@ -1,8 +1,8 @@
 """One job per report, each a function of (spark, source_dir).
 
 A job reads the raw tables it needs from ``source_dir`` with their declared
-schemas, runs the cleaning and the report, and returns the result DataFrame
-without triggering an action. The business date and run time come from
+schemas, runs the cleaning and the report, and returns the result DataFrame.
+Inputs that a report reads more than once are stored first. The business date and run time come from
 :mod:`tillsight.params`.
 """
 
@@ -260,7 +260,7 @@ def spend_feature_table(spark, source_dir):
 
 
 def spend_encode_split(spark, source_dir):
-    return spend_ml.spend_encode_split(spend_feature_table(spark, source_dir), DEFAULT_SEED,
+    return spend_ml.spend_encode_split(checkpointed(spend_feature_table(spark, source_dir)), DEFAULT_SEED,
                                        model_path=run_folder(spark, "models/spend_encoding"))
 
 
@@ -295,6 +295,13 @@ def risk_feature_table(spark, source_dir):
     return risk_ml.risk_feature_table(s.inventory, s.products, s.stores, s.as_of)
 
 
+def inventory_risk_shortages(spark, source_dir):
+    """Risk features that keep stock below its reorder level."""
+    s = Sources(spark, source_dir)
+    understocked = silver.silver_inventory(s.raw("bronze_inventory"), s.as_of, keep_understocked=True)
+    return risk_ml.risk_feature_table(understocked, s.products, s.stores, s.as_of)
+
+
 def risk_model_comparison(spark, source_dir):
     return risk_ml.risk_model_comparison(checkpointed(risk_feature_table(spark, source_dir)), DEFAULT_SEED)
 
@@ -347,12 +354,12 @@ def forecast_fit(spark, source_dir):
 
 
 def forecast_fitted_errors(spark, source_dir):
-    features = forecast_store_features(spark, source_dir)
+    features = checkpointed(forecast_store_features(spark, source_dir))
     return fc_ml.forecast_fitted_errors(features, fc_ml.forecast_fit(features, STORE_SERIES), STORE_SERIES)
 
 
 def forecast_future(spark, source_dir):
-    return fc_ml.forecast_future(forecast_store_features(spark, source_dir), STORE_SERIES)
+    return fc_ml.forecast_future(checkpointed(forecast_store_features(spark, source_dir)), STORE_SERIES)
 
 
 def forecast_dashboard(spark, source_dir):
@@ -363,6 +370,17 @@ def forecast_dashboard_summary(spark, source_dir):
     return fc_ml.forecast_dashboard_summary(forecast_dashboard(spark, source_dir), STORE_SERIES, job_run_ts(spark))
 
 
+def chain_revenue_forecast(spark, source_dir):
+    """Six months ahead for the whole chain, as dashboard rows."""
+    future = fc_ml.forecast_future(checkpointed(forecast_feature_table(spark, source_dir)), [])
+    return fc_ml.forecast_dashboard(future, [], job_run_ts(spark))
+
+
+def forecast_best_model(spark, source_dir):
+    """Four models of the chain's monthly revenue, best first."""
+    return fc_ml.forecast_best_model(checkpointed(forecast_feature_table(spark, source_dir)), [], DEFAULT_SEED)
+
+
 # --- spend models ---------------------------------------------------------------------
 
 
@@ -399,26 +417,27 @@ def approx_store_order_value_quantiles(spark, source_dir):
 
 
 # --- streaming -------------------------------------------------------------------------
+# Give these jobs the ``folder`` of an earlier run to go on from where it stopped.
 
 
-def orders_stream_to_silver(spark, source_dir):
+def orders_stream_to_silver(spark, source_dir, folder: str | None = None):
     """Run the cleaning stream over the raw order feed until caught up and
     return the streamed silver table."""
-    base = run_folder(spark, "streams/orders_to_silver")
+    base = folder or run_folder(spark, "streams/orders_to_silver")
     order_stream.run_silver_stream(spark, table_path(source_dir, "bronze_orders"), f"{base}/silver_orders",
                                    f"{base}/_checkpoint", job_as_of(spark))
     return order_stream.streamed_silver_orders(spark, f"{base}/silver_orders")
 
 
-def orders_stream_daily_revenue(spark, source_dir):
-    base = run_folder(spark, "streams/orders_daily_revenue")
+def orders_stream_daily_revenue(spark, source_dir, folder: str | None = None):
+    base = folder or run_folder(spark, "streams/orders_daily_revenue")
     order_stream.run_silver_stream(spark, table_path(source_dir, "bronze_orders"), f"{base}/silver_orders",
                                    f"{base}/_checkpoint", job_as_of(spark), daily_path=f"{base}/daily_deltas")
     return order_stream.streamed_daily_revenue(spark, f"{base}/daily_deltas")
 
 
-def orders_upsert_latest(spark, source_dir):
-    base = run_folder(spark, "streams/orders_current")
+def orders_upsert_latest(spark, source_dir, folder: str | None = None):
+    base = folder or run_folder(spark, "streams/orders_current")
     order_stream.run_upsert_stream(spark, table_path(source_dir, "bronze_orders"), f"{base}/current_orders",
                                    f"{base}/_checkpoint", job_as_of(spark))
     return order_stream.current_orders(spark, f"{base}/current_orders")

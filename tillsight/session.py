@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates; adaptive re-planning that coalesces
 # shuffle partitions to a target size (not to the core count) and splits skewed
-# join partitions; scan splits sized for large Parquet files; no web UI.
+# join partitions; scan splits sized for large Parquet files; checkpoint files
+# removed once nothing refers to them; no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

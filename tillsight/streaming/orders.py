@@ -13,8 +13,10 @@ The feed is read with Structured Streaming and each micro-batch is applied by
   what it wrote before: no loss and no double writes. Progress is kept in the
   query's checkpoint folder, so a stopped stream resumes where it left off;
 * daily revenue is kept as per-batch, per-day partial sums, added up on read;
-* the current-order table is bucketed by a hash of order_id, and a batch
-  rewrites only the buckets it touches, keeping the latest arrival per order.
+* the current-order table gets the latest row per order of each batch, written
+  next to the earlier ones; a reader takes the latest of them. Merging therefore
+  costs as much as the batch, whatever the table's size, and compaction is a
+  separate job that writes a new table.
 """
 
 from __future__ import annotations
@@ -23,11 +25,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tillsight.functions.money import exact, round_half_up
 from tillsight.operators.silver import ORDER_COLUMNS, clean_orders
-from tillsight.sources.schemas import BRONZE_SCHEMAS
+from tillsight.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
 from tillsight.session import checkpointed
 
 RAW = [f"raw_{c}" for c in BRONZE_SCHEMAS["bronze_orders"].fieldNames()]
@@ -53,11 +56,22 @@ def read_order_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(path)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, read with its declared schema; empty if nothing was written there yet.
+
+    Any other problem with the path is an error, never an empty table."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _silver_table(spark: SparkSession, path: str) -> DataFrame:
+    raw = [T.StructField(f"raw_{f.name}", f.dataType) for f in BRONZE_SCHEMAS["bronze_orders"]]
+    own = [T.StructField("ingest_month", T.DateType()), T.StructField("batch_id", T.LongType())]
+    return _table(spark, path, T.StructType([*SILVER_SCHEMAS["silver_orders"], *raw, *own]))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -73,15 +87,12 @@ def new_silver_rows(batch: DataFrame, silver_path: str, as_of, batch_id: int) ->
     with_raw = raw.select(*raw.columns, *[F.col(c).alias(f"raw_{c}") for c in raw.columns])
     cleaned = clean_orders(with_raw, as_of, carry=RAW)
     cleaned = cleaned.withColumn("ingest_month", F.trunc(F.to_date("ingested_at"), "month"))
-    seen = _existing(spark, silver_path)
-    if seen is not None:
-        months = cleaned.select("ingest_month").distinct()
-        prior = seen.where(F.col("batch_id") != batch_id).join(months, "ingest_month", "left_semi").select(
-            "ingest_month", *RAW)
-        cond = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(prior[c]) for c in RAW],
-                      cleaned["ingest_month"] == prior["ingest_month"])
-        cleaned = cleaned.join(prior, cond, "left_anti")
-    return cleaned.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    months = cleaned.select("ingest_month").distinct()
+    prior = (_silver_table(spark, silver_path).where(F.col("batch_id") != batch_id)
+             .join(months, "ingest_month", "left_semi").select("ingest_month", *RAW))
+    cond = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(prior[c]) for c in RAW],
+                  cleaned["ingest_month"] == prior["ingest_month"])
+    return cleaned.join(prior, cond, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
 def daily_deltas(rows: DataFrame) -> DataFrame:
@@ -119,14 +130,14 @@ def run_silver_stream(spark: SparkSession, source_path: str, silver_path: str, c
 
 
 def streamed_silver_orders(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The streamed silver orders table (cleaned columns only)."""
-    return spark.read.parquet(silver_path).select(*ORDER_COLUMNS)
+    """The streamed silver orders table (cleaned columns only); empty if no row was valid."""
+    return _silver_table(spark, silver_path).select(*ORDER_COLUMNS)
 
 
 def streamed_daily_revenue(spark: SparkSession, daily_path: str) -> DataFrame:
     """Daily revenue from the per-batch partial sums: total_revenue of on-time
     rows (NULL if all are late), total_orders and late_orders."""
-    deltas = spark.read.parquet(daily_path)
+    deltas = _table(spark, daily_path, daily_deltas(_silver_table(spark, daily_path)).schema)
     agg = deltas.groupBy("order_date").agg(F.sum("revenue").alias("_revenue"),
                                            F.sum("orders").alias("total_orders"),
                                            F.sum("late_orders").alias("late_orders"))
@@ -147,35 +158,36 @@ def latest_per_order(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(best).select("order_id", *[F.col(f"_best.{c}").alias(c) for c in LATEST_ORDER])
 
 
-def upsert_latest(batch: DataFrame, table_path: str, buckets: int = 64) -> None:
-    """Merge cleaned order rows into the current-state table. Only the order_id
-    buckets present in the batch are read and rewritten; re-merging a batch
-    changes nothing."""
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-    incoming = latest_per_order(batch).withColumn("bucket", bucket)
-    current = _existing(spark, table_path)
-    if current is None:
-        _overwrite_partitions(incoming, table_path, ["bucket"])
-        return
-    touched = incoming.select("bucket").distinct()
-    merged = latest_per_order(incoming.unionByName(current.join(touched, "bucket", "left_semi")))
-    # materialized first: the buckets being replaced are also being read
-    _overwrite_partitions(checkpointed(merged.withColumn("bucket", bucket)), table_path, ["bucket"])
+def upsert_latest(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Merge cleaned order rows into the current-state table.
+
+    Only the batch's own rows are written, under its ``batch_id``; merging it again
+    replaces them, so it changes nothing."""
+    _overwrite_partitions(latest_per_order(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), table_path, ["batch_id"])
 
 
 def run_upsert_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, as_of,
-                      files_per_batch: int | None = None, buckets: int = 64):
+                      files_per_batch: int | None = None):
     """Stream raw orders, clean each batch and merge it into the current-state table."""
     query = (read_order_stream(spark, source_path, files_per_batch).writeStream
-             .foreachBatch(lambda df, epoch: upsert_latest(clean_orders(df, as_of), table_path, buckets))
+             .foreachBatch(lambda df, epoch: upsert_latest(clean_orders(df, as_of), table_path, epoch))
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*ORDER_COLUMNS)
+    """One row per order of the current-state table, the latest arrival of each."""
+    schema = T.StructType([*SILVER_SCHEMAS["silver_orders"], T.StructField("batch_id", T.LongType())])
+    return latest_per_order(_table(spark, table_path, schema)).select(*ORDER_COLUMNS)
+
+
+def compact_orders(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the current orders to ``new_path`` as a table of one batch (-1), for the stream to go on with.
+
+    Run it between two runs of the stream, and give the next run the new path; its batch ids go on, so
+    later batches add to the table. The old table stays for its owner to remove."""
+    upsert_latest(current_orders(spark, table_path), new_path, -1)
 
 
 # ---------------------------------------------------------------------------
