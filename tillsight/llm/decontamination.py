@@ -29,14 +29,17 @@ UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "t", "lb", "o
 NAME, UNIT, JOINT = "\u0001", "\u0002", "\u0003"  # mark words of a text; removed from it beforehand
 
 
-def marked_words(text: Column) -> Column:
-    """The words of a text in lower case, names and units marked by their first character."""
+def marked_text(text: Column) -> Column:
+    """A text as lower-case words, each after one space; names and units are marked by their first character."""
     text = F.translate(F.coalesce(text.cast("string"), F.lit("")), NAME + UNIT + JOINT, "   ")
-    text = F.regexp_replace(text, r"(?<=\p{N})[.,:/](?=\p{N})", JOINT)
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:]\s)(?=\p{Lu}\p{Ll})", NAME)
-    text = F.regexp_replace(text, rf"(?i)(?<=\p{{N}}\s?)(?=(?:{'|'.join(UNITS)})\b)", f" {UNIT}")
-    words = F.trim(F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}{JOINT}]+", " "))
-    return F.when(words == "", F.array().cast("array<string>")).otherwise(F.split(words, " "))
+    text = F.regexp_replace(text, r"([0-9])[.,:/](?=[0-9])", rf"$1{JOINT}")
+    text = F.regexp_replace(text, r"\s(?<=[\p{Ll}0-9,;:]\s)(?=\p{Lu}\p{Ll})", f" {NAME}")
+    text = F.regexp_replace(text, rf"(?i)([0-9])\s?(?=(?:{'|'.join(UNITS)})\b)", rf"$1 {UNIT}")
+    return F.rtrim(F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}{JOINT}]+", " "))
+
+
+def words_of(marked: Column) -> Column:
+    return F.slice(F.split(marked, " "), 2, F.length(marked) + 1)
 
 
 def canonical(word: Column) -> Column:
@@ -45,12 +48,15 @@ def canonical(word: Column) -> Column:
     return F.when(first.isin(NAME, UNIT), first).when(first.between("0", "9"), F.lit("0")).otherwise(word)
 
 
-def template_windows(words: Column) -> Column:
-    """Hashes of all windows of a list of marked words; none if it is shorter than a window."""
+def template_windows(marked: Column) -> Column:
+    """Hashes of all windows of a marked text, with placeholders as :func:`canonical` has them; none
+    if it has fewer words than a window."""
+    typed = F.regexp_replace(F.regexp_replace(marked, rf" ([{NAME}{UNIT}])[^ ]*", " $1"), " [0-9][^ ]*", " 0")
+
     def windows(hashed: Column) -> Column:
         places = F.when(F.size(hashed) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(hashed) - (WINDOW_WORDS - 1)))
         return F.transform(places, lambda at: F.xxhash64(F.slice(hashed, at, WINDOW_WORDS)))
-    return let(F.transform(words, lambda word: F.xxhash64(canonical(word))), windows)
+    return let(F.transform(words_of(typed), lambda word: F.xxhash64(word)), windows)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -60,10 +66,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     the item's placeholder values that the document replaced by others. Documents are read
     whole. Items shorter than a window, empty texts, and rows without an id are never reported;
     repeated rows give one result. Columns other than the ids and ``text`` are ignored."""
-    items = (benchmark.where("item_id is not null").select("item_id", marked_words(F.col("text")).alias("item_words")).distinct())
-    item_windows = checkpointed(items.select("item_id", "item_words", F.posexplode(template_windows(F.col("item_words"))).alias("item_at", "window")))
+    items = (benchmark.where("item_id is not null").select("item_id", marked_text(F.col("text")).alias("marked")).distinct())
+    item_windows = checkpointed(items.select(
+        "item_id", words_of(F.col("marked")).alias("item_words"), F.posexplode(template_windows(F.col("marked"))).alias("item_at", "window")))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    windows = texts.select("doc_id", F.posexplode(template_windows(marked_words(F.col("text")))).alias("at", "window"))
+    windows = texts.select("doc_id", F.posexplode(template_windows(marked_text(F.col("text")))).alias("at", "window"))
     wanted = small_or_shuffled(item_windows.select("item_id", "item_at", "window"), BROADCAST_WINDOWS)
     lined_up = (windows.join(wanted, "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
                 .agg(F.countDistinct("item_at").alias("matched_windows"), F.min("item_at").alias("first"), F.max("item_at").alias("last")))
@@ -78,7 +85,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
                                          & (canonical(pair["ours"]) == canonical(pair["theirs"]))))
     consistent = ((F.size("values") == F.size(F.array_distinct("values.ours")))
                   & (F.size("values") == F.size(F.array_distinct("values.theirs"))))
-    return (close.join(texts, "doc_id").withColumn("values", let(marked_words(F.col("text")), slots)).where(consistent)
+    return (close.join(texts, "doc_id").withColumn("values", let(words_of(marked_text(F.col("text"))), slots)).where(consistent)
             .withColumn("changed_values", F.size(F.filter("values", lambda v: v["ours"] != v["theirs"])))
             .groupBy("doc_id", "item_id").agg(F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"),
                                               F.min("changed_values").alias("changed_values")))

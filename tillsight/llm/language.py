@@ -69,7 +69,7 @@ def codewords(n: int) -> np.ndarray:
     """A row of 1 and -1 for each of ``n`` languages; no column is constant."""
     if n <= SHORT_CODES:
         splits = [(1, *rest) for rest in itertools.product((1, -1), repeat=max(0, n - 1)) if -1 in rest]
-        return np.array(splits, int).reshape(-1, n).T
+        return np.array(splits, int).reshape(len(splits), n).T
     draws = np.random.default_rng(11).permuted(np.tile(np.arange(n) % 2 * 2 - 1, (RANDOM_BITS, 1)), axis=1)
     return draws.T
 
