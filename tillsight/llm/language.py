@@ -45,6 +45,8 @@ class LanguageModel:
     def __init__(self, languages: list[str], profiles: np.ndarray):
         """``profiles``: for each language the mean shares of its training texts."""
         self.languages = languages
+        if not languages:
+            return
         self.codes = codewords(len(languages))
         smooth = profiles + 1e-5
         means = lambda bit: np.array([smooth[self.codes[:, j] == bit].mean(axis=0) for j in range(self.codes.shape[1])])
