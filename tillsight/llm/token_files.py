@@ -12,6 +12,7 @@ counts alone never touches the ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -29,7 +30,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 PAGE_BYTES = 1024 * 1024
-KNOWN_WORDS = 200_000  # words whose ids a task remembers before it starts afresh
+WORD_END = "</w>"      # how the vocabulary marks tokens that end a word
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
+LINE_WORDS = 200
+KNOWN_WORDS = 400_000  # words whose ids a task remembers before it starts afresh
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
@@ -72,22 +76,47 @@ def with_starts(tokens: DataFrame) -> DataFrame:
             .drop("place", "inside", "before"))
 
 
+def word_lists(texts: pa.Array) -> pa.Array:
+    """The words of each text, so that the ids of a text are those of its words, one after another.
+
+    The tokenizer never joins characters across white space, nor a letter with the ASCII sign or digit
+    after it, and it ignores case. Splitting "Word," and lowering it leaves fewer different words.
+    A capital before a combining mark stays, since the two may be one character."""
+    texts = pc.if_else(pc.match_substring_regex(texts, r"[A-Z]\p{M}"), texts, pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([!-@\[-`{-~])", r"\1 \2"))
+
+
+def _encoded(model: Tokenizer, closing: np.ndarray, words: list[str]):
+    """Yield (word, ids). Plain words are encoded many in a line, which is faster; each ends with a closing id."""
+    plain = [word for word in words if PLAIN_WORD(word)]
+    other = [word for word in words if not PLAIN_WORD(word)]
+    lines = [plain[i:i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
+    for line, found in zip(lines, model.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)):
+        ids, start = found.ids, 0
+        ends = (np.flatnonzero(closing[ids]) + 1).tolist()
+        for word, end in zip(line, ends, strict=True):
+            yield word, ids[start:end]
+            start = end
+    for word, found in zip(other, model.encode_batch_fast(other, add_special_tokens=False)):
+        yield word, found.ids
+
+
 def _encoder(tokenizer, end_id: int):
-    """Encodes each distinct word once. The tokenizer never joins characters across white space, so
-    the ids of a text are those of its words, one after another."""
+    """Encodes each distinct word once."""
     def to_ids(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         model = Tokenizer.from_str(tokenizer.value)
         model.encode_special_tokens = True  # their strings in a text are ordinary text
+        closing = np.array([(model.id_to_token(i) or "").endswith(WORD_END) for i in range(model.get_vocab_size())])
         known: dict[str, list[int]] = {}
         for batch in batches:
-            lists = pc.ascii_split_whitespace(batch.column("text"))
+            lists = word_lists(batch.column("text"))
             words = lists.flatten().dictionary_encode()
             spelled = words.dictionary.to_pylist()
             if len(known) > KNOWN_WORDS:
                 known.clear()
             new = [word for word in spelled if word not in known]
-            known.update(zip(new, (x.ids for x in model.encode_batch(new, add_special_tokens=False))))
+            known.update(_encoded(model, closing, new))
             ids = pa.array([*(known[word] for word in spelled), [end_id]], pa.list_(pa.int32()))
             ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
             order = np.insert(words.indices.to_numpy(), ends, len(spelled))
