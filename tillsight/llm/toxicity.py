@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ MIN_TEXTS = 3          # texts a word must occur in
 MIN_EVIDENCE = 6.0     # log-likelihood ratio that a word needs beyond what the luckiest of all words reaches by chance
 FOLDS = 3
 RIDGE = 1.0            # penalty on squared weights
+BLOCK_ROWS = 1_000     # training rows that a fit expands at once
 THRESHOLD = 0.5
 
 # From special to general; the last one is the verdict.
@@ -76,21 +79,20 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityMod
                           .select("key", distinct_words(F.col("text")).alias("words"), *CATEGORIES))
     words = _telling_words(sample)
     known = F.array(*map(F.lit, words)).cast("array<string>")
-    rows = sample.select("key", F.array_intersect("words", known).alias("present"), *CATEGORIES).orderBy("key").collect()
-    if not rows:
+    rows = sample.select("key", F.array_intersect("words", known).alias("present"), *CATEGORIES).orderBy("key").toArrow()
+    if not rows.num_rows:
         return ToxicityModel([], [])
-    place = {word: i for i, word in enumerate(words)}
-    features = np.zeros((len(rows), len(words)))
-    for i, row in enumerate(rows):
-        features[i, [place[word] for word in row["present"]]] = 1
-    fold = np.array([row["key"] % FOLDS for row in rows])
-    weights, earlier = [], np.zeros((len(rows), 0))
+    present = rows["present"].combine_chunks()
+    features = np.zeros((rows.num_rows, len(words)), np.float32)
+    features[pc.list_parent_indices(present), pc.index_in(present.flatten(), pa.array(words, pa.string()))] = 1
+    fold = rows["key"].to_numpy() % FOLDS
+    weights, earlier = [], np.zeros((rows.num_rows, 0), np.float32)
     for category in CATEGORIES:
-        known_labels, inputs = np.array([row[category] for row in rows]), np.hstack([features, earlier])
+        known_labels, inputs = rows[category].to_numpy(), np.hstack([features, earlier])
         weights.append(fit_logistic(inputs, known_labels))
         if category == CATEGORIES[-1]:
             break
-        unseen = np.zeros(len(rows))
+        unseen = np.zeros(rows.num_rows, np.float32)
         for k in range(FOLDS):
             unseen[fold == k] = predict_logistic(fit_logistic(inputs[fold != k], known_labels[fold != k]), inputs[fold == k])
         earlier = np.column_stack([earlier, unseen])
@@ -103,13 +105,17 @@ def predict_logistic(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
 
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
     """Intercept and weights of a ridge-penalised logistic regression, by Newton's method."""
-    x = np.column_stack([np.ones(len(inputs)), inputs])
-    penalty = np.full(x.shape[1], ridge)
+    weights = np.zeros(inputs.shape[1] + 1)
+    penalty = np.full(len(weights), ridge)
     penalty[0] = 1e-3
-    weights = np.zeros(x.shape[1])
     for _ in range(25):
-        p = predict_logistic(weights, inputs)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (labels - p) - penalty * weights)
+        curvature, slope = np.diag(penalty), -penalty * weights
+        for start in range(0, len(inputs), BLOCK_ROWS):
+            block = inputs[start:start + BLOCK_ROWS]
+            x, p = np.column_stack([np.ones(len(block)), block]), predict_logistic(weights, block)
+            curvature += (x * (p * (1 - p))[:, None]).T @ x
+            slope += x.T @ (labels[start:start + BLOCK_ROWS] - p)
+        step = np.linalg.solve(curvature, slope)
         weights += step
         if np.abs(step).max() < 1e-3:
             break
