@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +63,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("doc_id long, n_tokens int, ids array<int>, shard int").parquet(path)
 
 
-def with_starts(tokens: DataFrame) -> DataFrame:
+def with_starts(tokens: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """``tokens`` with ``start``: the number of ids in all documents before each one.
 
-    Only counts are added up: within each shard, and over one total per shard."""
+    Only counts are added up: within each shard, and over one total per shard. If ``tokens`` was
+    derived from a token folder at some cost, ``counts`` can name the folder's own rows for the totals."""
     order = W.partitionBy("shard").orderBy("doc_id", "place").rowsBetween(W.unboundedPreceding, -1)
-    totals = tokens.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+    totals = (tokens if counts is None else counts).groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("shard", F.coalesce(F.sum("total").over(
         W.orderBy("shard").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     return (tokens.withColumn("place", F.monotonically_increasing_id())
@@ -86,40 +88,52 @@ def word_lists(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([!-@\[-`{-~])", r"\1 \2"))
 
 
-def _encoded(model: Tokenizer, closing: np.ndarray, words: list[str]):
-    """Yield (word, ids). Plain words are encoded many in a line, which is faster; each ends with a closing id."""
-    plain = [word for word in words if PLAIN_WORD(word)]
-    other = [word for word in words if not PLAIN_WORD(word)]
-    lines = [plain[i:i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
-    for line, found in zip(lines, model.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)):
-        ids, start = found.ids, 0
-        ends = (np.flatnonzero(closing[ids]) + 1).tolist()
-        for word, end in zip(line, ends, strict=True):
-            yield word, ids[start:end]
-            start = end
-    for word, found in zip(other, model.encode_batch_fast(other, add_special_tokens=False)):
-        yield word, found.ids
+class WordEncoder:
+    """Encodes each distinct word once and remembers its ids."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.model = Tokenizer.from_str(tokenizer)
+        self.model.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.closing = np.array([(self.model.id_to_token(i) or "").endswith(WORD_END) for i in range(self.model.get_vocab_size())])
+        self.known: dict[str, list[int]] = {}
+
+    def ids(self, words: list[str]) -> list[list[int]]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self.known.update(self._encoded([word for word in words if word not in self.known]))
+        return [self.known[word] for word in words]
+
+    def _encoded(self, words: list[str]):
+        """Yield (word, ids). Plain words are encoded many in a line, which is faster; each ends with a closing id."""
+        plain = [word for word in words if PLAIN_WORD(word)]
+        other = [word for word in words if not PLAIN_WORD(word)]
+        lines = [plain[i:i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
+        for line, found in zip(lines, self.model.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)):
+            ids, start = found.ids, 0
+            ends = (np.flatnonzero(self.closing[ids]) + 1).tolist()
+            for word, end in zip(line, ends, strict=True):
+                yield word, ids[start:end]
+                start = end
+        for word, found in zip(other, self.model.encode_batch_fast(other, add_special_tokens=False)):
+            yield word, found.ids
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(tokenizer: str) -> WordEncoder:
+    """Spark reuses its Python workers, so later tasks find the words of earlier ones."""
+    return WordEncoder(tokenizer)
 
 
 def _encoder(tokenizer, end_id: int):
-    """Encodes each distinct word once."""
     def to_ids(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        model = Tokenizer.from_str(tokenizer.value)
-        model.encode_special_tokens = True  # their strings in a text are ordinary text
-        closing = np.array([(model.id_to_token(i) or "").endswith(WORD_END) for i in range(model.get_vocab_size())])
-        known: dict[str, list[int]] = {}
+        encoder = _word_encoder(tokenizer.value)
         for batch in batches:
             lists = word_lists(batch.column("text"))
             words = lists.flatten().dictionary_encode()
-            spelled = words.dictionary.to_pylist()
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = [word for word in spelled if word not in known]
-            known.update(_encoded(model, closing, new))
-            ids = pa.array([*(known[word] for word in spelled), [end_id]], pa.list_(pa.int32()))
+            ids = pa.array([*encoder.ids(words.dictionary.to_pylist()), [end_id]], pa.list_(pa.int32()))
             ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
-            order = np.insert(words.indices.to_numpy(), ends, len(spelled))
+            order = np.insert(words.indices.to_numpy(), ends, len(words.dictionary))
             picked = ids.take(pa.array(order))
             closes = picked.offsets.to_numpy()[np.append(0, ends + np.arange(1, len(ends) + 1))].astype(np.int32)
             closes -= closes[0]
@@ -145,5 +159,6 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token files, and list where each document's ids lie and their checksum."""
     path = run_folder(spark, "token-files")
     write_tokens(read_table(spark, source_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return with_starts(checksums(read_tokens(spark, path))).select(
+    tokens = read_tokens(spark, path)
+    return with_starts(checksums(tokens), tokens).select(
         "doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32")
