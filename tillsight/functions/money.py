@@ -17,6 +17,7 @@ from tillsight.functions.parse import _col
 # Exact amounts: 6 decimal places, the smallest scale Spark keeps when decimal
 # products and quotients lose precision.
 MONEY = DecimalType(38, 6)
+BEYOND_MONEY = 1e32  # amounts from here on have no exact form, and a sum over them fails
 
 
 def exact(c) -> Column:

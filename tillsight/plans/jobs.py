@@ -112,6 +112,10 @@ def dq_inventory_rule_violations(spark, source_dir):
     return dq.dq_inventory_rule_violations(read_bronze(spark, source_dir, "bronze_inventory"))
 
 
+def dq_unsummable_orders(spark, source_dir):
+    return dq.dq_unsummable_orders(read_bronze(spark, source_dir, "bronze_orders"))
+
+
 def dq_null_profile(spark, source_dir):
     return dq.dq_null_profile(read_bronze_tables(spark, source_dir))
 
