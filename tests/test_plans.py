@@ -1,5 +1,8 @@
 """Plan shape: relational reports stay JVM-side, never plan a Cartesian product
-of two unbounded inputs, and read only the columns they use."""
+of two unbounded inputs, and read only the columns they use. The plans are those
+before a result is published."""
+
+from inspect import unwrap
 
 import pytest
 
@@ -16,12 +19,12 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", RELATIONAL)
 def test_no_python_and_no_cartesian(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+    plan = _plan(unwrap(getattr(jobs, name))(spark, sf001))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
 
 
 def test_dimension_scans_are_pruned(spark, sf001):
-    plan = _plan(jobs.product_performance(spark, sf001))
+    plan = _plan(unwrap(jobs.product_performance)(spark, sf001))
     schemas = [line for line in plan.split("\n") if "ReadSchema" in line or "bronze_products" in line]
     product_scan = [s for s in schemas if "product_name" in s]
     assert product_scan and all("unit_price" not in s and "sku" not in s for s in product_scan)

@@ -233,6 +233,16 @@ def spend_batch_score(model_path: str, split_rows: DataFrame, run_ts) -> DataFra
         "customer_id", "label", "prediction", F.lit(run_ts).cast("timestamp").alias("prediction_timestamp"))
 
 
+def spend_score_features(model_path: str, features: DataFrame, run_ts, seed: int = 42) -> DataFrame:
+    """Load a saved encoding with its forest and score the 'test' feature rows, which keep all their columns.
+
+    Adds label, prediction and prediction_timestamp = run_ts."""
+    test = features.where(F.col("customer_tenure_days").isNotNull() & (train_test_label("customer_id", seed) == "test"))
+    return PipelineModel.load(model_path).transform(test).select(
+        *features.columns, F.col("future_customer_spend").alias("label"), "prediction",
+        F.lit(run_ts).cast("timestamp").alias("prediction_timestamp"))
+
+
 # ---------------------------------------------------------------------------
 # Monitoring and dashboard tables over scored rows (label, prediction, ...).
 

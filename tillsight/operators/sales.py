@@ -113,6 +113,13 @@ def sales_store_rank_share(store_sales: DataFrame) -> DataFrame:
                          ratio_half_up(exact("store_revenue") * 100, "_total").alias("revenue_contribution_pct"))
 
 
+# Views over the named table of ranked store sales.
+STORE_REVENUE_VIEWS = {
+    "gold_top10_store_revenue": "SELECT * FROM gold_store_sales ORDER BY store_revenue DESC, store_id LIMIT 10",
+    "gold_bottom10_store_revenue": "SELECT * FROM gold_store_sales ORDER BY store_revenue, store_id LIMIT 10",
+}
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB): the same result stated independently, for tests, over the raw tables as views.
 
@@ -182,3 +189,6 @@ SALES_STORE_RANK_SHARE_SQL = f"""{_SILVER}, {_STORE_SALES}
 SELECT *, CAST(rank() OVER (ORDER BY store_revenue DESC) AS INTEGER) AS revenue_rank,
        {ratio_sql('CAST(store_revenue AS DECIMAL(38,6)) * 100', 'sum(CAST(store_revenue AS DECIMAL(38,6))) OVER ()')} AS revenue_contribution_pct
 FROM store_sales"""
+
+STORE_REVENUE_VIEWS_SQL = f"""WITH gold_store_sales AS ({SALES_STORE_RANK_SHARE_SQL})
+""" + " UNION ALL ".join(f"SELECT '{name}' AS view_name, * FROM ({query})" for name, query in STORE_REVENUE_VIEWS.items())

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,22 @@ def as_date(value) -> Column:
     return F.to_date(F.lit(value))
 
 
-def _required(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows where any listed column is NULL (empty strings pass)."""
-    return df.dropna(how="any", subset=columns)
+RECEIVED = "received"  # optional input column: the raw row, carried through cleaning so that it can be judged
+
+
+def _carried(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == RECEIVED]
+
+
+def _accepted(typed: DataFrame, required: list[str], rule: Column, parsed: list[str] | None = None) -> DataFrame:
+    """The rows without NULL in a ``required`` column (empty strings pass) that meet the ``rule``.
+
+    ``parsed`` names further required columns whose NULLs the rule refuses by itself. Rows that carry
+    ``received`` all stay instead, with the ``reason`` why cleaning refuses them, or NULL."""
+    if not _carried(typed):
+        return typed.dropna(how="any", subset=required).where(rule)
+    incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in [*required, *(parsed or [])]])
+    return typed.withColumn("reason", F.when(incomplete, "incomplete").when(~rule, "breaks a rule"))
 
 
 ORDER_COLUMNS = ["order_id", "customer_id", "store_id", "order_date", "sales_channel", "payment_method",
@@ -64,13 +79,14 @@ def clean_orders(raw_orders: DataFrame, as_of, carry: list[str] | None = None) -
     )
     # The rules reject NULL in every derived column, so only the ids need an
     # explicit check; the expensive parsers then run once in the filter.
-    kept = _required(typed, ["order_id", "customer_id", "store_id"]).where(
+    kept = _accepted(
+        typed, ["order_id", "customer_id", "store_id"],
         (F.col("total_amount") > 0)
         & (F.col("order_date") <= as_date(as_of))
         & F.col("sales_channel").isin(*SALES_CHANNELS)
         & F.col("payment_method").isin(*PAYMENT_METHODS)
-        & F.col("order_status").isin(*ORDER_STATUSES)
-    )
+        & F.col("order_status").isin(*ORDER_STATUSES),
+        parsed=["order_date", "sales_channel", "payment_method", "order_status", "total_amount"])
     return kept.withColumn("order_status", repaired_instore_status())
 
 
@@ -81,7 +97,7 @@ def silver_orders(bronze_orders: DataFrame, as_of) -> DataFrame:
     channel, payment method and status; last, an In-store order that is Pending
     or Cancelled becomes Completed. Re-sent versions of an order stay as separate
     rows."""
-    return clean_orders(bronze_orders.dropDuplicates(), as_of)
+    return clean_orders(bronze_orders.dropDuplicates(), as_of, _carried(bronze_orders))
 
 
 def repaired_instore_status() -> Column:
@@ -98,10 +114,9 @@ def silver_order_items(bronze_items: DataFrame) -> DataFrame:
     typed = bronze_items.dropDuplicates().select(
         "order_item_id", "order_id", "product_id",
         integer_text("quantity").alias("quantity"),
-        decimal_text("item_amount").alias("item_amount"),
-    )
-    return _required(typed, ["order_item_id", "order_id", "product_id"]).where(
-        (F.col("quantity") > 0) & (F.col("item_amount") > 0))
+        decimal_text("item_amount").alias("item_amount"), *_carried(bronze_items))
+    return _accepted(typed, ["order_item_id", "order_id", "product_id"],
+                     (F.col("quantity") > 0) & (F.col("item_amount") > 0), parsed=["quantity", "item_amount"])
 
 
 def silver_inventory(bronze_inventory: DataFrame, as_of, keep_understocked: bool = False) -> DataFrame:
@@ -113,14 +128,13 @@ def silver_inventory(bronze_inventory: DataFrame, as_of, keep_understocked: bool
         integer_text("stock_quantity").alias("stock_quantity"),
         integer_text("reorder_level").alias("reorder_level"),
         integer_text("safety_stock").alias("safety_stock"),
-        iso_date_text("last_updated").alias("last_updated"),
-    )
+        iso_date_text("last_updated").alias("last_updated"), *_carried(bronze_inventory))
     rule = ((F.col("safety_stock") >= 0)
             & (F.col("safety_stock") <= F.col("reorder_level"))
             & (F.col("last_updated") <= as_date(as_of)))
     if not keep_understocked:
         rule = rule & (F.col("reorder_level") <= F.col("stock_quantity"))
-    return _required(typed, typed.columns).where(rule)
+    return _accepted(typed, typed.columns, rule)
 
 
 def silver_suppliers(bronze_suppliers: DataFrame, as_of, country: str = "USA") -> DataFrame:
@@ -135,20 +149,19 @@ def silver_suppliers(bronze_suppliers: DataFrame, as_of, country: str = "USA") -
         title_trim("city").alias("city"),
         upper_trim("country").alias("country"),
         decimal_text("supplier_rating").alias("supplier_rating"),
-        iso_date_text("last_updated").alias("last_updated"),
-    )
-    return _required(typed, typed.columns).where(
+        iso_date_text("last_updated").alias("last_updated"), *_carried(bronze_suppliers))
+    return _accepted(
+        typed, typed.columns,
         F.col("supplier_rating").between(0, 5)
         & (F.col("last_updated") <= as_date(as_of))
         & (F.col("country") == country)
-        & (F.length("phone") == 10)
-    )
+        & (F.length("phone") == 10))
 
 
 def silver_product_suppliers(bronze_links: DataFrame) -> DataFrame:
     """Distinct product-supplier pairs of positive ids."""
-    return (bronze_links.where((F.col("product_id") > 0) & (F.col("supplier_id") > 0))
-            .select("product_id", "supplier_id").dropDuplicates())
+    links = bronze_links.select("product_id", "supplier_id", *_carried(bronze_links)).dropDuplicates()
+    return _accepted(links, ["product_id", "supplier_id"], (F.col("product_id") > 0) & (F.col("supplier_id") > 0))
 
 
 def reschedule_days(purchase_order_id, seed: int) -> Column:
@@ -167,21 +180,19 @@ def silver_purchase_orders(bronze_pos: DataFrame, as_of, seed: int = 42) -> Data
         "purchase_order_id", "supplier_id",
         iso_date_text("purchase_order_date").alias("purchase_order_date"),
         iso_date_text("expected_delivery_date").alias("expected_delivery_date"),
-        title_trim("status").alias("status"),
-    )
+        title_trim("status").alias("status"), *_carried(bronze_pos))
     overdue = (F.col("status") == "Created") & (F.col("expected_delivery_date") < as_of_col)
     early = (F.col("status") == "Delivered") & (F.col("expected_delivery_date") > as_of_col)
     repaired = typed.select(
         "purchase_order_id", "supplier_id", "purchase_order_date",
         F.when(overdue, F.date_add(as_of_col, reschedule_days("purchase_order_id", seed)))
          .otherwise(F.col("expected_delivery_date")).alias("expected_delivery_date"),
-        F.when(early, F.lit("Approved")).otherwise(F.col("status")).alias("status"),
-    )
-    return _required(repaired, repaired.columns).where(
+        F.when(early, F.lit("Approved")).otherwise(F.col("status")).alias("status"), *_carried(bronze_pos))
+    return _accepted(
+        repaired, repaired.columns,
         (F.col("purchase_order_id") > 0) & (F.col("supplier_id") > 0)
         & (F.col("purchase_order_date") <= as_of_col)
-        & (F.col("expected_delivery_date") >= F.col("purchase_order_date"))
-    )
+        & (F.col("expected_delivery_date") >= F.col("purchase_order_date")))
 
 
 def silver_purchase_order_items(bronze_po_items: DataFrame) -> DataFrame:
@@ -191,10 +202,27 @@ def silver_purchase_order_items(bronze_po_items: DataFrame) -> DataFrame:
     typed = bronze_po_items.dropDuplicates().select(
         "purchase_order_item_id", "purchase_order_id", "product_id",
         integer_text("quantity").alias("quantity"),
-        F.round(decimal_text("unit_cost", "decimal(38,18)"), 2).cast("double").alias("unit_cost"),
-    )
-    return _required(typed, ["purchase_order_item_id", "purchase_order_id", "product_id"]).where(
-        (F.col("quantity") > 0) & (F.col("unit_cost") > 0))
+        F.round(decimal_text("unit_cost", "decimal(38,18)"), 2).cast("double").alias("unit_cost"), *_carried(bronze_po_items))
+    return _accepted(typed, ["purchase_order_item_id", "purchase_order_id", "product_id"],
+                     (F.col("quantity") > 0) & (F.col("unit_cost") > 0), parsed=["quantity", "unit_cost"])
+
+
+def judged_rows(bronze: DataFrame, clean) -> DataFrame:
+    """Each distinct raw row as ``received``, its number of ``copies``, and the ``reason`` why ``clean`` refuses it, if it does."""
+    counted = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("copies"))
+    carrying = counted.select(*bronze.columns, F.struct(*counted.columns).alias(RECEIVED))
+    return clean(carrying).select(F.struct(*(F.col(f"{RECEIVED}.{c}").alias(c) for c in bronze.columns)).alias(RECEIVED),
+                                  f"{RECEIVED}.copies", "reason")
+
+
+def row_accounting(judged: DataFrame, table_name: str) -> DataFrame:
+    """One row: how many raw rows are repeats, incomplete, against a rule, or kept. They add up to raw_rows."""
+    return judged.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_rows"),
+        F.count_if(F.col("reason") == "incomplete").alias("incomplete_rows"),
+        F.count_if(F.col("reason") == "breaks a rule").alias("rule_breaking_rows"),
+        F.count_if(F.col("reason").isNull()).alias("silver_rows")).select(F.lit(table_name).alias("table_name"), "*")
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.keys import train_test_label
 from tillsight.ml import forecast as fc
 from tillsight.ml import risk as rk
 from tillsight.ml import segments as sg
@@ -150,12 +149,9 @@ def spend_prediction_cycle(spark: SparkSession, source_dir: str, warehouse: str
     wh.put("gold", "spend_tuning_gain", sp.spend_tuning_gain(baseline, tuned_row))
     scoring_path = f"{wh.root}/models/spend_scoring"
     PipelineModel(stages=[*encoding.stages, *tuned.stages]).write().overwrite().save(scoring_path)
-    test_rows = features.where(F.col("customer_tenure_days").isNotNull()).where(
-        train_test_label("customer_id", DEFAULT_SEED) == "test")
-    scored = PipelineModel.load(scoring_path).transform(test_rows).withColumn("label", F.col("future_customer_spend"))
-    scored = wh.put("gold", "customer_spend_scored", scored.select(*features.columns, "label", "prediction"))
+    scored = wh.put("gold", "customer_spend_scored", sp.spend_score_features(scoring_path, features, run_ts, DEFAULT_SEED))
     predictions = wh.put("gold", "customer_spend_predictions", scored.select(
-        "customer_id", "label", "prediction", F.lit(run_ts).cast("timestamp").alias("prediction_timestamp")))
+        "customer_id", "label", "prediction", "prediction_timestamp"))
     wh.append("monitoring", "model_monitoring_results", sp.spend_model_health(predictions, run_ts))
     wh.put("gold", "customer_spend_dashboard_kpi", sp.spend_dashboard_kpi(predictions, run_ts))
     wh.put("gold", "customer_spend_prediction_distribution", sp.spend_prediction_distribution(predictions))

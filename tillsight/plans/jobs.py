@@ -1,14 +1,18 @@
 """One job per report, each a function of (spark, source_dir).
 
 A job reads the raw tables it needs from ``source_dir`` with their declared
-schemas, runs the cleaning and the report, and returns the result DataFrame.
-Inputs that a report reads more than once are stored first. The business date and run time come from
-:mod:`tillsight.params`.
+schemas and runs the cleaning and the report. Most jobs publish their result as a named
+table, which later queries can read by name, and return the stored rows. The business
+date and run time come from :mod:`tillsight.params`.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.ml import forecast as fc_ml
 from tillsight.ml import risk as risk_ml
@@ -17,14 +21,16 @@ from tillsight.ml import spend as spend_ml
 from tillsight.operators import approx
 from tillsight.operators import customers as cust
 from tillsight.operators import inventory as inv
+from tillsight.operators import loyalty_history, order_lines
 from tillsight.operators import products as prod
 from tillsight.operators import quality as dq
 from tillsight.operators import sales
 from tillsight.operators import silver
 from tillsight.operators import suppliers as sup
 from tillsight.params import DEFAULT_SEED, job_as_of, job_run_ts
-from tillsight.session import checkpointed, run_folder
+from tillsight.session import run_folder
 from tillsight.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
+from tillsight.sources.sinks import lasting_view, publish_table, published_as
 from tillsight.streaming import orders as order_stream
 
 
@@ -53,6 +59,11 @@ class Sources:
     def orders(self) -> DataFrame:
         return self._memo("orders", lambda: silver.silver_orders(self.raw("bronze_orders"), self.as_of))
 
+    @property
+    def current_orders(self) -> DataFrame:
+        """One row per order, its latest arrival."""
+        return self._memo("current", lambda: order_stream.latest_per_order(self.orders))
+
     @property
     def order_items(self) -> DataFrame:
         return self._memo("items", lambda: silver.silver_order_items(self.raw("bronze_order_items")))
@@ -61,6 +72,12 @@ class Sources:
     def inventory(self) -> DataFrame:
         return self._memo("inventory", lambda: silver.silver_inventory(self.raw("bronze_inventory"), self.as_of))
 
+    @property
+    def understocked_inventory(self) -> DataFrame:
+        """Stock records including those below their reorder level."""
+        return self._memo("understocked", lambda: silver.silver_inventory(
+            self.raw("bronze_inventory"), self.as_of, keep_understocked=True))
+
     @property
     def suppliers(self) -> DataFrame:
         return self._memo("suppliers", lambda: silver.silver_suppliers(self.raw("bronze_suppliers"), self.as_of))
@@ -93,13 +110,39 @@ class Sources:
 
 # --- silver -----------------------------------------------------------------
 
-def silver_orders(spark, source_dir): return Sources(spark, source_dir).orders
-def silver_order_items(spark, source_dir): return Sources(spark, source_dir).order_items
-def silver_inventory(spark, source_dir): return Sources(spark, source_dir).inventory
-def silver_suppliers(spark, source_dir): return Sources(spark, source_dir).suppliers
-def silver_product_suppliers(spark, source_dir): return Sources(spark, source_dir).product_suppliers
-def silver_purchase_orders(spark, source_dir): return Sources(spark, source_dir).purchase_orders
-def silver_purchase_order_items(spark, source_dir): return Sources(spark, source_dir).purchase_order_items
+@published_as("silver_orders")
+def silver_orders(spark, source_dir):
+    return Sources(spark, source_dir).orders
+
+
+@published_as("silver_order_items")
+def silver_order_items(spark, source_dir):
+    return Sources(spark, source_dir).order_items
+
+
+@published_as("silver_inventory")
+def silver_inventory(spark, source_dir):
+    return Sources(spark, source_dir).inventory
+
+
+@published_as("silver_suppliers")
+def silver_suppliers(spark, source_dir):
+    return Sources(spark, source_dir).suppliers
+
+
+@published_as("silver_product_suppliers")
+def silver_product_suppliers(spark, source_dir):
+    return Sources(spark, source_dir).product_suppliers
+
+
+@published_as("silver_purchase_orders")
+def silver_purchase_orders(spark, source_dir):
+    return Sources(spark, source_dir).purchase_orders
+
+
+@published_as("silver_purchase_order_items")
+def silver_purchase_order_items(spark, source_dir):
+    return Sources(spark, source_dir).purchase_order_items
 
 
 # --- data quality -------------------------------------------------------------
@@ -124,38 +167,103 @@ def dq_table_audit(spark, source_dir):
     return dq.dq_table_audit(spark, list(BRONZE_TABLES), lambda name: table_path(source_dir, name))
 
 
+def silver_row_accounting(spark, source_dir):
+    """What became of every raw row that cleaning receives. Refused rows are published, as received and
+    with the reason, as ``quarantine_<raw table>``."""
+    as_of = job_as_of(spark)
+    cleaners = {
+        "bronze_orders": partial(silver.silver_orders, as_of=as_of),
+        "bronze_order_items": silver.silver_order_items,
+        "bronze_inventory": partial(silver.silver_inventory, as_of=as_of),
+        "bronze_suppliers": partial(silver.silver_suppliers, as_of=as_of),
+        "bronze_product_suppliers": silver.silver_product_suppliers,
+        "bronze_purchase_orders": partial(silver.silver_purchase_orders, as_of=as_of),
+        "bronze_purchase_order_items": silver.silver_purchase_order_items,
+    }
+    counts = []
+    for name, clean in cleaners.items():
+        judged = silver.judged_rows(read_bronze(spark, source_dir, name), clean)
+        publish_table(judged.where("reason is not null").select("received.*", "reason"), f"quarantine_{name}")
+        counts.append(silver.row_accounting(judged, name))
+    return reduce(DataFrame.union, counts)
+
+
 # --- sales ----------------------------------------------------------------------
 
-def sales_daily(spark, source_dir): return sales.sales_daily(Sources(spark, source_dir).orders)
-def sales_monthly(spark, source_dir): return sales.sales_monthly(Sources(spark, source_dir).orders)
-def sales_by_channel(spark, source_dir): return sales.sales_by_channel(Sources(spark, source_dir).orders)
-def sales_summary(spark, source_dir): return sales.sales_summary(Sources(spark, source_dir).orders)
-def sales_by_status(spark, source_dir): return sales.sales_by_status(Sources(spark, source_dir).orders)
+@published_as("gold_daily_sales")
+def sales_daily(spark, source_dir):
+    return sales.sales_daily(Sources(spark, source_dir).orders)
+
+
+@published_as("gold_monthly_sales")
+def sales_monthly(spark, source_dir):
+    return sales.sales_monthly(Sources(spark, source_dir).orders)
+
+
+@published_as("gold_sales_channel_performance")
+def sales_by_channel(spark, source_dir):
+    return sales.sales_by_channel(Sources(spark, source_dir).orders)
+
+
+@published_as("gold_sales_summary")
+def sales_summary(spark, source_dir):
+    return sales.sales_summary(Sources(spark, source_dir).orders)
+
+
+@published_as("gold_order_status_performance")
+def sales_by_status(spark, source_dir):
+    return sales.sales_by_status(Sources(spark, source_dir).orders)
+
+
 def sales_completed_orders(spark, source_dir): return sales.completed_orders(Sources(spark, source_dir).orders)
 
 
+@published_as("gold_store_totals")
 def sales_by_store(spark, source_dir):
     s = Sources(spark, source_dir)
     return sales.sales_by_store(s.orders, s.stores)
 
 
+@published_as("gold_store_monthly_sales")
 def sales_store_monthly(spark, source_dir):
     s = Sources(spark, source_dir)
     return sales.sales_store_monthly(s.orders, s.stores)
 
 
+@published_as("gold_state_sales")
 def sales_by_state(spark, source_dir):
     s = Sources(spark, source_dir)
     return sales.sales_by_state(s.orders, s.stores)
 
 
-def sales_top_stores(spark, source_dir): return sales.sales_top_stores(sales_by_store(spark, source_dir))
-def sales_bottom_stores(spark, source_dir): return sales.sales_bottom_stores(sales_by_store(spark, source_dir))
-def sales_store_rank_share(spark, source_dir): return sales.sales_store_rank_share(sales_by_store(spark, source_dir))
+@published_as("gold_top_stores")
+def sales_top_stores(spark, source_dir):
+    return sales.sales_top_stores(sales_by_store(spark, source_dir))
+
+
+@published_as("gold_bottom_stores")
+def sales_bottom_stores(spark, source_dir):
+    return sales.sales_bottom_stores(sales_by_store(spark, source_dir))
+
+
+@published_as("gold_store_sales")
+def sales_store_rank_share(spark, source_dir):
+    return sales.sales_store_rank_share(sales_by_store(spark, source_dir))
+
+
+def store_revenue_views(spark, source_dir):
+    """Publish ranked store sales, with views of the best and the worst ten stores over them.
+
+    With a catalog that outlives the application, such as a Hive metastore, so do the table and views."""
+    sales_store_rank_share(spark, source_dir)
+    views = [lasting_view(spark, name, query).select(F.lit(name).alias("view_name"), "*")
+             for name, query in sales.STORE_REVENUE_VIEWS.items()]
+    return views[0].union(views[1])
 
 
 # --- customers ------------------------------------------------------------------
 
+@published_as("gold_customer_metrics")
 def customer_loyalty_metrics(spark, source_dir):
     return cust.customer_loyalty_metrics(Sources(spark, source_dir).customers)
 
@@ -164,6 +272,7 @@ def customer_repeat(spark, source_dir):
     return cust.customer_repeat(Sources(spark, source_dir).orders)
 
 
+@published_as("gold_customer_summary")
 def customer_summary(spark, source_dir):
     s = Sources(spark, source_dir)
     return cust.customer_summary(s.customers, s.orders)
@@ -174,33 +283,57 @@ def customer_purchase_totals(spark, source_dir):
     return cust.customer_purchase_totals(s.customers, s.orders)
 
 
+@published_as("gold_customer_purchase_summary")
 def customer_purchase_summary(spark, source_dir):
     s = Sources(spark, source_dir)
     return cust.customer_purchase_summary(s.customers, s.orders)
 
 
+@published_as("gold_loyalty_revenue")
+def loyalty_revenue_history(spark, source_dir):
+    s = Sources(spark, source_dir)
+    versions = publish_table(loyalty_history.customer_versions(s.customers), "customer_history")
+    return loyalty_history.loyalty_revenue_history(s.current_orders, versions)
+
+
 # --- products -------------------------------------------------------------------
 
+@published_as("gold_product_performance")
 def product_performance(spark, source_dir):
     s = Sources(spark, source_dir)
     return prod.product_performance(s.order_items, s.products)
 
 
+@published_as("gold_top_selling_products")
 def product_top_selling(spark, source_dir):
     return prod.product_top_selling(product_performance(spark, source_dir))
 
 
+@published_as("gold_product_category_performance")
 def product_category_performance(spark, source_dir):
     s = Sources(spark, source_dir)
     return prod.product_category_performance(s.order_items, s.products)
 
 
+@published_as("gold_product_summary")
 def product_summary(spark, source_dir):
     return prod.product_summary(Sources(spark, source_dir).order_items)
 
 
+@published_as("gold_product_pairs")
+def products_bought_together(spark, source_dir):
+    return order_lines.products_bought_together(Sources(spark, source_dir).order_items)
+
+
+@published_as("gold_order_line_issues")
+def order_line_reconciliation(spark, source_dir):
+    s = Sources(spark, source_dir)
+    return order_lines.order_line_reconciliation(s.current_orders, s.order_items)
+
+
 # --- inventory ------------------------------------------------------------------
 
+@published_as("gold_inventory_summary")
 def inventory_summary(spark, source_dir):
     return inv.inventory_summary(Sources(spark, source_dir).inventory)
 
@@ -220,37 +353,50 @@ def inventory_store_coverage(spark, source_dir):
     return inv.inventory_store_coverage(s.inventory, s.products)
 
 
+@published_as("gold_inventory_metrics")
 def inventory_metrics(spark, source_dir):
     s = Sources(spark, source_dir)
     return inv.inventory_metrics(s.inventory, s.products, s.stores)
 
 
+@published_as("gold_low_stock_products")
 def inventory_low_stock(spark, source_dir):
     s = Sources(spark, source_dir)
     return inv.inventory_low_stock(s.inventory, s.products, s.stores)
 
 
+@published_as("gold_stock_cover")
+def inventory_stock_cover(spark, source_dir):
+    s = Sources(spark, source_dir)
+    return order_lines.inventory_stock_cover(s.understocked_inventory, s.current_orders, s.order_items, s.as_of)
+
+
 # --- suppliers ------------------------------------------------------------------
 
+@published_as("gold_procurement_metrics")
 def procurement_metrics(spark, source_dir):
     s = Sources(spark, source_dir)
     return sup.procurement_metrics(s.purchase_orders, s.purchase_order_items)
 
 
+@published_as("gold_supplier_performance")
 def supplier_performance(spark, source_dir):
     s = Sources(spark, source_dir)
     return sup.supplier_performance(s.purchase_orders, s.suppliers, s.purchase_order_items)
 
 
+@published_as("gold_supplier_summary")
 def supplier_summary(spark, source_dir):
     return sup.supplier_summary(Sources(spark, source_dir).suppliers)
 
 
+@published_as("gold_supplier_dependency")
 def supplier_dependency(spark, source_dir):
     s = Sources(spark, source_dir)
     return sup.supplier_dependency(s.product_suppliers, s.suppliers)
 
 
+@published_as("gold_supplier_risk_products")
 def supplier_single_source_products(spark, source_dir):
     return sup.supplier_single_source_products(Sources(spark, source_dir).product_suppliers)
 
@@ -258,35 +404,39 @@ def supplier_single_source_products(spark, source_dir):
 # --- customer spend prediction ------------------------------------------------
 
 
+@published_as("customer_spend_ml_features")
 def spend_feature_table(spark, source_dir):
     s = Sources(spark, source_dir)
     return spend_ml.spend_feature_table(s.customers, s.orders, s.as_of)
 
 
+@published_as("customer_spend_splits")
 def spend_encode_split(spark, source_dir):
-    return spend_ml.spend_encode_split(checkpointed(spend_feature_table(spark, source_dir)), DEFAULT_SEED,
+    return spend_ml.spend_encode_split(spend_feature_table(spark, source_dir), DEFAULT_SEED,
                                        model_path=run_folder(spark, "models/spend_encoding"))
 
 
 # --- customer segmentation -------------------------------------------------------
 
 
+@published_as("customer_cluster_features")
 def segment_feature_table(spark, source_dir):
     return seg_ml.segment_feature_table(customer_purchase_summary(spark, source_dir))
 
 
 def segment_k_sweep(spark, source_dir):
-    return seg_ml.segment_k_sweep(checkpointed(segment_feature_table(spark, source_dir)),
+    return seg_ml.segment_k_sweep(segment_feature_table(spark, source_dir),
                                   seed=DEFAULT_SEED)
 
 
+@published_as("customer_segments")
 def segment_assign(spark, source_dir):
-    features = checkpointed(segment_feature_table(spark, source_dir))
+    features = segment_feature_table(spark, source_dir)
     return seg_ml.segment_assign(features, seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED), seed=DEFAULT_SEED)
 
 
 def segment_centers(spark, source_dir):
-    features = checkpointed(segment_feature_table(spark, source_dir))
+    features = segment_feature_table(spark, source_dir)
     k = seg_ml.best_k(seg_ml.segment_k_sweep(features, seed=DEFAULT_SEED))
     return seg_ml.segment_centers(seg_ml.assign_segments(features, k, DEFAULT_SEED))
 
@@ -294,6 +444,7 @@ def segment_centers(spark, source_dir):
 # --- inventory risk ----------------------------------------------------------------
 
 
+@published_as("inventory_risk_features")
 def risk_feature_table(spark, source_dir):
     s = Sources(spark, source_dir)
     return risk_ml.risk_feature_table(s.inventory, s.products, s.stores, s.as_of)
@@ -302,34 +453,39 @@ def risk_feature_table(spark, source_dir):
 def inventory_risk_shortages(spark, source_dir):
     """Risk features that keep stock below its reorder level."""
     s = Sources(spark, source_dir)
-    understocked = silver.silver_inventory(s.raw("bronze_inventory"), s.as_of, keep_understocked=True)
-    return risk_ml.risk_feature_table(understocked, s.products, s.stores, s.as_of)
+    return risk_ml.risk_feature_table(s.understocked_inventory, s.products, s.stores, s.as_of)
 
 
+@published_as("inventory_model_comparison")
 def risk_model_comparison(spark, source_dir):
-    return risk_ml.risk_model_comparison(checkpointed(risk_feature_table(spark, source_dir)), DEFAULT_SEED)
+    return risk_ml.risk_model_comparison(risk_feature_table(spark, source_dir), DEFAULT_SEED)
 
 
+@published_as("inventory_batch_predictions")
 def risk_batch_score(spark, source_dir):
     """Train the forest, save it, reload it and score every record."""
-    features = checkpointed(risk_feature_table(spark, source_dir))
+    features = risk_feature_table(spark, source_dir)
     path = run_folder(spark, "models/inventory_risk_forest")
     risk_ml.risk_train_forest(features, DEFAULT_SEED).write().overwrite().save(path)
     return risk_ml.risk_batch_score(path, features)
 
 
+@published_as("inventory_dashboard_summary")
 def risk_dashboard_summary(spark, source_dir):
     return risk_ml.risk_dashboard_summary(risk_feature_table(spark, source_dir))
 
 
+@published_as("inventory_category_summary")
 def risk_by_category(spark, source_dir):
     return risk_ml.risk_by_category(risk_feature_table(spark, source_dir))
 
 
+@published_as("inventory_store_summary")
 def risk_by_store(spark, source_dir):
     return risk_ml.risk_by_store(risk_feature_table(spark, source_dir))
 
 
+@published_as("inventory_risk_distribution")
 def risk_distribution(spark, source_dir):
     return risk_ml.risk_distribution(risk_feature_table(spark, source_dir))
 
@@ -339,74 +495,97 @@ def risk_distribution(spark, source_dir):
 STORE_SERIES = ["store_id"]
 
 
+@published_as("sales_forecast_features")
 def forecast_feature_table(spark, source_dir):
     return fc_ml.forecast_features(fc_ml.monthly_series(Sources(spark, source_dir).orders, []), [])
 
 
+@published_as("store_forecast_features")
 def forecast_store_features(spark, source_dir):
     return fc_ml.forecast_features(fc_ml.monthly_series(Sources(spark, source_dir).orders, STORE_SERIES),
                                    STORE_SERIES)
 
 
+@published_as("sales_forecast_model_comparison")
 def forecast_model_comparison(spark, source_dir):
-    return fc_ml.forecast_model_comparison(checkpointed(forecast_store_features(spark, source_dir)), STORE_SERIES,
+    return fc_ml.forecast_model_comparison(forecast_store_features(spark, source_dir), STORE_SERIES,
                                            DEFAULT_SEED)
 
 
+@published_as("best_sales_forecast_model")
 def forecast_fit(spark, source_dir):
     return fc_ml.forecast_fit(forecast_store_features(spark, source_dir), STORE_SERIES)
 
 
+@published_as("sales_forecast_predictions")
 def forecast_fitted_errors(spark, source_dir):
-    features = checkpointed(forecast_store_features(spark, source_dir))
+    features = forecast_store_features(spark, source_dir)
     return fc_ml.forecast_fitted_errors(features, fc_ml.forecast_fit(features, STORE_SERIES), STORE_SERIES)
 
 
+@published_as("future_sales_forecast")
 def forecast_future(spark, source_dir):
-    return fc_ml.forecast_future(checkpointed(forecast_store_features(spark, source_dir)), STORE_SERIES)
+    return fc_ml.forecast_future(forecast_store_features(spark, source_dir), STORE_SERIES)
 
 
+@published_as("sales_forecast_dashboard")
 def forecast_dashboard(spark, source_dir):
     return fc_ml.forecast_dashboard(forecast_future(spark, source_dir), STORE_SERIES, job_run_ts(spark))
 
 
+@published_as("sales_forecast_dashboard_summary")
 def forecast_dashboard_summary(spark, source_dir):
     return fc_ml.forecast_dashboard_summary(forecast_dashboard(spark, source_dir), STORE_SERIES, job_run_ts(spark))
 
 
 def chain_revenue_forecast(spark, source_dir):
-    """Six months ahead for the whole chain, as dashboard rows."""
-    future = fc_ml.forecast_future(checkpointed(forecast_feature_table(spark, source_dir)), [])
-    return fc_ml.forecast_dashboard(future, [], job_run_ts(spark))
+    """Six months ahead for the whole chain, as dashboard rows. The projection and its summary are published too."""
+    run_ts = job_run_ts(spark)
+    future = publish_table(fc_ml.forecast_future(forecast_feature_table(spark, source_dir), []), "chain_future_forecast")
+    dashboard = publish_table(fc_ml.forecast_dashboard(future, [], run_ts), "chain_forecast_dashboard")
+    publish_table(fc_ml.forecast_dashboard_summary(dashboard, [], run_ts), "chain_forecast_dashboard_summary")
+    return dashboard
 
 
+@published_as("chain_forecast_model_comparison")
 def forecast_best_model(spark, source_dir):
     """Four models of the chain's monthly revenue, best first."""
-    return fc_ml.forecast_best_model(checkpointed(forecast_feature_table(spark, source_dir)), [], DEFAULT_SEED)
+    return fc_ml.forecast_best_model(forecast_feature_table(spark, source_dir), [], DEFAULT_SEED)
 
 
 # --- spend models ---------------------------------------------------------------------
 
 
+@published_as("model_comparison_results")
 def spend_model_comparison(spark, source_dir):
-    return spend_ml.spend_model_comparison(checkpointed(spend_encode_split(spark, source_dir)),
+    return spend_ml.spend_model_comparison(spend_encode_split(spark, source_dir),
                                            DEFAULT_SEED)
 
 
+@published_as("tuned_customer_spend_model")
 def spend_tune_forest(spark, source_dir):
     """Tune the forest, save the refit model for batch scoring, report test error."""
-    rows = checkpointed(spend_encode_split(spark, source_dir))
+    rows = spend_encode_split(spark, source_dir)
     model, report = spend_ml.spend_tune_forest(rows, DEFAULT_SEED)
     model.write().overwrite().save(run_folder(spark, "models/spend_tuned_forest"))
     return report
 
 
+@published_as("customer_spend_scored")
+def spend_scored_feature_rows(spark, source_dir):
+    """Fit and save the encoding with the 100-tree spend forest, then load both by path and score the test rows."""
+    features = spend_feature_table(spark, source_dir)
+    encoding, encoded = spend_ml.spend_encode(features)
+    forest = spend_ml.spend_train_forest(spend_ml.spend_split(encoded, DEFAULT_SEED), DEFAULT_SEED)
+    path = run_folder(spark, "models/spend_scoring")
+    PipelineModel(stages=[*encoding.stages, *forest.stages]).write().save(path)
+    return spend_ml.spend_score_features(path, features, job_run_ts(spark), DEFAULT_SEED)
+
+
+@published_as("customer_spend_predictions")
 def spend_batch_score(spark, source_dir):
-    """Fit and save the 100-tree spend forest, then load it by path and score the test customers."""
-    rows = checkpointed(spend_encode_split(spark, source_dir))
-    path = run_folder(spark, "models/spend_forest")
-    spend_ml.spend_train_forest(rows, DEFAULT_SEED).write().overwrite().save(path)
-    return spend_ml.spend_batch_score(path, rows, job_run_ts(spark))
+    """The predictions of ``spend_scored_feature_rows`` without the customers' features."""
+    return spend_scored_feature_rows(spark, source_dir).select("customer_id", "label", "prediction", "prediction_timestamp")
 
 
 # --- approximate reports ---------------------------------------------------------------
@@ -449,5 +628,4 @@ def orders_upsert_latest(spark, source_dir, folder: str | None = None):
 
 def inventory_shortages(spark, source_dir):
     s = Sources(spark, source_dir)
-    understocked = silver.silver_inventory(s.raw("bronze_inventory"), s.as_of, keep_understocked=True)
-    return inv.inventory_shortages(understocked, s.products, s.stores)
+    return inv.inventory_shortages(s.understocked_inventory, s.products, s.stores)

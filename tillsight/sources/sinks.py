@@ -1,13 +1,18 @@
-"""Table sinks: overwrite, append, and views.
+"""Table sinks: overwrite, append, named tables, and views.
 
-Tables are folders under a warehouse root, one per ``layer/name``. Gold tables
-are fully recomputed and overwritten; history tables are appended to.
+The tables of a cycle are folders under a warehouse root, one per ``layer/name``. Gold
+tables are fully recomputed and overwritten; history tables are appended to. Single
+reports publish their rows as named tables of the session's catalog.
 """
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.session import run_folder
+
 
 def table_location(warehouse: str, layer: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{layer}/{name}"
@@ -40,3 +45,36 @@ def replace_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a session view over ``df``."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the content of the named table ``name``; returns the stored rows.
+
+    The rows go to a new folder before the name moves to it, so nobody reads a half-written table
+    and readers of the earlier version finish undisturbed. Earlier folders stay. A table whose files
+    belong to the catalog is refused, since replacing it would delete them."""
+    spark = df.sparkSession
+    path = run_folder(spark, f"tables/{name}")
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and wasn't published by a report")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def published_as(name: str):
+    """Let a job of (spark, source_dir) publish its result as the named table ``name``."""
+    def publishing(job):
+        @wraps(job)
+        def run(spark: SparkSession, source_dir: str) -> DataFrame:
+            return publish_table(job(spark, source_dir), name)
+        return run
+    return publishing
+
+
+def lasting_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace a view of the catalog, which shows what its tables hold when it is read."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
