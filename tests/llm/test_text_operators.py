@@ -121,6 +121,14 @@ def test_main_text_of_pages(spark):
     assert got == {i: f"Title & more\nFirst bold text\nSecond {i}" for i in range(12)} | {90: "", 91: "plain"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "<body><article><div class=body>Story</div></article><div class=text>More</div><script>{}</script>"
+    other = story.replace("Story", "Other").replace("More", "Less")
+    rows = [(i, "http://copies.example/x", story.format(i)) for i in range(40)] + [(90, "http://copies.example/y", other)]
+    got = {r["page_id"]: r["text"] for r in webpages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Story\nMore" for i in range(40)} | {90: "Other\nLess"}
+
+
 def test_changed_questions_are_found(spark):
     question = "a train leaves the town at 12 and needs 12 hours to reach Paris while another one leaves at 15"
     consistent = question.replace("12", "31").replace("15", "8").replace("Paris", "Rome")

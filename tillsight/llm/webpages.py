@@ -5,7 +5,7 @@ classes. A branch matters by its presentation and by its content:
 
 * presentation: what the element is for. Articles count fully; menus, forms, footers, adverts
   and the like not at all; other containers lie between.
-* content: the entropy of its texts over the host's pages. Texts found only once say most;
+* content: the entropy of its texts over the host's distinct pages. Texts found only once say most;
   texts that return on every page say nothing. With few pages to compare, the
   content gets the benefit of the doubt.
 
@@ -28,6 +28,8 @@ from tillsight.session import checkpointed
 MIN_IMPORTANCE = 0.5
 FEW_PAGES = 4  # so many pages' worth of trust that a branch's content matters
 
+BRANCHES = pa.list_(pa.struct({"path": pa.string(), "presentation": pa.float64(), "contents": pa.list_(pa.int64())}))
+
 # A comment, a script-like element with its content, a tag, or a declaration.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|textarea|svg|iframe|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
@@ -110,8 +112,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
     empty text. Pages without a host form one site. Rows may repeat; other columns are ignored."""
     short_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host(F.col("url")).alias("host"))
-    seen = pages.select("host", "html").mapInArrow(_style_rows, "host string, path string, presentation double, content long")
-    held = seen.groupBy("host", "path", "presentation", "content").agg(F.count("*").alias("pages"))
+    seen = pages.select("host", "html").mapInArrow(
+        _style_rows, "host string, page long, branches array<struct<path: string, presentation: double, contents: array<long>>>")
+    distinct = seen.groupBy("host", "page").agg(F.first("branches").alias("branches"))  # copies of a page say nothing about its site
+    held = (distinct.select("host", F.explode("branches").alias("branch"))
+            .select("host", "branch.path", "branch.presentation", F.explode("branch.contents").alias("content"))
+            .groupBy("host", "path", "presentation", "content").agg(F.count("*").alias("pages")))
     branches = held.groupBy("host", "path", "presentation").agg(
         F.max(F.when(F.col("content").isNull(), F.col("pages"))).alias("pages"),
         (F.sum(F.when(F.col("content").isNotNull(), F.col("pages") * F.ln("pages")))
@@ -124,16 +130,16 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
 
 def _style_rows(batches):
-    """For each page and branch a row without content, and one for each of its texts."""
+    """For each page a key of what it shows, and its branches, each with NULL and the keys of its texts."""
     for batch in batches:
-        rows = []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            blocks = page_blocks(page)
-            rows += {(host, path, weight, None) for path, weight, _ in blocks}
-            rows += {(host, path, weight, _text_key(text)) for path, weight, text in blocks}
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64(), pa.int64()))],
-                                         names=["host", "path", "presentation", "content"])
+        keys, rows = [], []
+        for page in batch.column("html").to_pylist():
+            branches = {}
+            for path, weight, text in page_blocks(page):
+                branches.setdefault((path, weight), {None: None})[_text_key(text)] = None
+            rows.append([{"path": path, "presentation": weight, "contents": list(contents)} for (path, weight), contents in branches.items()])
+            keys.append(_text_key(repr(rows[-1])))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(keys, pa.int64()), pa.array(rows, BRANCHES)], names=["host", "page", "branches"])
 
 
 def _text_key(text: str) -> int:
