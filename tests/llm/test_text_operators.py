@@ -129,6 +129,19 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: "Story\nMore" for i in range(40)} | {90: "Other\nLess"}
 
 
+def _weighty(page):
+    return [text for _, weight, text in webpages.page_blocks(page) if weight]
+
+
+def test_wrappers_with_side_names_keep_the_article():
+    inner = "<nav>Menu</nav><div class=related-posts>Also</div>{}<div class=comments><article>Nice</article></div><footer>Foot</footer>"
+    for wrapper in ("body class='has-sidebar'", "body class='no-sidebar comments-open'", "form id=page", "div class=sidebar", "div class=with-sidebar"):
+        page = f"<{wrapper}>{inner}</{wrapper.split()[0]}>"
+        assert _weighty(page.format("<article class='post share-on'>Story</article>")) == ["Story"]
+        assert _weighty(page.format("<main>Story</main>")) == ["Story"]
+    assert _weighty("<nav>A long, long menu</nav><div class=has-sidebar><div>Story</div><div class=sidebar>Side</div></div>") == ["Story"]
+
+
 def test_changed_questions_are_found(spark):
     question = "a train leaves the town at 12 and needs 12 hours to reach Paris while another one leaves at 15"
     consistent = question.replace("12", "31").replace("15", "8").replace("Paris", "Rome")

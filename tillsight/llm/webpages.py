@@ -44,21 +44,40 @@ EMPTY = frozenset("area base col embed hr input link meta param source track".sp
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+WHOLE = frozenset("html body".split())
 MAIN = frozenset("article main".split())
-SIDE = frozenset("head title nav footer aside form menu dialog button fieldset".split())
+FORMS = frozenset("form fieldset".split())  # some sites put the whole page in one
+SIDE = frozenset("head title nav footer aside menu dialog button".split())
 SIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
                        "consent contentinfo cookie cookies disclaimer footer masthead menu nav navbar navigation newsletter notice popup "
                        "promo promotion related search share sharing sidebar social sponsor sponsored subscribe widget".split())
 
 
+class _Element:
+    """An element of a page with the length of its own text and of all text in it."""
+
+    __slots__ = ("tag", "names", "parent", "path", "own", "chars", "side", "below_side", "below_side_tag", "holds_main", "cut", "weight")
+
+    def __init__(self, tag: str, attributes: str = "", parent: _Element | None = None):
+        self.tag, self.parent, self.own, self.chars, self.weight = tag, parent, 0, 0, 0.5
+        self.names = {name.lower() for found in NAMES.findall(attributes) for name in " ".join(found).split()}
+        self.path = f"{parent.path}/{'.'.join([tag, *sorted(self.names)])}" if parent else ""
+        self.side = self.below_side = self.below_side_tag = self.holds_main = self.cut = False
+
+
 def page_blocks(page: str) -> list[tuple[str, float, str]]:
-    """The blocks of text of a page in order: style path, presentation importance, text."""
-    blocks, text, stack, at = [], [], [("", 0.5, "")], 0
+    """The blocks of text of a page in order: style path, presentation importance, text.
+
+    An element's importance also depends on what it holds, so paths end with it."""
+    blocks, text, at = [], [], 0
+    elements = [_Element("")]
+    stack = elements[:]
 
     def flush():
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            blocks.append((stack[-1][0], stack[-1][1], words))
+            blocks.append((stack[-1], words))
+            stack[-1].own += len(words)
         text.clear()
 
     for match in MARKUP.finditer(page):
@@ -74,30 +93,61 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
         flush()
         if match[2]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][2] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
         elif tag not in EMPTY:
-            while stack[-1][2] in SELF_CLOSING.get(tag, ()) or stack[-1][2] == "p":
+            while stack[-1].tag in SELF_CLOSING.get(tag, ()) or stack[-1].tag == "p":
                 stack.pop()
-            stack.append(_element(tag, match[4], stack[-1]))
+            stack.append(_Element(tag, match[4], stack[-1]))
+            elements.append(stack[-1])
     text.append(page[at:])
     flush()
-    return blocks
-
-
-def _element(tag: str, attributes: str, parent: tuple[str, float, str]) -> tuple[str, float, str]:
-    names = sorted({name.lower() for found in NAMES.findall(attributes) for name in " ".join(found).split()})
-    path, above = parent[0], parent[1]
-    inside_main = above >= 0.75
-    words = {word for name in names for word in re.split(r"[-_\d]+", name)}
-    if above == 0 or tag in SIDE or words & SIDE_NAMES or (tag == "header" and not inside_main):
-        weight = 0.0
-    elif tag in MAIN or "main" in names:
-        weight = 1.0
-    else:
-        weight = 0.75 if inside_main and (names or above < 1) else above
-    return f"{path}/{'.'.join([tag, *names])}", weight, tag
+    _weigh(elements)
+    return [(f"{element.path} {element.weight}", element.weight, words) for element, words in blocks]
+
+
+def _weigh(elements: list[_Element]) -> None:
+    """Set the importance of all elements of a page, given in the order of their start tags.
+
+    Whole names such as "sidebar" mark side matter, but not on elements around the main element or the
+    article. Parts of names ("has-sidebar") and forms mark it only on inner blocks, which have
+    at most half of the text that is left, as wrappers of whole pages have them too."""
+    for element in reversed(elements):
+        element.chars += element.own
+        if element.parent:
+            element.parent.chars += element.chars
+    for element in elements[1:]:
+        element.side = element.tag not in WHOLE and (element.tag in SIDE or not SIDE_NAMES.isdisjoint(element.names))
+        element.below_side = element.parent.below_side or element.side
+        element.below_side_tag = element.parent.below_side_tag or element.tag in SIDE
+    mains = [e for e in elements if e.chars and (e.tag == "main" or ("main" in e.names and not e.side))]
+    articles = [e for e in elements if e.tag == "article"]
+    # Comments and teasers can be articles too: those in side matter count only if the page has no other.
+    articles = [e for e in articles if not e.below_side] or [
+        e for e in articles if not mains and (not e.below_side_tag or 2 * e.chars > elements[0].chars)]
+    for found in (mains, articles):
+        element = max(found, key=lambda e: (not e.below_side, e.chars), default=None)
+        while element:
+            element.holds_main, element = True, element.parent
+    for element in elements[1:]:
+        element.cut = element.parent.cut or (element.side and not element.holds_main)
+    half = sum(element.own for element in elements if not element.cut) / 2
+    for element in elements[1:]:
+        above = element.parent.weight
+        inside_main = above >= 0.75
+        if element.cut or above == 0 or (not element.holds_main and (
+                (element.tag == "header" and not inside_main) or (element.chars <= half and _inner_side(element)))):
+            element.weight = 0.0
+        elif element.tag in MAIN or "main" in element.names:
+            element.weight = 1.0
+        else:
+            element.weight = 0.75 if inside_main and (element.names or above < 1) else above
+
+
+def _inner_side(element: _Element) -> bool:
+    return element.tag in FORMS or (element.tag not in MAIN and element.tag not in WHOLE and any(
+        not SIDE_NAMES.isdisjoint(re.split(r"[-_\d]+", name)) for name in element.names))
 
 
 def _host(url):
