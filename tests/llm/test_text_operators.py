@@ -142,6 +142,12 @@ def test_wrappers_with_side_names_keep_the_article():
     assert _weighty("<nav>A long, long menu</nav><div class=has-sidebar><div>Story</div><div class=sidebar>Side</div></div>") == ["Story"]
 
 
+def test_text_after_custom_and_empty_elements_stays():
+    page = ("<p>One<svg-icon name='a'></svg-icon> two<select-menu></select-menu> three<svg viewBox='0 0 1 1' class=\"x\"/> four<svg/> five"
+            "<svg width=1><path d='M0'/><text>drawn</text></svg> six<script >var a</script>")
+    assert " ".join(_weighty(page)) == "One two three four five six"
+
+
 def test_changed_questions_are_found(spark):
     question = "a train leaves the town at 12 and needs 12 hours to reach Paris while another one leaves at 15"
     consistent = question.replace("12", "31").replace("15", "8").replace("Paris", "Rome")

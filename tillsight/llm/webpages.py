@@ -30,9 +30,10 @@ FEW_PAGES = 4  # so many pages' worth of trust that a branch's content matters
 
 BRANCHES = pa.list_(pa.struct({"path": pa.string(), "presentation": pa.float64(), "contents": pa.list_(pa.int64())}))
 
-# A comment, a script-like element with its content, a tag, or a declaration.
+# A comment, an empty drawing, a script-like element with its content, a tag, or a declaration.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|template|noscript|textarea|svg|iframe|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
+    |<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>
+    |<(script|style|template|noscript|textarea|svg|iframe|select)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
     |<[!?][^>]*>""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
