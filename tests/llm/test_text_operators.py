@@ -159,3 +159,16 @@ def test_changed_questions_are_found(spark):
     got = {(r["doc_id"], r["item_id"]): r["changed_values"] for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert got == {(1, 7): 0, (2, 7): 3}
     assert sorted(str(r["doc_id"]) for r in decontamination.drop_leaks(docs, benchmark).collect()) == ["3", "4", "5", "6", "None"]
+
+
+def _leaks(spark, texts, items):
+    docs = _docs(spark, list(enumerate(texts)))
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    return sorted((r["doc_id"], r["item_id"]) for r in found)
+
+
+def test_values_may_merge_and_one_may_differ(spark):
+    item = "a farmer has 3 cows and 5 goats and sells 3 of them to Anna before the winter comes to the farm"
+    texts = [item.replace("3", "4").replace("5", "4"), item.replace("sells 3", "sells 2"),
+             item.replace("has 3", "has 7").replace("5", "6").replace("Anna", "Otto")]
+    assert _leaks(spark, texts, [item]) == [(0, 0), (1, 0)]

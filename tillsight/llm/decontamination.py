@@ -3,10 +3,10 @@
 Texts are canonicalised word by word: numbers, names (capitalised words inside a sentence)
 and units (after a number) become typed placeholders, other words lose case and punctuation. Every
 window of eight canonical words is hashed, and document windows are joined with those of
-the benchmark. Matching windows line up along one offset between document and item. There, the
-values behind the placeholders must replace each other consistently: a re-parameterised
+the benchmark. Matching windows line up along one offset between document and item. There, most
+values behind the placeholders must be kept or replaced consistently: a re-parameterised
 question turns every "12" into the same new number, while unrelated text that only
-shares a template doesn't.
+shares a template doesn't. Different values may get the same new one.
 
 Only DataFrame expressions are used.
 """
@@ -21,6 +21,9 @@ from tillsight.session import checkpointed
 
 WINDOW_WORDS = 8
 MIN_SHARE = 0.3            # of an item's windows that must match along one offset
+CONSISTENT_SHARE = 7 / 8   # of an item's values must each be replaced by the usual new value, ...
+KEPT_SHARE = 2 / 3         # ... or so many be kept as they are, ...
+CHANGED_WORDS = 1 / 12     # ... or at most so many of all words be changed; one always may
 BROADCAST_WINDOWS = 500_000  # up to so many benchmark windows (about 20 MB) are sent to all executors
 
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "t", "lb", "oz", "ml", "l", "ms", "s", "min", "h",
@@ -59,6 +62,25 @@ def template_windows(marked: Column) -> Column:
     return let(F.transform(words_of(typed), lambda word: F.xxhash64(word)), windows)
 
 
+def replacements(pairs: Column) -> Column:
+    """Counts over ``pairs`` (ours, theirs) of an item's values and a document's: ``consistent`` has the most
+    frequent replacement of every value, ``kept`` the equal pairs, ``changed`` the distinct unequal ones."""
+    def step(state: Column, pair: Column) -> Column:
+        known = state["ours"] == pair["ours"]
+        again = known & (state["theirs"] == pair["theirs"])
+        run = F.when(again, state["run"] + 1).otherwise(1)
+        equal = pair["ours"] == pair["theirs"]
+        return F.struct(pair["ours"].alias("ours"), pair["theirs"].alias("theirs"), run.alias("run"),
+                        F.when(known, F.greatest(state["most"], run)).otherwise(1).alias("most"),
+                        (state["consistent"] + F.when(known, 0).otherwise(state["most"])).alias("consistent"),
+                        (state["kept"] + equal.cast("int")).alias("kept"),
+                        (state["changed"] + (~equal & ~again).cast("int")).alias("changed"))
+    start = F.struct(*(F.lit("").alias(c) for c in ("ours", "theirs")),
+                     *(F.lit(0).alias(c) for c in ("run", "most", "consistent", "kept", "changed")))
+    return F.aggregate(F.array_sort(pairs), start, step, lambda state: F.struct(
+        (state["consistent"] + state["most"]).alias("consistent"), state["kept"].alias("kept"), state["changed"].alias("changed")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs (doc_id, item_id) where a document holds at least ``min_share`` of an item, in order.
 
@@ -81,12 +103,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     def slots(words: Column) -> Column:
         pairs = F.transform(places, lambda at: F.struct(F.get("item_words", at - 1).alias("ours"),
                                                         F.get(words, at - 1 + F.col("offset")).alias("theirs")))
-        return F.array_distinct(F.filter(pairs, lambda pair: (canonical(pair["ours"]) != pair["ours"])
-                                         & (canonical(pair["ours"]) == canonical(pair["theirs"]))))
-    consistent = ((F.size("values") == F.size(F.array_distinct("values.ours")))
-                  & (F.size("values") == F.size(F.array_distinct("values.theirs"))))
-    return (close.join(texts, "doc_id").withColumn("values", let(words_of(marked_text(F.col("text"))), slots)).where(consistent)
-            .withColumn("changed_values", F.size(F.filter("values", lambda v: v["ours"] != v["theirs"])))
+        return F.filter(pairs, lambda pair: (canonical(pair["ours"]) != pair["ours"]) & (canonical(pair["ours"]) == canonical(pair["theirs"])))
+    n_values, kept = F.size("values"), F.col("found.kept")
+    same = ((F.col("found.consistent") >= n_values * CONSISTENT_SHARE) | (kept >= n_values * KEPT_SHARE)
+            | (n_values - kept <= F.greatest(F.lit(1), F.size(places) * CHANGED_WORDS)))
+    return (close.join(texts, "doc_id").withColumn("values", let(words_of(marked_text(F.col("text"))), slots))
+            .withColumn("found", replacements(F.col("values"))).where(same).withColumn("changed_values", F.col("found.changed"))
             .groupBy("doc_id", "item_id").agg(F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"),
                                               F.min("changed_values").alias("changed_values")))
 
