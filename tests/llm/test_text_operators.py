@@ -172,3 +172,12 @@ def test_values_may_merge_and_one_may_differ(spark):
     texts = [item.replace("3", "4").replace("5", "4"), item.replace("sells 3", "sells 2"),
              item.replace("has 3", "has 7").replace("5", "6").replace("Anna", "Otto")]
     assert _leaks(spark, texts, [item]) == [(0, 0), (1, 0)]
+
+
+def test_copies_with_inserted_words_are_found(spark):
+    words = _words(200, 5)
+    longer = [w for i, word in enumerate(words) for w in ([word, "indeed"] if i % 40 == 20 else [word])]
+    shorter = [word for i, word in enumerate(words) if i % 30 != 15]
+    spread = [w for i in range(0, 200, 10) for w in words[i:i + 10] + _words(300, 1000 + i)]
+    texts = [" ".join(_words(300, 6) + copy + _words(300, 7)) for copy in (longer, shorter, spread)]
+    assert _leaks(spark, texts, [" ".join(words)]) == [(0, 0), (1, 0)]

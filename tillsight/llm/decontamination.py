@@ -3,7 +3,8 @@
 Texts are canonicalised word by word: numbers, names (capitalised words inside a sentence)
 and units (after a number) become typed placeholders, other words lose case and punctuation. Every
 window of eight canonical words is hashed, and document windows are joined with those of
-the benchmark. Matching windows line up along one offset between document and item. There, most
+the benchmark. Inserted and deleted words shift the offset between document and item, so matching
+windows are added up over neighbouring offsets, as far apart as the item is long. There, most
 values behind the placeholders must be kept or replaced consistently: a re-parameterised
 question turns every "12" into the same new number, while unrelated text that only
 shares a template doesn't. Different values may get the same new one.
@@ -20,7 +21,7 @@ from tillsight.llm.common import let, read_table, small_or_shuffled
 from tillsight.session import checkpointed
 
 WINDOW_WORDS = 8
-MIN_SHARE = 0.3            # of an item's windows that must match along one offset
+MIN_SHARE = 0.3            # of an item's windows that must match near one place
 CONSISTENT_SHARE = 7 / 8   # of an item's values must each be replaced by the usual new value, ...
 KEPT_SHARE = 2 / 3         # ... or so many be kept as they are, ...
 CHANGED_WORDS = 1 / 12     # ... or at most so many of all words be changed; one always may
@@ -81,34 +82,56 @@ def replacements(pairs: Column) -> Column:
         (state["consistent"] + state["most"]).alias("consistent"), state["kept"].alias("kept"), state["changed"].alias("changed")))
 
 
+def near_one_place(matches: DataFrame) -> DataFrame:
+    """The matched windows of each document and item (doc_id, item, item_windows, at, item_at) by regions of offsets:
+    ``matches`` has each of the item's windows once, with the offset that most windows share.
+
+    Regions overlap by half, so offsets no further apart than the item is long always share one."""
+    offsets = (matches.groupBy("doc_id", "item", "item_windows", (F.col("at") - F.col("item_at")).alias("offset"))
+               .agg(F.collect_set("item_at").alias("places")))
+    region = F.floor(F.col("offset") / (F.col("item_windows") + (WINDOW_WORDS - 1)))
+    return (offsets.withColumn("region", F.explode(F.array(region, region - 1)))
+            .select("doc_id", "item", "item_windows", "region", F.struct(F.size("places").alias("shared"), "offset").alias("best"),
+                    F.explode("places").alias("item_at"))
+            .groupBy("doc_id", "item", "item_windows", "region", "item_at").agg(F.max("best").alias("best"))
+            .groupBy("doc_id", "item", "item_windows", "region")
+            .agg(F.array_sort(F.collect_list(F.struct("item_at", "best.offset"))).alias("matches")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """Pairs (doc_id, item_id) where a document holds at least ``min_share`` of an item, in order.
+    """Pairs (doc_id, item_id) where a document holds at least ``min_share`` of an item near one place.
 
     ``matched_windows`` and ``item_windows`` count windows of eight words; ``changed_values`` counts
     the item's placeholder values that the document replaced by others. Documents are read
     whole. Items shorter than a window, empty texts, and rows without an id are never reported;
     repeated rows give one result. Columns other than the ids and ``text`` are ignored."""
     items = (benchmark.where("item_id is not null").select("item_id", marked_text(F.col("text")).alias("marked")).distinct())
-    item_windows = checkpointed(items.select(
-        "item_id", words_of(F.col("marked")).alias("item_words"), F.posexplode(template_windows(F.col("marked"))).alias("item_at", "window")))
+    items = checkpointed(items.select(F.xxhash64("item_id", "marked").alias("item"), "item_id", words_of(F.col("marked")).alias("item_words"),
+                                      template_windows(F.col("marked")).alias("windows")).where("windows is not null"))
+    item_windows = items.select("item", F.size("windows").alias("item_windows"), F.posexplode("windows").alias("item_at", "window"))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     windows = texts.select("doc_id", F.posexplode(template_windows(marked_text(F.col("text")))).alias("at", "window"))
-    wanted = small_or_shuffled(item_windows.select("item_id", "item_at", "window"), BROADCAST_WINDOWS)
-    lined_up = (windows.join(wanted, "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-                .agg(F.countDistinct("item_at").alias("matched_windows"), F.min("item_at").alias("first"), F.max("item_at").alias("last")))
-    sizes = item_windows.groupBy("item_id", "item_words").agg(F.count("*").alias("item_windows"))
-    close = checkpointed(lined_up.join(sizes, "item_id").where(F.col("matched_windows") >= F.col("item_windows") * min_share))
-    places = F.sequence(F.col("first") + 1, F.col("last") + WINDOW_WORDS)
-
-    def slots(words: Column) -> Column:
-        pairs = F.transform(places, lambda at: F.struct(F.get("item_words", at - 1).alias("ours"),
-                                                        F.get(words, at - 1 + F.col("offset")).alias("theirs")))
+    matches = windows.join(small_or_shuffled(item_windows, BROADCAST_WINDOWS), "window")
+    close = checkpointed(near_one_place(matches).where(F.size("matches") >= F.col("item_windows") * min_share)
+                         .join(items.drop("windows"), "item"))
+
+    def places(match: Column, i: Column) -> Column:
+        """The item's words in a matched window that no window before it had."""
+        covered = F.coalesce(F.get(F.col("matches"), i - 1)["item_at"] + WINDOW_WORDS, F.lit(0))
+        return F.sequence(F.greatest(match["item_at"], covered), match["item_at"] + (WINDOW_WORDS - 1))
+
+    def word_pairs(words: Column) -> Column:
+        return F.flatten(F.transform("matches", lambda match, i: F.transform(places(match, i), lambda at: F.struct(
+            F.get("item_words", at).alias("ours"), F.get(words, at + match["offset"]).alias("theirs")))))
+
+    def slots(pairs: Column) -> Column:
         return F.filter(pairs, lambda pair: (canonical(pair["ours"]) != pair["ours"]) & (canonical(pair["ours"]) == canonical(pair["theirs"])))
     n_values, kept = F.size("values"), F.col("found.kept")
     same = ((F.col("found.consistent") >= n_values * CONSISTENT_SHARE) | (kept >= n_values * KEPT_SHARE)
-            | (n_values - kept <= F.greatest(F.lit(1), F.size(places) * CHANGED_WORDS)))
-    return (close.join(texts, "doc_id").withColumn("values", let(words_of(marked_text(F.col("text"))), slots))
-            .withColumn("found", replacements(F.col("values"))).where(same).withColumn("changed_values", F.col("found.changed"))
+            | (n_values - kept <= F.greatest(F.lit(1), F.size("pairs") * CHANGED_WORDS)))
+    return (close.join(texts, "doc_id").withColumn("pairs", let(words_of(marked_text(F.col("text"))), word_pairs))
+            .withColumn("values", slots(F.col("pairs"))).withColumn("found", replacements(F.col("values"))).where(same)
+            .withColumn("changed_values", F.col("found.changed")).withColumn("matched_windows", F.size("matches"))
             .groupBy("doc_id", "item_id").agg(F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"),
                                               F.min("changed_values").alias("changed_values")))
 
