@@ -181,3 +181,10 @@ def test_copies_with_inserted_words_are_found(spark):
     spread = [w for i in range(0, 200, 10) for w in words[i:i + 10] + _words(300, 1000 + i)]
     texts = [" ".join(_words(300, 6) + copy + _words(300, 7)) for copy in (longer, shorter, spread)]
     assert _leaks(spark, texts, [" ".join(words)]) == [(0, 0), (1, 0)]
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    items = ["Who wrote the play Hamlet?", "谁写了哈姆雷特", "中国最长的河流是哪一条河,它有多长?", "What is 3 plus 5?"]
+    texts = [f"w1 w2 {items[0]} w3", f"前面的文字{items[1]}后面的文字", f"前面的文字{items[2]}后面的文字", "w4. What is 3 plus 5? It is 8.",
+             "Who wrote the play Macbeth? What is 4 plus 5?", "哈姆雷特是谁写的"]
+    assert _leaks(spark, texts, items) == [(0, 0), (1, 1), (2, 2), (3, 3)]

@@ -9,6 +9,9 @@ values behind the placeholders must be kept or replaced consistently: a re-param
 question turns every "12" into the same new number, while unrelated text that only
 shares a template doesn't. Different values may get the same new one.
 
+Items of fewer than eight words are one window of their exact words. In scripts without spaces
+between words, every character counts as a word.
+
 Only DataFrame expressions are used.
 """
 
@@ -30,12 +33,17 @@ BROADCAST_WINDOWS = 500_000  # up to so many benchmark windows (about 20 MB) are
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "t", "lb", "oz", "ml", "l", "ms", "s", "min", "h",
          "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "usd", "eur", "km/h", "mph", "kb", "mb", "gb")
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese; the first range passes over other letters quickly.
+UNSPACED = (r"[\x{E00}-\x{3FFFF}&&[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}"
+            r"\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9D}\x{20000}-\x{3FFFF}]]")
+
 NAME, UNIT, JOINT = "\u0001", "\u0002", "\u0003"  # mark words of a text; removed from it beforehand
 
 
 def marked_text(text: Column) -> Column:
     """A text as lower-case words, each after one space; names and units are marked by their first character."""
     text = F.translate(F.coalesce(text.cast("string"), F.lit("")), NAME + UNIT + JOINT, "   ")
+    text = F.regexp_replace(text, UNSPACED, " $0 ")
     text = F.regexp_replace(text, r"([0-9])[.,:/](?=[0-9])", rf"$1{JOINT}")
     text = F.regexp_replace(text, r"\s(?<=[\p{Ll}0-9,;:]\s)(?=\p{Lu}\p{Ll})", f" {NAME}")
     text = F.regexp_replace(text, rf"(?i)([0-9])\s?(?=(?:{'|'.join(UNITS)})\b)", rf"$1 {UNIT}")
@@ -56,11 +64,19 @@ def template_windows(marked: Column) -> Column:
     """Hashes of all windows of a marked text, with placeholders as :func:`canonical` has them; none
     if it has fewer words than a window."""
     typed = F.regexp_replace(F.regexp_replace(marked, rf" ([{NAME}{UNIT}])[^ ]*", " $1"), " [0-9][^ ]*", " 0")
+    return _windows(typed, F.lit(WINDOW_WORDS))
+
+
+def exact_windows(marked: Column, n_words: Column) -> Column:
+    """Hashes of all windows of ``n_words`` words as they are, but for their case; none if there are fewer words."""
+    return _windows(F.translate(marked, NAME + UNIT, ""), n_words)
+
 
+def _windows(text: Column, n_words: Column) -> Column:
     def windows(hashed: Column) -> Column:
-        places = F.when(F.size(hashed) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(hashed) - (WINDOW_WORDS - 1)))
-        return F.transform(places, lambda at: F.xxhash64(F.slice(hashed, at, WINDOW_WORDS)))
-    return let(F.transform(words_of(typed), lambda word: F.xxhash64(word)), windows)
+        places = F.when(F.size(hashed) >= n_words, F.sequence(F.lit(1), F.size(hashed) - (n_words - 1)))
+        return F.transform(places, lambda at: F.xxhash64(F.slice(hashed, at, n_words)))
+    return let(F.transform(words_of(text), lambda word: F.xxhash64(word)), windows)
 
 
 def replacements(pairs: Column) -> Column:
@@ -103,22 +119,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     ``matched_windows`` and ``item_windows`` count windows of eight words; ``changed_values`` counts
     the item's placeholder values that the document replaced by others. Documents are read
-    whole. Items shorter than a window, empty texts, and rows without an id are never reported;
-    repeated rows give one result. Columns other than the ids and ``text`` are ignored."""
+    whole. Items shorter than a window are found only word for word. Empty texts and rows without
+    an id are never reported; repeated rows give one result. Columns other than the ids and ``text`` are ignored."""
     items = (benchmark.where("item_id is not null").select("item_id", marked_text(F.col("text")).alias("marked")).distinct())
-    items = checkpointed(items.select(F.xxhash64("item_id", "marked").alias("item"), "item_id", words_of(F.col("marked")).alias("item_words"),
-                                      template_windows(F.col("marked")).alias("windows")).where("windows is not null"))
-    item_windows = items.select("item", F.size("windows").alias("item_windows"), F.posexplode("windows").alias("item_at", "window"))
+    items = items.select(F.xxhash64("item_id", "marked").alias("item"), "item_id", "marked", words_of(F.col("marked")).alias("item_words"))
+    items = checkpointed(items.where(F.size("item_words") > 0).withColumn("window_words", F.least(F.size("item_words"), F.lit(WINDOW_WORDS))))
+    is_short = F.col("window_words") < WINDOW_WORDS
+    short = [row[0] for row in items.where(is_short).select("window_words").distinct().collect()]  # 7 lengths at most
+    item_windows = (items.withColumn("windows", F.when(is_short, exact_windows(F.col("marked"), F.col("window_words")))
+                                     .otherwise(template_windows(F.col("marked"))))
+                    .select("item", F.size("windows").alias("item_windows"), F.posexplode("windows").alias("item_at", "window")))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    windows = texts.select("doc_id", F.posexplode(template_windows(marked_text(F.col("text")))).alias("at", "window"))
+    windows = (texts.select("doc_id", F.explode(let(marked_text(F.col("text")), lambda marked: F.array(
+                   template_windows(marked), *(exact_windows(marked, F.lit(n)) for n in sorted(short))))).alias("windows"))
+               .select("doc_id", F.posexplode("windows").alias("at", "window")))
     matches = windows.join(small_or_shuffled(item_windows, BROADCAST_WINDOWS), "window")
     close = checkpointed(near_one_place(matches).where(F.size("matches") >= F.col("item_windows") * min_share)
-                         .join(items.drop("windows"), "item"))
+                         .join(items.drop("marked"), "item"))
 
     def places(match: Column, i: Column) -> Column:
         """The item's words in a matched window that no window before it had."""
-        covered = F.coalesce(F.get(F.col("matches"), i - 1)["item_at"] + WINDOW_WORDS, F.lit(0))
-        return F.sequence(F.greatest(match["item_at"], covered), match["item_at"] + (WINDOW_WORDS - 1))
+        covered = F.coalesce(F.get(F.col("matches"), i - 1)["item_at"] + F.col("window_words"), F.lit(0))
+        return F.sequence(F.greatest(match["item_at"], covered), match["item_at"] + F.col("window_words") - 1)
 
     def word_pairs(words: Column) -> Column:
         return F.flatten(F.transform("matches", lambda match, i: F.transform(places(match, i), lambda at: F.struct(
