@@ -188,3 +188,10 @@ def test_short_items_and_unspaced_scripts_are_found(spark):
     texts = [f"w1 w2 {items[0]} w3", f"前面的文字{items[1]}后面的文字", f"前面的文字{items[2]}后面的文字", "w4. What is 3 plus 5? It is 8.",
              "Who wrote the play Macbeth? What is 4 plus 5?", "哈姆雷特是谁写的"]
     assert _leaks(spark, texts, items) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+
+
+def test_copies_in_another_letter_case_are_found(spark):
+    items = ["How many goals did Lionel Messi score for Barcelona in 2012", "Welche Stadt liegt an der Mündung der Elbe und hat den größten Hafen"]
+    texts = [items[0].lower(), items[0].upper(), items[1].lower(), items[1]]
+    assert _leaks(spark, texts, items) == [(0, 0), (1, 0), (2, 1), (3, 1)]
+    assert _leaks(spark, items, [items[0].lower(), items[1].upper()]) == [(0, 0), (1, 1)]

@@ -9,6 +9,9 @@ values behind the placeholders must be kept or replaced consistently: a re-param
 question turns every "12" into the same new number, while unrelated text that only
 shares a template doesn't. Different values may get the same new one.
 
+Names can't be told in text that is all in lower case or capitals, so windows are also joined with
+names as plain lower-case words.
+
 Items of fewer than eight words are one window of their exact words. In scripts without spaces
 between words, every character counts as a word.
 
@@ -63,8 +66,16 @@ def canonical(word: Column) -> Column:
 def template_windows(marked: Column) -> Column:
     """Hashes of all windows of a marked text, with placeholders as :func:`canonical` has them; none
     if it has fewer words than a window."""
-    typed = F.regexp_replace(F.regexp_replace(marked, rf" ([{NAME}{UNIT}])[^ ]*", " $1"), " [0-9][^ ]*", " 0")
-    return _windows(typed, F.lit(WINDOW_WORDS))
+    return _windows(F.regexp_replace(_typed_numbers(marked), f" {NAME}[^ ]*", f" {NAME}"), F.lit(WINDOW_WORDS))
+
+
+def caseless_windows(marked: Column) -> Column:
+    """As :func:`template_windows`, but with names as plain words."""
+    return _windows(F.translate(_typed_numbers(marked), NAME, ""), F.lit(WINDOW_WORDS))
+
+
+def _typed_numbers(marked: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(marked, f" {UNIT}[^ ]*", f" {UNIT}"), " [0-9][^ ]*", " 0")
 
 
 def exact_windows(marked: Column, n_words: Column) -> Column:
@@ -126,12 +137,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     items = checkpointed(items.where(F.size("item_words") > 0).withColumn("window_words", F.least(F.size("item_words"), F.lit(WINDOW_WORDS))))
     is_short = F.col("window_words") < WINDOW_WORDS
     short = [row[0] for row in items.where(is_short).select("window_words").distinct().collect()]  # 7 lengths at most
-    item_windows = (items.withColumn("windows", F.when(is_short, exact_windows(F.col("marked"), F.col("window_words")))
-                                     .otherwise(template_windows(F.col("marked"))))
-                    .select("item", F.size("windows").alias("item_windows"), F.posexplode("windows").alias("item_at", "window")))
+    marked = F.col("marked")
+    item_windows = (items.withColumn("windows", F.explode(F.when(is_short, F.array(exact_windows(marked, F.col("window_words"))))
+                                                          .otherwise(F.array(template_windows(marked), caseless_windows(marked)))))
+                    .select("item", F.size("windows").alias("item_windows"), F.posexplode("windows").alias("item_at", "window")).distinct())
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    windows = (texts.select("doc_id", F.explode(let(marked_text(F.col("text")), lambda marked: F.array(
-                   template_windows(marked), *(exact_windows(marked, F.lit(n)) for n in sorted(short))))).alias("windows"))
+
+    def all_windows(marked: Column) -> Column:
+        """Windows without names are the same in both forms and needed once."""
+        return let(template_windows(marked), lambda typed: F.array(
+            typed, F.zip_with(typed, caseless_windows(marked), lambda one, other: F.when(one != other, other)),
+            *(exact_windows(marked, F.lit(n)) for n in sorted(short))))
+    windows = (texts.select("doc_id", F.explode(let(marked_text(F.col("text")), all_windows)).alias("windows"))
                .select("doc_id", F.posexplode("windows").alias("at", "window")))
     matches = windows.join(small_or_shuffled(item_windows, BROADCAST_WINDOWS), "window")
     close = checkpointed(near_one_place(matches).where(F.size("matches") >= F.col("item_windows") * min_share)
