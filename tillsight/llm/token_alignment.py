@@ -21,6 +21,7 @@ import os
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from tillsight.session import checkpointed, run_folder
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BROADCAST_PAIRS = 4_000_000   # the most frequent pairs, up to so many (68 MB), are sent to all executors
-KNOWN_WORDS = 200_000         # words that a task remembers before it starts afresh
+KNOWN_WORDS = 400_000         # words that a task remembers before it starts afresh
+LINE_WORDS = 100              # new words that are encoded together
 LISTED_LINKS = 256            # groups with more links than this have equal ones counted, not listed
 WORD_BORDER = re.compile(r"(?<=\S)(?= [\s\S])")
 B_BITS = 32                   # a pair of ids is one number: a << 32 | b
@@ -112,21 +114,25 @@ class Aligner:
         return np.array([self.numbers[word] for word in words], np.int64)
 
     def _align(self, words: list[str]) -> None:
+        """Encode words joined to lines, which is faster; one that ends with white space closes its line."""
         texts = pa.array(words, pa.string())
         starts = np.frombuffer(texts.buffers()[1], np.int32)[:len(words) + 1].astype(np.int64)
         raw = texts.buffers()[2].to_pybytes()[:starts[-1]]
-        a = self.a.encode_batch(words, add_special_tokens=False)
-        a_sizes = np.array([len(found.ids) for found in a])
-        a_ids = np.array([i for found in a for i in found.ids], np.int64)
-        spans = np.array([span for found in a for span in found.offsets], np.int64).reshape(-1, 2)
-        # Places of characters in all words together, then the bytes where those characters start.
+        closing = [i + 1 for i, word in enumerate(words) if word[-1].isspace()]
+        borders = sorted({*range(0, len(words), LINE_WORDS), *closing, len(words)})
+        lines = ["".join(words[i:j]) for i, j in zip(borders, borders[1:])]
+        # Spans of A count characters; these are the bytes where the characters of all words start.
         characters = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), starts[-1])
-        spans = characters[spans + np.repeat(_offsets([len(word) for word in words])[:-1], a_sizes)[:, None]]
-        b = self.b.encode([word[1:] for word in words], return_type="proto", num_threads=1)
-        pieces = np.array([(piece.id, piece.begin, piece.end) for found in b for piece in found.pieces], np.int64).reshape(-1, 3)
-        b_sizes = np.array([len(found.pieces) for found in b])
-        b_spans = pieces[:, 1:] + (np.repeat(starts[:-1], b_sizes) + 1)[:, None]  # these leave out the space in front
-        b_ids = pieces[:, 0]
+        a = self.a.encode_batch(lines, add_special_tokens=False)
+        a_ids = np.fromiter(chain.from_iterable(line.ids for line in a), np.int64)
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(line.offsets for line in a)), np.int64).reshape(-1, 2)
+        spans = characters[spans + np.repeat(_offsets([len(line) for line in lines])[:-1], [len(line) for line in a])[:, None]]
+        # Spans of B count bytes, and leave out the space in front of a line.
+        b = [line.pieces for line in self.b.encode([line[1:] for line in lines], return_type="proto", num_threads=1)]
+        b_ids = np.array([piece.id for line in b for piece in line], np.int64)
+        b_spans = np.array([[piece.begin for line in b for piece in line], [piece.end for line in b for piece in line]], np.int64).T
+        b_spans = b_spans + (np.repeat(starts[borders[:-1]], [len(line) for line in b]) + 1)[:, None]
+        a_sizes, b_sizes = (np.bincount(np.searchsorted(starts, span[:, 0], "right") - 1, minlength=len(words)) for span in (spans, b_spans))
         wrong = self._differing(raw, starts, ((a_ids, a_sizes, self.a_vocabulary), (b_ids, b_sizes, self.b_vocabulary)))
         if wrong.any():  # such words count as having no tokens
             kept_a, kept_b = np.repeat(~wrong, a_sizes), np.repeat(~wrong, b_sizes)
