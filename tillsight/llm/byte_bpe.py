@@ -56,8 +56,10 @@ def encode(docs: DataFrame, ranks_path: str, chunk_chars: int = CHUNK_CHARS,
 
 
 def decode(tokens: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
-    """``tokens`` with a further column ``bytes``: the bytes of its ids, joined. NULL ids give none."""
-    spark = tokens.sparkSession
+    """``tokens`` with a further column ``bytes``: the bytes of its ids, joined. NULL ids give none.
+
+    A column of that name is replaced."""
+    spark, tokens = tokens.sparkSession, tokens.drop("bytes")
     short_batches(spark)
     ranks = _ranks(spark, ranks_path)
 

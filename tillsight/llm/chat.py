@@ -45,11 +45,17 @@ def text_part(text: Column) -> Column:
                     *(F.lit(None).cast(kind).alias(name) for name, kind in none.items()))
 
 
-def _shown(part: Column) -> Column:
-    """What a part adds to the text. A part of unknown kind shows as a placeholder of that kind."""
-    kind = F.coalesce(part["kind"], F.lit("text"))
-    return (F.when(kind == "text", escaped(F.coalesce(part["text"], F.lit(""))))
-            .otherwise(F.concat(F.lit("<|"), F.regexp_replace(kind, r"[^\p{L}\p{N}_]", "_"), F.lit("|>"))))
+def _shown(parts: Column) -> Column:
+    """What all parts amount to as text. A part of unknown kind shows as a placeholder of that kind.
+
+    Neighbouring texts are joined before they are escaped, as they may hold a control string between them."""
+    def add(state: Column, part: Column) -> Column:
+        kind = F.coalesce(part["kind"], F.lit("text"))
+        placeholder = F.concat(F.lit("<|"), F.regexp_replace(kind, r"[^\p{L}\p{N}_]", "_"), F.lit("|>"))
+        return F.when(kind == "text", F.struct(state["done"].alias("done"), F.concat(state["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
+                      ).otherwise(F.struct(F.concat(state["done"], escaped(state["open"]), placeholder).alias("done"), F.lit("").alias("open")))
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), add,
+                       lambda state: F.concat(state["done"], escaped(state["open"])))
 
 
 def _expanded_tokens(part: Column) -> Column:
@@ -77,7 +83,7 @@ def format_chats(messages: DataFrame, trained_roles: tuple[str, ...] = TRAINED_R
     turns = messages.select(
         "conv_id", "turn", role.alias("role"),
         F.concat(F.lit(START), F.replace(escaped(role), F.lit("\n"), F.lit(LINE_BREAK)), F.lit("\n")).alias("head"),
-        F.array_join(F.transform(parts, _shown), "").alias("content"),
+        _shown(parts).alias("content"),
         F.filter(F.transform(parts, lambda part, place: F.struct(
             place.alias("part"), part["kind"].alias("kind"), part["uri"].alias("uri"), _expanded_tokens(part).alias("tokens"))),
             lambda part: part["kind"] != "text").alias("attached"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Rows of one Arrow batch sent to Python. Documents can be long, so batches are
 # kept short and a worker never holds more than a few megabytes of text at once.
 BATCH_ROWS = 256
+BROADCAST_IDS = 1_000_000  # up to so many ids (about 16 MB) are sent to all executors
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -37,6 +38,16 @@ def bounded_sample(df: DataFrame, key: Column, max_rows: int) -> DataFrame:
                     < int(1_000_000 * max_rows / rows))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], max_rows: int) -> DataFrame:
+    """(doc_id, text, ``columns``) of about ``max_rows`` labelled documents.
+
+    They are chosen by their ids alone and sent to all executors, so no other text is moved. Of
+    labels that repeat an id, the smallest counts."""
+    named = labels.where("doc_id is not null")
+    picked = bounded_sample(named, F.col("doc_id"), max_rows).groupBy("doc_id").agg(*(F.min(c).alias(c) for c in columns))
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` worked out once per row, however often or deep ``body`` uses it.
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import let, read_table, small_or_shuffled
+from tillsight.llm.common import BROADCAST_IDS, let, read_table, small_or_shuffled
 from tillsight.session import checkpointed
 
 WINDOW_WORDS = 8
@@ -168,7 +168,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     n_values, kept = F.size("values"), F.col("found.kept")
     same = ((F.col("found.consistent") >= n_values * CONSISTENT_SHARE) | (kept >= n_values * KEPT_SHARE)
             | (n_values - kept <= F.greatest(F.lit(1), F.size("pairs") * CHANGED_WORDS)))
-    return (close.join(texts, "doc_id").withColumn("pairs", let(words_of(marked_text(F.col("text"))), word_pairs))
+    held = small_or_shuffled(close.select("doc_id").distinct(), BROADCAST_IDS)
+    return (close.join(texts.join(held, "doc_id", "left_semi"), "doc_id").withColumn("pairs", let(words_of(marked_text(F.col("text"))), word_pairs))
             .withColumn("values", slots(F.col("pairs"))).withColumn("found", replacements(F.col("values"))).where(same)
             .withColumn("changed_values", F.col("found.changed")).withColumn("matched_windows", F.size("matches"))
             .groupBy("doc_id", "item_id").agg(F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"),
@@ -177,7 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = checkpointed(find_leaks(docs, benchmark).select("doc_id").distinct())
+    return docs.join(small_or_shuffled(leaks, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ The classifiers are log ratios of trigram frequencies, summed by Spark over all
 from __future__ import annotations
 
 import itertools
-import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ RANDOM_BITS = 48       # length of the random codewords for more languages
 AMBIGUOUS_BELOW = 0.8
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # ASCII bytes other than letters all count as one gap between words.
 _BYTES = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -109,8 +109,10 @@ def train(texts: DataFrame) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, with ``lang_pred``, ``score`` and ``ambiguous`` for each whole text.
 
-    Texts that are NULL or hold no letter get ``und`` and 0, and so do all if nothing was learned."""
+    Texts that are NULL or hold no letter get ``und`` and 0, and so do all if nothing was learned.
+    Columns named as the new ones are replaced, others stay."""
     short_batches(docs.sparkSession)
+    docs = docs.drop("lang_pred", "score", "ambiguous")
 
     def predict(batches):
         for batch in batches:

@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import setsketch
-from tillsight.llm.common import read_table, short_batches, small_or_shuffled
+from tillsight.llm.common import BROADCAST_IDS, read_table, short_batches, small_or_shuffled
 from tillsight.llm.components import components
 from tillsight.session import checkpointed
 
 BANDS, BAND_ROWS = 30, 5
 REGISTERS = BANDS * BAND_ROWS
-BROADCAST_IDS = 1_000_000  # up to so many ids (about 16 MB) are sent to all executors
+ROW_KEY = "_near_duplicates_row"
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
@@ -156,25 +156,27 @@ def _links_past_pivots(compared: DataFrame, far: DataFrame, groups: DataFrame, s
 
     Two sets share at most what each shares with the pivot, plus those further shingles that
     some other member of the pivot's bucket has as well. Sets that are ``far`` from the pivot
-    were not compared with it; for them only the sizes count."""
+    were not compared with it; for them, all shingles that the pivot or another member has count as further ones."""
     limit = lambda common, sizes: f"{100 + min_percent} * ({common}) >= {min_percent} * ({sizes})"
     members = (compared.select("node", "pivot", "n", "common", "extra", F.lit(False).alias("far"))
-               .union(far.select("node", "pivot", "n", "n", F.array().cast("array<long>"), F.lit(True)))
+               .union(far.select("node", "pivot", "n", F.lit(0), F.array().cast("array<long>"), F.lit(True)))
                .join(groups.withColumnRenamed("id", "node"), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     members = checkpointed(_of_several_groups(members))
-    extras = members.select("pivot", "node", F.explode("extra").alias("shingle"))
+    beyond = members.where("far").select("pivot", "node")
+    whole = beyond.union(beyond.select("pivot", F.col("pivot").alias("node")).distinct()).join(sets, "node").select("pivot", "node", "shingles")
+    extras = members.select("pivot", "node", "extra").union(whole).select("pivot", "node", F.explode("extra").alias("shingle"))
     shared = extras.groupBy("pivot", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     further = extras.join(shared, ["pivot", "shingle"]).groupBy("pivot", "node").agg(F.count("*").alias("further"))
     members = (members.drop("extra").join(further, ["pivot", "node"], "left").na.fill(0, ["further"])
-               .where("far or " + limit("common + further", "n + least_n")).drop("least_n"))
+               .where(limit("common + further", "n + least_n")).drop("least_n"))
     members = checkpointed(_of_several_groups(members).join(sets, "node"))
     a, b = members.alias("a"), members.alias("b")
-    bound = limit("least(a.common, b.common) + least(a.further, b.further)", "a.n + b.n")
+    bound = limit("if(a.far or b.far, least(a.common + a.further, b.common + b.further), "
+                  "least(a.common, b.common) + least(a.further, b.further))", "a.n + b.n")
     by_size = limit("least(a.n, b.n)", "a.n + b.n")
     exact = limit("size(array_intersect(a.shingles, b.shingles))", "a.n + b.n")
-    return checkpointed(a.join(b, F.expr(f"a.pivot = b.pivot and a.component < b.component and {by_size} "
-                                         f"and (a.far or b.far or {bound}) and {exact}"))
+    return checkpointed(a.join(b, F.expr(f"a.pivot = b.pivot and a.component < b.component and {by_size} and {bound} and {exact}"))
                         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
@@ -187,17 +189,21 @@ def _of_several_groups(members: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Rows without an id stay unless they repeat a document with one; of rows that share
-    their id, the one with the smallest text stays."""
-    groups = near_duplicate_groups(docs, shingle_words, min_percent)
-    kept = docs.join(groups.where("kept and doc_id is not null").select("doc_id").distinct(), "doc_id", "left_semi")
-    if not kept.groupBy("doc_id").count().where("count > 1").isEmpty():
-        kept = kept.groupBy("doc_id").agg(F.min(F.struct("text", *[c for c in docs.columns if c not in ("doc_id", "text")])).alias("row"))
-        kept = kept.select("doc_id", "row.*").select(docs.columns)
-    unnamed = docs.where("doc_id is null")
-    if unnamed.isEmpty():
-        return kept
-    return kept.unionByName(unnamed.dropDuplicates(["text"]))
+    Rows without an id stay unless they are near-duplicates of one with an id or of another that stays; of
+    rows that share their id, the one with the smallest text stays. All columns are kept."""
+    # Rows without an id get one from their text, greater than the ids in use, so that it never wins over them.
+    made_up = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2 ** 62)
+    keyed = docs.withColumn(ROW_KEY, F.coalesce(F.col("doc_id").cast("long"), made_up))
+    groups = near_duplicate_groups(keyed, shingle_words, min_percent, id_col=ROW_KEY)
+    ids = checkpointed(groups.groupBy(ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows")))
+    kept = keyed.join(small_or_shuffled(ids.where("not kept").select(ROW_KEY), BROADCAST_IDS), ROW_KEY, "left_anti")
+    repeated = ids.where("kept and rows > 1").select(ROW_KEY)
+    if not repeated.isEmpty():
+        repeated = small_or_shuffled(repeated, BROADCAST_IDS)
+        row = F.min(F.struct("text", *[c for c in docs.columns if c != "text"])).alias("row")
+        one_each = kept.join(repeated, ROW_KEY, "left_semi").groupBy(ROW_KEY).agg(row).select(ROW_KEY, "row.*")
+        kept = kept.join(repeated, ROW_KEY, "left_anti").unionByName(one_each)
+    return kept.select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import bounded_sample, key_remainder, let, read_table
+from tillsight.llm.common import bounded_sample, key_remainder, labelled_sample, let, read_table
 from tillsight.session import checkpointed
 
 MAX_TRAINING_ROWS = 20_000
@@ -95,20 +95,24 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityRule
 
 
 def with_quality(docs: DataFrame, rules: QualityRules, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of one half)."""
+    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of one half).
+
+    Columns of these names are replaced, others stay. NULL texts score as empty ones; every row is scored for itself."""
     scored = docs.withColumn("score", let(statistics(F.col(text_col)), rules.score))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    rules = train(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    """``docs`` without the documents that the rules reject, with all its columns.
+
+    NULL texts are judged as empty ones, repeated rows each for itself. Without labels of both kinds, all or none go."""
+    rules = train(labelled_sample(docs, labels, ["quality"], MAX_TRAINING_ROWS))
     return docs.where(let(statistics(F.col("text")), rules.score) >= 0.5)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """A quality score for every document; a third of the documents is held out from training."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", (key_remainder(F.col("doc_id"), 3) == 1).alias("held_out"))
-    labels = read_table(spark, source_dir, "labels").select("doc_id", "quality")
-    rules = train(docs.where("not held_out").join(labels, "doc_id"))
+    labels = read_table(spark, source_dir, "labels").where(key_remainder(F.col("doc_id"), 3) != 1)
+    rules = train(labelled_sample(docs, labels, ["quality"], MAX_TRAINING_ROWS))
     return with_quality(docs, rules).select("doc_id", "held_out", "score", "predicted")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import bounded_sample, let, read_table
+from tillsight.llm.common import bounded_sample, labelled_sample, let, read_table
 from tillsight.session import checkpointed
 
 MAX_TRAINING_ROWS = 10_000
@@ -141,14 +141,16 @@ def _telling_words(sample: DataFrame) -> list[str]:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the categories that the labels ``toxic`` and ``quality`` (both 0 or 1) amount to."""
+    """A bounded sample of texts with the categories that the labels ``toxic`` and ``quality`` (both 0 or 1) amount to."""
     marks = labels.select("doc_id", F.col("toxic").alias("toxic"), (F.col("toxic") * F.col("quality")).alias("toxic_prose"),
                           (F.col("toxic") * (1 - F.col("quality"))).alias("toxic_junk"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+    return labelled_sample(docs, marks, list(CATEGORIES), MAX_TRAINING_ROWS)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the documents whose verdict reaches ``threshold``."""
+    """``docs`` without the documents whose verdict reaches ``threshold``, with all its columns.
+
+    NULL and empty texts stay, repeated rows are judged each for itself; without labels, everything stays."""
     verdict = train(labelled_texts(docs, labels)).score(F.col("text"))[CATEGORIES[-1]]
     return docs.where(verdict < threshold)
 
