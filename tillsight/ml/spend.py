@@ -310,11 +310,10 @@ def spend_prediction_summary(predictions: DataFrame) -> DataFrame:
 
 
 def spend_dashboard_detail(scored: DataFrame) -> DataFrame:
-    """Scored feature rows with a coarse spend band for drill-down."""
+    """Scored feature rows with all their features and a coarse spend band, for drill-down."""
+    features = [c for c in scored.columns if c not in ("prediction", "label", "prediction_timestamp")]
     return scored.select(
-        "customer_id", "customer_name", "city", "state", "loyalty_level", "customer_tenure_days",
-        "historical_total_orders", "historical_total_spend", "preferred_payment_method",
-        "preferred_sales_channel", "prediction", "label",
+        *features, "prediction", "label",
         _band("prediction", DETAIL_BANDS, "100K+").alias("spend_band"))
 
 

@@ -149,7 +149,7 @@ def inventory_shortages(understocked_inventory: DataFrame, products: DataFrame,
 
 
 INVENTORY_SHORTAGES_SQL = INVENTORY_LOW_STOCK_SQL.replace(
-    "AND reorder_level <= stock_quantity AND", "AND").replace(
+    "AND reorder_level <= stock_quantity AND", "AND stock_quantity >= 0 AND").replace(
     "SELECT DISTINCT i.*, p.product_name, p.category, s.store_name",
     "SELECT DISTINCT i.*, p.product_name, p.category, s.store_name, i.reorder_level - i.stock_quantity AS units_short"
 ).replace("WHERE i.stock_quantity <= i.reorder_level", "WHERE i.stock_quantity < i.reorder_level")

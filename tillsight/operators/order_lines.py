@@ -81,7 +81,7 @@ FROM o FULL JOIN l ON o.order_id = l.order_id WHERE o.amount IS DISTINCT FROM l.
 
 INVENTORY_STOCK_COVER_SQL = f"""WITH {_ITEMS}, {_ORDERS},
 stock AS (SELECT product_id, store_id, CAST(sum(stock_quantity) AS BIGINT) AS current_stock
-          FROM ({SILVER_INVENTORY_SQL.replace("AND reorder_level <= stock_quantity AND", "AND")}) GROUP BY 1, 2),
+          FROM ({SILVER_INVENTORY_SQL.replace("AND reorder_level <= stock_quantity AND", "AND stock_quantity >= 0 AND")}) GROUP BY 1, 2),
 sold AS (SELECT i.product_id, o.store_id, CAST(sum(i.quantity) AS BIGINT) AS units_sold
          FROM items i JOIN current_orders o ON i.order_id = o.order_id
          WHERE o.order_status = 'Completed' AND o.order_date > DATE '{DEFAULT_AS_OF}' - {COVER_DAYS} GROUP BY 1, 2)

@@ -60,6 +60,18 @@ def sales_by_store(orders: DataFrame, stores: DataFrame) -> DataFrame:
                    "store_revenue", "total_orders")
 
 
+def store_day_totals(orders: DataFrame) -> DataFrame:
+    """Exact sums per store and order date, from which :func:`sales_by_store_until` gets any period."""
+    return _store_totals(orders, ["order_date"])
+
+
+def sales_by_store_until(day_totals: DataFrame, stores: DataFrame, as_of) -> DataFrame:
+    """:func:`sales_by_store` of the orders up to ``as_of``."""
+    dims = stores.select("store_id", "store_name", "city", "state").dropDuplicates()
+    sums = day_totals.where(F.col("order_date") <= F.lit(as_of)).groupBy("store_id").agg(F.sum("_revenue").alias("_revenue"), F.sum("_orders").alias("_orders"))
+    return _finish(sums.join(dims, "store_id").select("store_id", "store_name", "city", "state", "_revenue", "_orders"), "store_revenue", "total_orders")
+
+
 def sales_by_channel(orders: DataFrame) -> DataFrame:
     return _finish(orders.groupBy("sales_channel").agg(*_money_aggs()), "channel_revenue", "total_orders")
 

@@ -122,14 +122,14 @@ def silver_order_items(bronze_items: DataFrame) -> DataFrame:
 def silver_inventory(bronze_inventory: DataFrame, as_of, keep_understocked: bool = False) -> DataFrame:
     """Clean raw stock records: 0 <= safety_stock <= reorder_level <= stock_quantity,
     last_updated <= as_of. With ``keep_understocked`` records below their reorder
-    level are kept too, so real shortages can be reported."""
+    level are kept too, so real shortages can be reported; stock below zero never is."""
     typed = bronze_inventory.dropDuplicates().select(
         "inventory_id", "product_id", "store_id",
         integer_text("stock_quantity").alias("stock_quantity"),
         integer_text("reorder_level").alias("reorder_level"),
         integer_text("safety_stock").alias("safety_stock"),
         iso_date_text("last_updated").alias("last_updated"), *_carried(bronze_inventory))
-    rule = ((F.col("safety_stock") >= 0)
+    rule = ((F.col("safety_stock") >= 0) & (F.col("stock_quantity") >= 0)
             & (F.col("safety_stock") <= F.col("reorder_level"))
             & (F.col("last_updated") <= as_date(as_of)))
     if not keep_understocked:

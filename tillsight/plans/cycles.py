@@ -40,8 +40,8 @@ class Warehouse:
         self.written[name] = layer
         return read_table(self.spark, self.root, layer, name).select(*df.columns)
 
-    def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        append_table(df, self.root, layer, name)
+    def append(self, layer: str, name: str, df: DataFrame, commit: str) -> DataFrame:
+        append_table(df, self.root, layer, name, commit)
         self.written[name] = layer
         return read_table(self.spark, self.root, layer, name)
 
@@ -152,7 +152,7 @@ def spend_prediction_cycle(spark: SparkSession, source_dir: str, warehouse: str
     scored = wh.put("gold", "customer_spend_scored", sp.spend_score_features(scoring_path, features, run_ts, DEFAULT_SEED))
     predictions = wh.put("gold", "customer_spend_predictions", scored.select(
         "customer_id", "label", "prediction", "prediction_timestamp"))
-    wh.append("monitoring", "model_monitoring_results", sp.spend_model_health(predictions, run_ts))
+    wh.append("monitoring", "model_monitoring_results", sp.spend_model_health(predictions, run_ts), commit=str(run_ts))
     wh.put("gold", "customer_spend_dashboard_kpi", sp.spend_dashboard_kpi(predictions, run_ts))
     wh.put("gold", "customer_spend_prediction_distribution", sp.spend_prediction_distribution(predictions))
     wh.put("gold", "customer_spend_loyalty_summary", sp.spend_loyalty_summary(scored))

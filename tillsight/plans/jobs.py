@@ -8,6 +8,7 @@ date and run time come from :mod:`tillsight.params`.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
@@ -18,20 +19,22 @@ from tillsight.ml import forecast as fc_ml
 from tillsight.ml import risk as risk_ml
 from tillsight.ml import segments as seg_ml
 from tillsight.ml import spend as spend_ml
-from tillsight.operators import approx
+from tillsight.operators import active_customers, approx
 from tillsight.operators import customers as cust
 from tillsight.operators import inventory as inv
 from tillsight.operators import loyalty_history, order_lines
 from tillsight.operators import products as prod
 from tillsight.operators import quality as dq
-from tillsight.operators import sales
+from tillsight.operators import restatements, rules, sales
 from tillsight.operators import silver
 from tillsight.operators import suppliers as sup
 from tillsight.params import DEFAULT_SEED, job_as_of, job_run_ts
-from tillsight.session import run_folder
+from tillsight.session import checkpointed, run_folder
 from tillsight.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
+from tillsight.sources import versions
 from tillsight.sources.sinks import lasting_view, publish_table, published_as
 from tillsight.streaming import orders as order_stream
+from tillsight.streaming import visits
 
 
 class Sources:
@@ -167,6 +170,11 @@ def dq_table_audit(spark, source_dir):
     return dq.dq_table_audit(spark, list(BRONZE_TABLES), lambda name: table_path(source_dir, name))
 
 
+def dq_declared_rules(spark, source_dir):
+    """Every id of a raw table must exist in its own table, and stock levels must be in order."""
+    return rules.rule_violations(read_bronze_tables(spark, source_dir))
+
+
 def silver_row_accounting(spark, source_dir):
     """What became of every raw row that cleaning receives. Refused rows are published, as received and
     with the reason, as ``quarantine_<raw table>``."""
@@ -190,6 +198,47 @@ def silver_row_accounting(spark, source_dir):
 
 # --- sales ----------------------------------------------------------------------
 
+def daily_sales_restatements(spark, source_dir, store: str | None = None):
+    """How late orders changed each day's figures. The daily totals are published, too.
+
+    Without the ``store`` of earlier runs, all arrivals up to the day before the last are taken in
+    first, as for a new installation, then the last day's, as every night. With it, only those days that it
+    hasn't yet, and its last one again."""
+    raw = read_bronze(spark, source_dir, "bronze_orders")
+    day = F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone()))
+    first, last = raw.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        first = last = job_as_of(spark)
+    if store is None:
+        store = run_folder(spark, "daily-sales")
+        restatements.take_in_arrivals(raw, store, first, last, job_as_of(spark))
+    known = restatements.partial_sums(spark, store)
+    known = known.agg(F.max("arrival_date")).first()[0] or first
+    restatements.take_in_arrivals(raw, store, known, max(known, last), job_as_of(spark))
+    sums = restatements.partial_sums(spark, store)
+    publish_table(restatements.current_daily_sales(sums), "current_daily_sales")
+    return restatements.restatements(sums)
+
+
+def store_sales_versions(spark, source_dir, runs=None, keep_days: int = 100):
+    """Publish ranked store sales for several business dates as versions of ``store_sales``.
+
+    ``runs`` lists (run time in UTC, as_of); by default the ends of the last six months, then the
+    session's business date, each run on the day after."""
+    as_of = job_as_of(spark)
+    if runs is None:
+        ends = [as_of.replace(day=1) - dt.timedelta(days=1)]
+        while len(ends) < 6:
+            ends.append(ends[-1].replace(day=1) - dt.timedelta(days=1))
+        runs = [(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()), day) for day in [*reversed(ends), as_of]]
+    s = Sources(spark, source_dir, max(day for _, day in runs))
+    totals = checkpointed(sales.store_day_totals(s.orders))
+    for run_ts, day in runs:
+        versions.publish_version(sales.sales_store_rank_share(sales.sales_by_store_until(totals, s.stores, day)), "store_sales", run_ts)
+    versions.expire_versions(spark, "store_sales", keep_days)
+    return versions.read_versions(spark, "store_sales")
+
+
 @published_as("gold_daily_sales")
 def sales_daily(spark, source_dir):
     return sales.sales_daily(Sources(spark, source_dir).orders)
@@ -591,6 +640,12 @@ def spend_batch_score(spark, source_dir):
 # --- approximate reports ---------------------------------------------------------------
 
 
+def rolling_active_customers(spark, source_dir):
+    """Distinct customers of the last 7, 30 and 365 days, from the published table ``customer_summaries``."""
+    days = checkpointed(active_customers.daily_summaries(Sources(spark, source_dir).orders))
+    return active_customers.rolling_active_customers(publish_table(active_customers.merged_summaries(days), "customer_summaries"))
+
+
 def approx_daily_distinct_customers(spark, source_dir):
     return approx.approx_daily_distinct_customers(Sources(spark, source_dir).orders)
 
@@ -626,6 +681,14 @@ def orders_upsert_latest(spark, source_dir, folder: str | None = None):
     return order_stream.current_orders(spark, f"{base}/current_orders")
 
 
+@published_as("customer_visits")
+def customer_visits(spark, source_dir, folder: str | None = None):
+    """Take in the stream of events until caught up and return all visits."""
+    base = folder or run_folder(spark, "streams/customer_visits")
+    visits.run_visit_stream(spark, table_path(source_dir, "events"), base)
+    return visits.customer_visits(spark, base)
+
+
 def inventory_shortages(spark, source_dir):
     s = Sources(spark, source_dir)
     return inv.inventory_shortages(s.understocked_inventory, s.products, s.stores)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.session import run_folder
 
@@ -29,16 +31,23 @@ def overwrite_table(df: DataFrame, warehouse: str, layer: str, name: str,
     return path
 
 
-def append_table(df: DataFrame, warehouse: str, layer: str, name: str, fmt: str = "parquet") -> str:
-    """Add rows to a table, creating it on first use."""
+COMMIT = "commit_key"  # the column that tells which run appended a row
+
+
+def append_table(df: DataFrame, warehouse: str, layer: str, name: str, commit: str, fmt: str = "parquet") -> str:
+    """Add rows to a table, creating it on first use.
+
+    ``commit`` names the run, for instance by its time. Appending again under the same name
+    replaces the rows of that run, so a repeated run leaves them once."""
     path = table_location(warehouse, layer, name)
-    df.write.format(fmt).mode("append").save(path)
+    (df.withColumn(COMMIT, F.lit(commit)).write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(COMMIT).save(path))
     return path
 
 
 def read_table(spark: SparkSession, warehouse: str, layer: str, name: str,
                fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(table_location(warehouse, layer, name))
+    return spark.read.format(fmt).load(table_location(warehouse, layer, name)).drop(COMMIT)
 
 
 def replace_view(df: DataFrame, name: str) -> DataFrame:
@@ -51,17 +60,32 @@ def publish_table(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` the content of the named table ``name``; returns the stored rows.
 
     The rows go to a new folder before the name moves to it, so nobody reads a half-written table
-    and readers of the earlier version finish undisturbed. Earlier folders stay. A table whose files
-    belong to the catalog is refused, since replacing it would delete them."""
+    and readers of the earlier version finish undisturbed. Earlier folders stay;
+    :mod:`tillsight.sources.versions` is for tables whose earlier versions expire."""
     spark = df.sparkSession
     path = run_folder(spark, f"tables/{name}")
     df.write.parquet(path)
+    point_table(spark, name, path, df.schema)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Let the named table ``name`` show the Parquet files in ``path``.
+
+    An existing name moves in one step, so it can be read at any moment; only if its columns
+    change is it made anew. A table whose files belong to the catalog is refused, since replacing
+    it would delete them."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and wasn't published by a report")
+        columns = lambda fields: [(field.name, field.dataType.simpleString()) for field in fields]
+        if columns(spark.table(name).schema) == columns(schema):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
-    return spark.read.schema(df.schema).parquet(path)
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def published_as(name: str):

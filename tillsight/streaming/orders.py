@@ -44,10 +44,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_order_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw order feed at ``path`` as a stream: a folder that new Parquet
-    files land in, or a single Parquet file (watched in its folder)."""
-    reader = spark.readStream.schema(BRONZE_SCHEMAS["bronze_orders"])
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet rows at ``path`` as a stream: a folder that new files land in, or a
+    single file (watched in its folder)."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
@@ -56,7 +56,12 @@ def read_order_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(path)
 
 
-def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_order_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw order feed at ``path`` as a stream."""
+    return file_stream(spark, path, BRONZE_SCHEMAS["bronze_orders"], files_per_batch)
+
+
+def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, read with its declared schema; empty if nothing was written there yet.
 
     Any other problem with the path is an error, never an empty table."""
@@ -71,10 +76,10 @@ def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def _silver_table(spark: SparkSession, path: str) -> DataFrame:
     raw = [T.StructField(f"raw_{f.name}", f.dataType) for f in BRONZE_SCHEMAS["bronze_orders"]]
     own = [T.StructField("ingest_month", T.DateType()), T.StructField("batch_id", T.LongType())]
-    return _table(spark, path, T.StructType([*SILVER_SCHEMAS["silver_orders"], *raw, *own]))
+    return stored_table(spark, path, T.StructType([*SILVER_SCHEMAS["silver_orders"], *raw, *own]))
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
@@ -109,8 +114,8 @@ def process_silver_batch(batch: DataFrame, batch_id: int, silver_path: str, dail
                          as_of) -> None:
     new = checkpointed(new_silver_rows(batch, silver_path, as_of, batch_id))
     if daily_path:
-        _overwrite_partitions(daily_deltas(new), daily_path, ["batch_id"])
-    _overwrite_partitions(new, silver_path, ["ingest_month", "batch_id"])
+        overwrite_partitions(daily_deltas(new), daily_path, ["batch_id"])
+    overwrite_partitions(new, silver_path, ["ingest_month", "batch_id"])
 
 
 def run_silver_stream(spark: SparkSession, source_path: str, silver_path: str, checkpoint_path: str, as_of,
@@ -137,7 +142,7 @@ def streamed_silver_orders(spark: SparkSession, silver_path: str) -> DataFrame:
 def streamed_daily_revenue(spark: SparkSession, daily_path: str) -> DataFrame:
     """Daily revenue from the per-batch partial sums: total_revenue of on-time
     rows (NULL if all are late), total_orders and late_orders."""
-    deltas = _table(spark, daily_path, daily_deltas(_silver_table(spark, daily_path)).schema)
+    deltas = stored_table(spark, daily_path, daily_deltas(_silver_table(spark, daily_path)).schema)
     agg = deltas.groupBy("order_date").agg(F.sum("revenue").alias("_revenue"),
                                            F.sum("orders").alias("total_orders"),
                                            F.sum("late_orders").alias("late_orders"))
@@ -163,7 +168,7 @@ def upsert_latest(batch: DataFrame, table_path: str, batch_id: int) -> None:
 
     Only the batch's own rows are written, under its ``batch_id``; merging it again
     replaces them, so it changes nothing."""
-    _overwrite_partitions(latest_per_order(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), table_path, ["batch_id"])
+    overwrite_partitions(latest_per_order(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), table_path, ["batch_id"])
 
 
 def run_upsert_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, as_of,
