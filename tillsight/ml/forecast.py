@@ -196,6 +196,20 @@ def forecast_best_model(features: DataFrame, keys: list[str], seed: int = 42) ->
                     (F.col("model_rank") == 1).alias("is_best")).orderBy("model_rank"))
 
 
+def reconciled_forecasts(stores: DataFrame, chain: DataFrame) -> DataFrame:
+    """Store forecasts and the chain's forecast, changed so that the stores add up to the chain in every month.
+
+    Of all such values, these change least, by squared changes relative to each forecast. Takes rows of
+    :func:`forecast_future`; returns forecast_date, store_id (NULL for the chain), original_revenue and
+    reconciled_revenue. Months that only one side reaches are left out."""
+    sums = stores.groupBy("forecast_date").agg(F.sum(exact("forecast_revenue")).cast("double").alias("stores_sum"))
+    months = chain.join(sums, "forecast_date").select("forecast_date", F.col("forecast_revenue").alias("chain_revenue"), "stores_sum")
+    factor = lambda other: F.coalesce(F.try_divide(2 * F.col(other), F.col("chain_revenue") + F.col("stores_sum")), F.lit(0.0))
+    of_stores = stores.join(months, "forecast_date").select(
+        "forecast_date", "store_id", F.col("forecast_revenue").alias("original_revenue"), (F.col("forecast_revenue") * factor("chain_revenue")).alias("reconciled_revenue"))
+    return of_stores.union(months.select("forecast_date", F.lit(None).cast("long"), "chain_revenue", F.col("chain_revenue") * factor("stores_sum")))
+
+
 MONTH_NAMES = "MMMM"
 MONTH_LABEL = "MMM yyyy"
 

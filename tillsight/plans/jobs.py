@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.ml import drift
 from tillsight.ml import forecast as fc_ml
 from tillsight.ml import risk as risk_ml
 from tillsight.ml import segments as seg_ml
@@ -22,7 +23,7 @@ from tillsight.ml import spend as spend_ml
 from tillsight.operators import active_customers, approx
 from tillsight.operators import customers as cust
 from tillsight.operators import inventory as inv
-from tillsight.operators import loyalty_history, order_lines
+from tillsight.operators import identity, loyalty_history, order_lines
 from tillsight.operators import products as prod
 from tillsight.operators import quality as dq
 from tillsight.operators import restatements, rules, sales
@@ -465,6 +466,14 @@ def spend_encode_split(spark, source_dir):
                                        model_path=run_folder(spark, "models/spend_encoding"))
 
 
+def spend_feature_drift(spark, source_dir, base_as_of=None):
+    """How far the spend model's inputs have shifted since ``base_as_of``, by default a year earlier."""
+    s = Sources(spark, source_dir)
+    base_as_of = base_as_of or spark.range(1).select(F.add_months(F.lit(s.as_of), -12)).first()[0]
+    at = lambda day: checkpointed(spend_ml.spend_feature_table(s.customers, s.orders.where(F.col("order_date") <= F.lit(day)), day))
+    return drift.spend_feature_drift(at(base_as_of), at(s.as_of))
+
+
 # --- customer segmentation -------------------------------------------------------
 
 
@@ -596,6 +605,12 @@ def chain_revenue_forecast(spark, source_dir):
     return dashboard
 
 
+@published_as("reconciled_sales_forecast")
+def forecast_reconciled(spark, source_dir):
+    """Store and chain forecasts that add up."""
+    return fc_ml.reconciled_forecasts(forecast_future(spark, source_dir), chain_revenue_forecast(spark, source_dir))
+
+
 @published_as("chain_forecast_model_comparison")
 def forecast_best_model(spark, source_dir):
     """Four models of the chain's monthly revenue, best first."""
@@ -640,6 +655,12 @@ def spend_batch_score(spark, source_dir):
 # --- approximate reports ---------------------------------------------------------------
 
 
+@published_as("customer_identities")
+def customer_identity_groups(spark, source_dir):
+    """Which customer ids belong to one person."""
+    return identity.customer_identity_groups(read_bronze(spark, source_dir, "bronze_customers"))
+
+
 def rolling_active_customers(spark, source_dir):
     """Distinct customers of the last 7, 30 and 365 days, from the published table ``customer_summaries``."""
     days = checkpointed(active_customers.daily_summaries(Sources(spark, source_dir).orders))
