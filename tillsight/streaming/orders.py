@@ -184,7 +184,7 @@ def run_upsert_stream(spark: SparkSession, source_path: str, table_path: str, ch
 def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per order of the current-state table, the latest arrival of each."""
     schema = T.StructType([*SILVER_SCHEMAS["silver_orders"], T.StructField("batch_id", T.LongType())])
-    return latest_per_order(_table(spark, table_path, schema)).select(*ORDER_COLUMNS)
+    return latest_per_order(stored_table(spark, table_path, schema)).select(*ORDER_COLUMNS)
 
 
 def compact_orders(spark: SparkSession, table_path: str, new_path: str) -> None:
