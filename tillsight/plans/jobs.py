@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from tillsight.ml import drift
 from tillsight.ml import forecast as fc_ml
+from tillsight.ml import forecast_ranges as fc_ranges
 from tillsight.ml import risk as risk_ml
 from tillsight.ml import segments as seg_ml
 from tillsight.ml import spend as spend_ml
-from tillsight.operators import active_customers, approx
+from tillsight.operators import active_customers, approx, cohorts
 from tillsight.operators import customers as cust
 from tillsight.operators import inventory as inv
 from tillsight.operators import identity, loyalty_history, order_lines
 from tillsight.operators import products as prod
+from tillsight.operators import purchasing
 from tillsight.operators import quality as dq
 from tillsight.operators import restatements, rules, sales
 from tillsight.operators import silver
@@ -346,8 +348,20 @@ def loyalty_revenue_history(spark, source_dir):
     return loyalty_history.loyalty_revenue_history(s.current_orders, versions)
 
 
+@published_as("gold_customer_cohorts")
+def customer_cohort_retention(spark, source_dir):
+    return cohorts.customer_cohort_retention(Sources(spark, source_dir).current_orders)
+
+
 # --- products -------------------------------------------------------------------
 
+@published_as("gold_product_gross_margin")
+def fifo_gross_margin(spark, source_dir):
+    """Monthly gross profit per product, the units bought first being sold first."""
+    s = Sources(spark, source_dir)
+    return purchasing.fifo_gross_margin(s.current_orders, s.order_items, s.purchase_orders, s.purchase_order_items)
+
+
 @published_as("gold_product_performance")
 def product_performance(spark, source_dir):
     s = Sources(spark, source_dir)
@@ -611,6 +625,14 @@ def forecast_reconciled(spark, source_dir):
     return fc_ml.reconciled_forecasts(forecast_future(spark, source_dir), chain_revenue_forecast(spark, source_dir))
 
 
+@published_as("sales_forecast_ranges")
+def forecast_ranges(spark, source_dir):
+    """Store forecasts with a range that holds nine times in ten. The errors of earlier forecasts are published, too."""
+    features = forecast_store_features(spark, source_dir)
+    backtest = publish_table(fc_ranges.forecast_backtest(features), "sales_forecast_backtest")
+    return fc_ranges.forecast_ranges(fc_ml.forecast_future(features, STORE_SERIES), backtest)
+
+
 @published_as("chain_forecast_model_comparison")
 def forecast_best_model(spark, source_dir):
     """Four models of the chain's monthly revenue, best first."""
@@ -713,3 +735,10 @@ def customer_visits(spark, source_dir, folder: str | None = None):
 def inventory_shortages(spark, source_dir):
     s = Sources(spark, source_dir)
     return inv.inventory_shortages(s.understocked_inventory, s.products, s.stores)
+
+
+@published_as("replenishment_plan")
+def replenishment_plan(spark, source_dir):
+    """What to buy next, from whom, and at what cost."""
+    s = Sources(spark, source_dir)
+    return purchasing.replenishment_plan(s.understocked_inventory, s.purchase_orders, s.purchase_order_items, s.product_suppliers, s.suppliers)
