@@ -31,6 +31,28 @@ def test_crowds_with_a_common_template(spark, seed):
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()), key=str) == _groups(rows, 2)
 
 
+@pytest.mark.parametrize("seed", [5, 6])
+def test_chains_away_from_a_group_of_copies(spark, seed):
+    """Changed copies of one text, and copies of copies that drift away from it, equal a comparison of all pairs."""
+    rng = random.Random(seed)
+    source = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(60):
+        words = list(source)
+        for k in rng.sample(range(len(words)), rng.randrange(3)):
+            words[k] = f"own{i}x{k}"
+        texts.append(words)
+    for chain in range(12):
+        words = list(source)
+        for step in range(rng.randrange(2, 9)):
+            for k in rng.sample(range(len(words)), rng.randrange(1, 8)):
+                words[k] = f"chain{chain}s{step}x{k}"
+            texts.append(words[:len(words) - rng.randrange(20)])
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()), key=str) == _groups(rows, 2)
+
+
 def test_rows_without_an_id_give_way_to_those_with_one(spark):
     text, other = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
     rows = [(4, text, "x"), (None, text + " end", "y"), (None, other, "z"), (None, other, "z"), (None, None, "n"), (7, "one text", "p"), (7, "another text", "q")]

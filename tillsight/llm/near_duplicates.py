@@ -12,7 +12,9 @@
    limit have their whole sets compared.
 4. Classes that a pivot left unconnected may still be linked to each other. What
    they share with the pivot, and what else they share with anyone, bounds their
-   similarity; the sets of pairs that the bound allows are compared as well.
+   similarity. Those that the bound allows are compared if they share one of their
+   rarest shingles, as all sets of this similarity do; those already in the pivot's
+   group are never compared with each other.
 5. Links come only from comparing whole sets. Connected components give the groups.
 
 Nothing is capped, and no step lists all pairs of a group.
@@ -24,7 +26,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm import setsketch
@@ -170,14 +172,34 @@ def _links_past_pivots(compared: DataFrame, far: DataFrame, groups: DataFrame, s
     further = extras.join(shared, ["pivot", "shingle"]).groupBy("pivot", "node").agg(F.count("*").alias("further"))
     members = (members.drop("extra").join(further, ["pivot", "node"], "left").na.fill(0, ["further"])
                .where(limit("common + further", "n + least_n")).drop("least_n"))
-    members = checkpointed(_of_several_groups(members).join(sets, "node"))
-    a, b = members.alias("a"), members.alias("b")
-    bound = limit("if(a.far or b.far, least(a.common + a.further, b.common + b.further), "
-                  "least(a.common, b.common) + least(a.further, b.further))", "a.n + b.n")
-    by_size = limit("least(a.n, b.n)", "a.n + b.n")
-    exact = limit("size(array_intersect(a.shingles, b.shingles))", "a.n + b.n")
-    return checkpointed(a.join(b, F.expr(f"a.pivot = b.pivot and a.component < b.component and {by_size} and {bound} and {exact}"))
-                        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    members = checkpointed(_of_several_groups(members).select("pivot", "node", "component", "n").join(sets, "node"))
+    pairs = _with_sets(_sharing_rare_shingles(members, groups, min_percent), sets, "a", "b")
+    exact = limit("size(array_intersect(a_set, b_set))", "size(a_set) + size(b_set)")
+    return checkpointed(pairs.where(exact).select("a", "b"))
+
+
+def _sharing_rare_shingles(members: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one pivot, in different groups, that may be similar enough.
+
+    Put the shingles of each set in one order, those with the fewest holders first. Two sets that share at least k
+    shingles have their first common one among the first n - k + 1 of each. Here k is at least ``min_percent`` of the
+    larger set, and more of the smaller one, and what follows the common shingle must suffice for the rest."""
+    pivots = groups.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
+    held = members.join(pivots, "pivot", "left").select(
+        "pivot", "node", "component", "n", (F.col("component") != F.coalesce("pivot_component", "pivot")).alias("outside"),
+        F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("pivot", "shingle").agg(F.count("*").alias("holders"), F.max("outside").alias("reached"))
+    place = F.row_number().over(Window.partitionBy("pivot", "node").orderBy("holders", "shingle"))
+    of_larger = f"n - ({min_percent} * n + 99) div 100 + 1"
+    of_smaller = f"n - ({2 * min_percent} * n + {99 + min_percent}) div {100 + min_percent} + 1"
+    first = checkpointed(held.join(holders, ["pivot", "shingle"]).withColumn("place", place)
+                         .where(f"holders > 1 and reached and place <= {of_larger}")
+                         .withColumn("if_smaller", F.expr(f"place <= {of_smaller}")))
+    a, b = first.where("outside").alias("a"), first.alias("b")
+    fits = "if(a.n < b.n or (a.n = b.n and a.node < b.node), a.if_smaller, b.if_smaller)"
+    suffices = f"{100 + min_percent} * (1 + least(a.n - a.place, b.n - b.place)) >= {min_percent} * (a.n + b.n)"
+    return (a.join(b, F.expr(f"a.pivot = b.pivot and a.shingle = b.shingle and a.component != b.component and {fits} and {suffices}"))
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def _of_several_groups(members: DataFrame) -> DataFrame:
