@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of_spark
 from tillsight.operators import silver
@@ -64,3 +65,11 @@ def test_scored_rows_keep_their_customer(spark, sf001):
     assert scored.select(features.columns).exceptAll(features).isEmpty()
     first = scored.first()
     assert first.label == first.future_customer_spend and first.prediction_timestamp == dt.datetime(2026, 1, 1)
+
+
+def test_training_and_test_customers_have_their_own_tables(spark, sf001):
+    rows = jobs.spend_encode_split(spark, sf001)
+    for split in ("train", "test"):
+        stored, wanted = spark.table(f"customer_spend_{split}"), rows.where(F.col("split") == split)
+        assert stored.count() == wanted.count() > 0
+        assert stored.exceptAll(wanted).isEmpty()

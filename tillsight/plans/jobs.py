@@ -474,10 +474,13 @@ def spend_feature_table(spark, source_dir):
     return spend_ml.spend_feature_table(s.customers, s.orders, s.as_of)
 
 
-@published_as("customer_spend_splits")
 def spend_encode_split(spark, source_dir):
-    return spend_ml.spend_encode_split(spend_feature_table(spark, source_dir), DEFAULT_SEED,
-                                       model_path=run_folder(spark, "models/spend_encoding"))
+    """Encoded customers, published whole and as the tables ``customer_spend_train`` and ``customer_spend_test``."""
+    rows = publish_table(spend_ml.spend_encode_split(spend_feature_table(spark, source_dir), DEFAULT_SEED,
+                                                     model_path=run_folder(spark, "models/spend_encoding")), "customer_spend_splits")
+    for split in ("train", "test"):
+        publish_table(rows.where(F.col("split") == split), f"customer_spend_{split}")
+    return rows
 
 
 def spend_feature_drift(spark, source_dir, base_as_of=None):
