@@ -73,3 +73,12 @@ def test_training_and_test_customers_have_their_own_tables(spark, sf001):
         stored, wanted = spark.table(f"customer_spend_{split}"), rows.where(F.col("split") == split)
         assert stored.count() == wanted.count() > 0
         assert stored.exceptAll(wanted).isEmpty()
+
+
+def test_risk_predictions_of_unseen_records_have_their_own_table(spark, sf001):
+    scored = jobs.risk_batch_score(spark, sf001)
+    unseen = spark.table("inventory_risk_predictions")
+    assert unseen.columns == scored.columns
+    assert 0 < unseen.count() < scored.count()
+    ids = ["inventory_id", "product_id", "store_id", "inventory_risk", "prediction"]
+    assert unseen.select(ids).exceptAll(scored.select(ids)).isEmpty()

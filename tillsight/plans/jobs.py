@@ -538,10 +538,14 @@ def risk_model_comparison(spark, source_dir):
 
 @published_as("inventory_batch_predictions")
 def risk_batch_score(spark, source_dir):
-    """Train the forest, save it, reload it and score every record."""
+    """Train the forest, save it, reload it and score every record.
+
+    The records it wasn't trained on are also published alone, as ``inventory_risk_predictions``."""
     features = risk_feature_table(spark, source_dir)
     path = run_folder(spark, "models/inventory_risk_forest")
     risk_ml.risk_train_forest(features, DEFAULT_SEED).write().overwrite().save(path)
+    unseen = risk_ml.risk_split(features, DEFAULT_SEED).where(F.col("split") == "test")
+    publish_table(risk_ml.risk_batch_score(path, unseen), "inventory_risk_predictions")
     return risk_ml.risk_batch_score(path, features)
 
 
