@@ -3,11 +3,13 @@
 All texts here are made up for the tests."""
 
 import base64
+import math
 import os
 import random
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -195,3 +197,21 @@ def test_copies_in_another_letter_case_are_found(spark):
     texts = [items[0].lower(), items[0].upper(), items[1].lower(), items[1]]
     assert _leaks(spark, texts, items) == [(0, 0), (1, 0), (2, 1), (3, 1)]
     assert _leaks(spark, items, [items[0].lower(), items[1].upper()]) == [(0, 0), (1, 1)]
+
+
+def test_sites_decide_about_branches_without_meaning(spark):
+    page = """<body><div class="box" id="b{n}">Our shops<p>Open daily</p></div><div class="text" id="t{n}">{story}</div>
+              <div class="comments" id="c{n}">Reader {n}</div></body>"""
+    rows = [(n, "http://a.example/", page.format(n=n, story="".join(f"<p>Story {n} part {part}" for part in range(n % 3 + 1)))) for n in range(12)]
+    rows.append((12, "http://b.example/", page.format(n=12, story="Alone")))
+    got = {r["page_id"]: r["text"] for r in webpages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: "\n".join(f"Story {n} part {part}" for part in range(n % 3 + 1)) for n in range(12)} | {12: "Our shops\nOpen daily\nAlone"}
+
+
+def test_branch_importance_matches_entropies_worked_out_plainly(spark):
+    # Branch 1 has two layouts and the texts 7, 8 and 9 on four pages; branch 2 is on one page only.
+    pages = [("h", [(1, 0.5, 3, [7]), (2, 0.5, 3, [7])]), ("h", [(1, 0.5, 3, [7, 8])]), ("h", [(1, 0.5, 4, [7])]), ("h", [(1, 0.5, 4, [9])])]
+    schema = "host string, branches array<struct<path: long, weight: double, layout: long, contents: array<long>>>"
+    got = {r["path"]: r["importance"] for r in webpages._branch_importance(spark.createDataFrame(pages, schema)).collect()}
+    presentation, content = 1 - 1 / 2, 1 - (3 * math.log(3)) / 5 / math.log(4)
+    assert got[2] == 1 and got[1] == pytest.approx(1 - (1 - presentation / 4 - content * 3 / 4) * 4 / 8)

@@ -1,15 +1,16 @@
 """Main text of web pages, with a style tree for each site.
 
-The pages of a host are merged into one tree of styles: an element's path of tags and
-classes. A branch matters by its presentation and by its content:
+Some elements tell by themselves what they are for: articles are kept whole, and menus, forms,
+footers, adverts and the like are left out. The site decides about all others. Its pages are merged
+into one tree of styles, with an element's path of tags and classes as a branch, and
+a branch matters by two entropies over the host's distinct pages:
 
-* presentation: what the element is for. Articles count fully; menus, forms, footers, adverts
-  and the like not at all; other containers lie between.
-* content: the entropy of its texts over the host's distinct pages. Texts found only once say most;
-  texts that return on every page say nothing. With few pages to compare, the
-  content gets the benefit of the doubt.
+* presentation: the layouts of the branch, which are its elements on a page with the blocks in each. A branch
+  laid out alike everywhere comes from a template.
+* content: its texts. Texts found only once say most; texts that return on every page say nothing.
 
-Branches whose mean importance is not above one half are cut from every page of the host.
+With few pages to compare, a branch gets the benefit of the doubt. Branches of low importance are
+cut from every page of the host; inside an article they must matter less to be cut than elsewhere.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import read_table, short_batches
+from tillsight.llm.common import read_table, short_batches, small_or_shuffled
 from tillsight.session import checkpointed
 
-MIN_IMPORTANCE = 0.5
-FEW_PAGES = 4  # so many pages' worth of trust that a branch's content matters
+FEW_PAGES = 4  # so many pages' worth of trust that a branch matters
+PRESENTATION_SHARE = 0.25  # of a branch's importance; the rest is its content's
+BROADCAST_HOSTS = 100_000
 
-BRANCHES = pa.list_(pa.struct({"path": pa.string(), "presentation": pa.float64(), "contents": pa.list_(pa.int64())}))
+BRANCHES = pa.list_(pa.struct({"path": pa.int64(), "weight": pa.float64(), "layout": pa.int64(), "contents": pa.list_(pa.int64())}))
 
 # A comment, an empty drawing, a script-like element with its content, a tag, or a declaration.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
@@ -36,7 +38,7 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|textarea|svg|iframe|select)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
     |<[!?][^>]*>""", re.S | re.I | re.X)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -61,15 +63,27 @@ class _Element:
 
     def __init__(self, tag: str, attributes: str = "", parent: _Element | None = None):
         self.tag, self.parent, self.own, self.chars, self.weight = tag, parent, 0, 0, 0.5
-        self.names = {name.lower() for found in NAMES.findall(attributes) for name in " ".join(found).split()}
-        self.path = f"{parent.path}/{'.'.join([tag, *sorted(self.names)])}" if parent else ""
+        named = [(kind.lower(), name.lower()) for kind, *found in NAMES.findall(attributes) for name in " ".join(found).split()]
+        self.names = {name for _, name in named}
+        styles = sorted({name for kind, name in named if kind != "id"})  # ids can differ on every page
+        self.path = f"{parent.path}/{'.'.join([tag, *styles])}" if parent else ""
         self.side = self.below_side = self.below_side_tag = self.holds_main = self.cut = False
 
+    @property
+    def branch(self) -> str:
+        return f"{self.path} {self.weight}"
+
 
 def page_blocks(page: str) -> list[tuple[str, float, str]]:
-    """The blocks of text of a page in order: style path, presentation importance, text.
+    """The blocks of text of a page in order: style path, weight, text.
+
+    The weight is 1 in main text, 0 in side matter, and between them where the site decides. It also
+    depends on what an element holds, so paths end with it."""
+    return [(element.branch, element.weight, words) for element, words in _parsed(page)[1]]
+
 
-    An element's importance also depends on what it holds, so paths end with it."""
+def _parsed(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
+    """All elements of a page, weighed, and its blocks of text with the element that holds each."""
     blocks, text, at = [], [], 0
     elements = [_Element("")]
     stack = elements[:]
@@ -105,7 +119,7 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
     text.append(page[at:])
     flush()
     _weigh(elements)
-    return [(f"{element.path} {element.weight}", element.weight, words) for element, words in blocks]
+    return elements, blocks
 
 
 def _weigh(elements: list[_Element]) -> None:
@@ -164,32 +178,51 @@ def main_texts(pages: DataFrame) -> DataFrame:
     short_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host(F.col("url")).alias("host"))
     seen = pages.select("host", "html").mapInArrow(
-        _style_rows, "host string, page long, branches array<struct<path: string, presentation: double, contents: array<long>>>")
+        _style_rows, "host string, page long, branches array<struct<path: long, weight: double, layout: long, contents: array<long>>>")
     distinct = seen.groupBy("host", "page").agg(F.first("branches").alias("branches"))  # copies of a page say nothing about its site
-    held = (distinct.select("host", F.explode("branches").alias("branch"))
-            .select("host", "branch.path", "branch.presentation", F.explode("branch.contents").alias("content"))
-            .groupBy("host", "path", "presentation", "content").agg(F.count("*").alias("pages")))
-    branches = held.groupBy("host", "path", "presentation").agg(
-        F.max(F.when(F.col("content").isNull(), F.col("pages"))).alias("pages"),
-        (F.sum(F.when(F.col("content").isNotNull(), F.col("pages") * F.ln("pages")))
-         / F.sum(F.when(F.col("content").isNotNull(), F.col("pages")))).alias("repeated"))
-    sameness = F.when(F.col("pages") > 1, F.col("repeated") / F.ln("pages") * F.col("pages") / (F.col("pages") + FEW_PAGES)).otherwise(0)
-    cuts = checkpointed(branches.where((F.col("presentation") + 1 - sameness) / 2 <= MIN_IMPORTANCE)
+    cuts = checkpointed(_branch_importance(distinct).where(F.col("importance") <= 1 - F.col("weight"))
                         .groupBy("host").agg(F.collect_set("path").alias("cuts")))
-    return pages.join(cuts, "host", "left").select("page_id", "url", "html", "cuts").mapInArrow(
+    return pages.join(small_or_shuffled(cuts, BROADCAST_HOSTS), "host", "left").select("page_id", "url", "html", "cuts").mapInArrow(
         _kept_texts, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
 
 
+def _branch_importance(pages: DataFrame) -> DataFrame:
+    """(host, path, weight, importance) of every branch of the merged style trees."""
+    held = (pages.select("host", F.explode("branches").alias("branch"))
+            .select("host", "branch.path", "branch.weight", F.explode(F.expr(
+                "concat(array(struct(true as is_layout, branch.layout as item)), "
+                "transform(branch.contents, text -> struct(false as is_layout, text as item)))")).alias("held"))
+            .groupBy("host", "path", "weight", "held.is_layout", "held.item").agg(F.count("*").alias("n")))
+    is_layout, n = F.col("is_layout"), F.col("n")
+    repeated = lambda which: F.sum(F.when(which, n * F.ln(n))) / F.sum(F.when(which, n))
+    # Every page has one layout of a branch, so layouts also count its pages. The entropy of layouts is
+    # taken as their effective number, which many pages of few lengths don't push down.
+    presentation = 1 - F.exp(F.col("same_layouts") - F.ln("pages"))
+    content = 1 - F.col("same_texts") / F.ln("pages")
+    varied = PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * content
+    return (held.groupBy("host", "path", "weight")
+            .agg(F.sum(F.when(is_layout, n)).alias("pages"), repeated(is_layout).alias("same_layouts"), repeated(~is_layout).alias("same_texts"))
+            .select("host", "path", "weight", F.when(F.col("pages") > 1, 1 - (1 - varied) * F.col("pages") / (F.col("pages") + FEW_PAGES))
+                    .otherwise(1.0).alias("importance")))
+
+
 def _style_rows(batches):
-    """For each page a key of what it shows, and its branches, each with NULL and the keys of its texts."""
+    """For each page a key of what it shows, and its branches that the site decides about, with keys of their layout and texts."""
     for batch in batches:
         keys, rows = [], []
         for page in batch.column("html").to_pylist():
-            branches = {}
-            for path, weight, text in page_blocks(page):
-                branches.setdefault((path, weight), {None: None})[_text_key(text)] = None
-            rows.append([{"path": path, "presentation": weight, "contents": list(contents)} for (path, weight), contents in branches.items()])
-            keys.append(_text_key(repr(rows[-1])))
+            elements, blocks = _parsed(page)
+            keys.append(_text_key(repr([(element.branch, words) for element, words in blocks])))
+            contents, layouts = {}, {}
+            for element, words in blocks:
+                if 0 < element.weight < 1:
+                    contents.setdefault((element.branch, element.weight), {})[_text_key(words)] = None
+            if contents:
+                for element in elements[1:]:
+                    layouts.setdefault(element.branch, []).append("/")
+                    layouts.setdefault(element.parent.branch, []).append(element.tag)
+            rows.append([{"path": _text_key(path), "weight": weight, "layout": _text_key(" ".join(layouts.get(path, ()))), "contents": list(texts)}
+                         for (path, weight), texts in contents.items()])
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(keys, pa.int64()), pa.array(rows, BRANCHES)], names=["host", "page", "branches"])
 
 
@@ -202,7 +235,8 @@ def _kept_texts(batches):
         texts = []
         for page, cuts in zip(batch.column("html").to_pylist(), batch.column("cuts").to_pylist()):
             gone = set(cuts or ())
-            texts.append("\n".join(text for path, _, text in page_blocks(page) if path not in gone))
+            texts.append("\n".join(text for path, weight, text in page_blocks(page)
+                                   if weight == 1 or (weight and (not gone or _text_key(path) not in gone))))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          names=["page_id", "url", "text"])
 
