@@ -1,6 +1,7 @@
 """Published tables, lasting views, and the accounting of raw rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import rows_of_spark
 from tillsight.operators import silver
 from tillsight.plans import jobs
-from tillsight.sources.sinks import publish_table
+from tillsight.session import run_folder
+from tillsight.sources.sinks import point_table, publish_table
 from tillsight.sources.schemas import BRONZE_SCHEMAS
 
 
@@ -82,3 +84,27 @@ def test_risk_predictions_of_unseen_records_have_their_own_table(spark, sf001):
     assert 0 < unseen.count() < scored.count()
     ids = ["inventory_id", "product_id", "store_id", "inventory_risk", "prediction"]
     assert unseen.select(ids).exceptAll(scored.select(ids)).isEmpty()
+
+
+def _reads(df):
+    return {"silver" if "/tables/silver_orders/" in file else "raw" for file in df.inputFiles()}
+
+
+def test_reports_read_the_published_silver_table_only_while_it_fits(spark, tmp_path):
+    folder, schema = str(tmp_path), BRONZE_SCHEMAS["bronze_orders"]
+    rows = spark.read.schema(schema).parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/bronze_orders.parquet")
+    rows.write.parquet(f"{folder}/bronze_orders.parquet")
+    assert _reads(jobs.Sources(spark, folder).orders) == {"raw"}
+    published = rows_of_spark(jobs.silver_orders(spark, folder))
+    stored = jobs.Sources(spark, folder)
+    assert _reads(stored.orders) == {"silver"} and rows_of_spark(stored.orders) == published == rows_of_spark(stored.cleaned("silver_orders"))
+    assert _reads(jobs.Sources(spark, folder, as_of=dt.date(2023, 6, 30)).orders) == {"raw"}
+    rows.limit(5).write.mode("append").parquet(f"{folder}/bronze_orders.parquet")
+    assert _reads(jobs.Sources(spark, folder).orders) == {"raw"}
+
+
+def test_a_published_table_without_files_is_cleaned_anew(spark, sf001):
+    jobs.silver_suppliers(spark, sf001)
+    origin = jobs.Sources(spark, sf001).origin("silver_suppliers")
+    point_table(spark, "silver_suppliers", f"{run_folder(spark, f'tables/silver_suppliers/{origin}')}", spark.table("silver_suppliers").schema)
+    assert jobs.Sources(spark, sf001).suppliers.count() == jobs.silver_suppliers(spark, sf001).count() > 0

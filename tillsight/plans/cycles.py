@@ -23,7 +23,7 @@ from tillsight.operators import quality as dq
 from tillsight.operators import sales
 from tillsight.operators import suppliers as sup
 from tillsight.params import DEFAULT_SEED, job_run_ts
-from tillsight.plans.jobs import STORE_SERIES, Sources
+from tillsight.plans.jobs import CLEANING, STORE_SERIES, Sources
 from tillsight.session import run_folder
 from tillsight.sources.sinks import append_table, overwrite_table, read_table, replace_view, table_location
 
@@ -61,11 +61,9 @@ def refresh_silver(src: Sources, wh: Warehouse) -> dict[str, DataFrame]:
     Orders and purchase orders are partitioned by date so later reads of a date
     range prune files. They are range-partitioned on (date, id) first: each task
     then writes a contiguous range of dates, and a hot date spans several tasks."""
-    built = {"silver_orders": src.orders, "silver_order_items": src.order_items, "silver_inventory": src.inventory,
-             "silver_suppliers": src.suppliers, "silver_product_suppliers": src.product_suppliers,
-             "silver_purchase_orders": src.purchase_orders, "silver_purchase_order_items": src.purchase_order_items}
     stored = {}
-    for name, df in built.items():
+    for name in CLEANING:
+        df = src.cleaned(name)
         if name in DATE_PARTITIONED:
             date, key = DATE_PARTITIONED[name]
             stored[name] = wh.put("silver", name, df.repartitionByRange(date, key), partition_by=[date])

@@ -35,14 +35,28 @@ from tillsight.params import DEFAULT_SEED, job_as_of, job_run_ts
 from tillsight.session import checkpointed, run_folder
 from tillsight.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from tillsight.sources import versions
-from tillsight.sources.sinks import lasting_view, publish_table, published_as
+from tillsight.sources.sinks import lasting_view, origin_key, publish_table, published_as, published_from
 from tillsight.streaming import orders as order_stream
 from tillsight.streaming import visits
 
 
+CLEANING = {
+    "silver_orders": ("bronze_orders", lambda raw, src: silver.silver_orders(raw, src.as_of)),
+    "silver_order_items": ("bronze_order_items", lambda raw, src: silver.silver_order_items(raw)),
+    "silver_inventory": ("bronze_inventory", lambda raw, src: silver.silver_inventory(raw, src.as_of)),
+    "silver_suppliers": ("bronze_suppliers", lambda raw, src: silver.silver_suppliers(raw, src.as_of)),
+    "silver_product_suppliers": ("bronze_product_suppliers", lambda raw, src: silver.silver_product_suppliers(raw)),
+    "silver_purchase_orders": ("bronze_purchase_orders", lambda raw, src: silver.silver_purchase_orders(raw, src.as_of, src.seed)),
+    "silver_purchase_order_items": ("bronze_purchase_order_items", lambda raw, src: silver.silver_purchase_order_items(raw)),
+}
+
+
 class Sources:
     """Raw and cleaned tables of one source folder, built lazily and shared
-    within a job so each cleaning plan is declared once."""
+    within a job so each cleaning plan is declared once.
+
+    A cleaned table is read as published, if it was made from the same raw files with the same
+    settings; else it is cleaned anew as part of the job's own plan."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of=None, seed: int = DEFAULT_SEED):
         self.spark, self.source_dir = spark, source_dir
@@ -51,19 +65,28 @@ class Sources:
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        key = f"raw:{name}"
-        if key not in self._cache:
-            self._cache[key] = read_bronze(self.spark, self.source_dir, name)
-        return self._cache[key]
+        return self._memo(f"raw:{name}", lambda: read_bronze(self.spark, self.source_dir, name))
 
     def _memo(self, key: str, build) -> DataFrame:
         if key not in self._cache:
             self._cache[key] = build()
         return self._cache[key]
 
+    def cleaned(self, name: str) -> DataFrame:
+        """A silver table, cleaned from its raw table."""
+        raw, clean = CLEANING[name]
+        return clean(self.raw(raw), self)
+
+    def origin(self, name: str) -> str:
+        """What a silver table depends on, as a short key."""
+        return origin_key(self.spark, table_path(self.source_dir, CLEANING[name][0]), self.as_of, self.seed)
+
+    def _silver(self, name: str) -> DataFrame:
+        return self._memo(name, lambda: published_from(self.spark, name, lambda: self.origin(name)) or self.cleaned(name))
+
     @property
     def orders(self) -> DataFrame:
-        return self._memo("orders", lambda: silver.silver_orders(self.raw("bronze_orders"), self.as_of))
+        return self._silver("silver_orders")
 
     @property
     def current_orders(self) -> DataFrame:
@@ -72,11 +95,11 @@ class Sources:
 
     @property
     def order_items(self) -> DataFrame:
-        return self._memo("items", lambda: silver.silver_order_items(self.raw("bronze_order_items")))
+        return self._silver("silver_order_items")
 
     @property
     def inventory(self) -> DataFrame:
-        return self._memo("inventory", lambda: silver.silver_inventory(self.raw("bronze_inventory"), self.as_of))
+        return self._silver("silver_inventory")
 
     @property
     def understocked_inventory(self) -> DataFrame:
@@ -86,20 +109,19 @@ class Sources:
 
     @property
     def suppliers(self) -> DataFrame:
-        return self._memo("suppliers", lambda: silver.silver_suppliers(self.raw("bronze_suppliers"), self.as_of))
+        return self._silver("silver_suppliers")
 
     @property
     def product_suppliers(self) -> DataFrame:
-        return self._memo("links", lambda: silver.silver_product_suppliers(self.raw("bronze_product_suppliers")))
+        return self._silver("silver_product_suppliers")
 
     @property
     def purchase_orders(self) -> DataFrame:
-        return self._memo("pos", lambda: silver.silver_purchase_orders(
-            self.raw("bronze_purchase_orders"), self.as_of, self.seed))
+        return self._silver("silver_purchase_orders")
 
     @property
     def purchase_order_items(self) -> DataFrame:
-        return self._memo("poi", lambda: silver.silver_purchase_order_items(self.raw("bronze_purchase_order_items")))
+        return self._silver("silver_purchase_order_items")
 
     @property
     def customers(self) -> DataFrame:
@@ -116,39 +138,37 @@ class Sources:
 
 # --- silver -----------------------------------------------------------------
 
-@published_as("silver_orders")
+def _publish_silver(spark, source_dir, name):
+    src = Sources(spark, source_dir)
+    return publish_table(src.cleaned(name), name, src.origin(name))
+
+
 def silver_orders(spark, source_dir):
-    return Sources(spark, source_dir).orders
+    return _publish_silver(spark, source_dir, "silver_orders")
 
 
-@published_as("silver_order_items")
 def silver_order_items(spark, source_dir):
-    return Sources(spark, source_dir).order_items
+    return _publish_silver(spark, source_dir, "silver_order_items")
 
 
-@published_as("silver_inventory")
 def silver_inventory(spark, source_dir):
-    return Sources(spark, source_dir).inventory
+    return _publish_silver(spark, source_dir, "silver_inventory")
 
 
-@published_as("silver_suppliers")
 def silver_suppliers(spark, source_dir):
-    return Sources(spark, source_dir).suppliers
+    return _publish_silver(spark, source_dir, "silver_suppliers")
 
 
-@published_as("silver_product_suppliers")
 def silver_product_suppliers(spark, source_dir):
-    return Sources(spark, source_dir).product_suppliers
+    return _publish_silver(spark, source_dir, "silver_product_suppliers")
 
 
-@published_as("silver_purchase_orders")
 def silver_purchase_orders(spark, source_dir):
-    return Sources(spark, source_dir).purchase_orders
+    return _publish_silver(spark, source_dir, "silver_purchase_orders")
 
 
-@published_as("silver_purchase_order_items")
 def silver_purchase_order_items(spark, source_dir):
-    return Sources(spark, source_dir).purchase_order_items
+    return _publish_silver(spark, source_dir, "silver_purchase_order_items")
 
 
 # --- data quality -------------------------------------------------------------

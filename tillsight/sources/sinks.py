@@ -7,12 +7,16 @@ reports publish their rows as named tables of the session's catalog.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight import __version__
 from tillsight.session import run_folder
 
 
@@ -56,19 +60,48 @@ def replace_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, name: str) -> DataFrame:
+def publish_table(df: DataFrame, name: str, origin: str = "rows") -> DataFrame:
     """Make ``df`` the content of the named table ``name``; returns the stored rows.
 
+    ``origin`` is a key of what the rows were made from, for :func:`published_from`. It is part
+    of the folder's name, so that it changes in the same step as the rows.
+
     The rows go to a new folder before the name moves to it, so nobody reads a half-written table
     and readers of the earlier version finish undisturbed. Earlier folders stay;
     :mod:`tillsight.sources.versions` is for tables whose earlier versions expire."""
     spark = df.sparkSession
-    path = run_folder(spark, f"tables/{name}")
+    path = run_folder(spark, f"tables/{name}/{origin}")
     df.write.parquet(path)
     point_table(spark, name, path, df.schema)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def origin_key(spark: SparkSession, path: str, *settings) -> str:
+    """A key of the files in ``path`` (names, sizes and times of change), the settings and this library's version."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(F.count("*"), F.sum("length"), F.max(F.unix_micros("modificationTime")),
+                      F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    facts = [__version__, spark.conf.get("spark.sql.session.timeZone"), path, *settings, *state]
+    return hashlib.sha256("\n".join(map(str, facts)).encode()).hexdigest()[:32]
+
+
+def published_from(spark: SparkSession, name: str, origin: Callable[[], str]) -> DataFrame | None:
+    """The rows of the named table ``name``, or None if there are none that were made from ``origin()``.
+
+    They are read from their folder, so a later version of the table doesn't change them midway."""
+    if not spark.catalog.tableExists(name):
+        return None
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    if about is None or f"/tables/{name}/{origin()}/" not in about["data_type"]:
+        return None
+    try:
+        return spark.read.schema(spark.table(name).schema).parquet(about["data_type"])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # the storage's clean-up removed the files
+
+
 def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Let the named table ``name`` show the Parquet files in ``path``.
 
