@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,9 @@ def test_a_published_table_without_files_is_cleaned_anew(spark, sf001):
     origin = jobs.Sources(spark, sf001).origin("silver_suppliers")
     point_table(spark, "silver_suppliers", f"{run_folder(spark, f'tables/silver_suppliers/{origin}')}", spark.table("silver_suppliers").schema)
     assert jobs.Sources(spark, sf001).suppliers.count() == jobs.silver_suppliers(spark, sf001).count() > 0
+
+
+def test_jobs_can_publish_a_new_name_at_the_same_time(spark):
+    with ThreadPoolExecutor(4) as pool:
+        assert [rows.count() for rows in pool.map(lambda n: publish_table(spark.range(n), "made_by_many"), (1, 2, 3, 4))] == [1, 2, 3, 4]
+    assert spark.table("made_by_many").count() in (1, 2, 3, 4)

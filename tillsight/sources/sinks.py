@@ -118,7 +118,12 @@ def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    try:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
+        point_table(spark, name, path, schema)  # another job made the name in the meantime
 
 
 def published_as(name: str):
