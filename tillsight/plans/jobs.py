@@ -213,7 +213,7 @@ def silver_row_accounting(spark, source_dir):
     }
     counts = []
     for name, clean in cleaners.items():
-        judged = silver.judged_rows(read_bronze(spark, source_dir, name), clean)
+        judged = checkpointed(silver.judged_rows(read_bronze(spark, source_dir, name), clean))
         publish_table(judged.where("reason is not null").select("received.*", "reason"), f"quarantine_{name}")
         counts.append(silver.row_accounting(judged, name))
     return reduce(DataFrame.union, counts)
