@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import exact, ratio_half_up, round_half_up
 from tillsight.ml.linear import ExactLeastSquares
 from tillsight.ml.metrics import regression_metrics
+from tillsight.ml.training import training_rows
 from tillsight.session import checkpointed
 
 FORECAST_INPUTS = ["year", "month", "quarter", "monthly_orders", "lag_1_revenue", "lag_2_revenue", "lag_3_revenue",
@@ -170,10 +171,9 @@ def forecast_model_comparison(features: DataFrame, keys: list[str], seed: int =
     """Four regressors pooled over the series, trained on each series' earlier
     rows and scored on its later ones: model, mae, rmse, r2_score, mape, test_rows."""
     rows = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features").transform(
-        forecast_time_split(features, keys)).select("split", "features", "monthly_revenue")
-    train = rows.where(F.col("split") == "train").persist()
+        forecast_time_split(features, keys)).select(*keys, "forecast_date", "split", "features", "monthly_revenue")
     test = rows.where(F.col("split") == "test")
-    try:
+    with training_rows(rows.where(F.col("split") == "train"), [*keys, "forecast_date"]) as train:
         scored = None
         for name in models:
             part = forecast_regressor(name, seed).fit(train).transform(test).select(
@@ -182,8 +182,6 @@ def forecast_model_comparison(features: DataFrame, keys: list[str], seed: int =
         out = regression_metrics(scored, label="monthly_revenue", keys=["model"], with_mape=True).select(
             "model", "mae", "rmse", F.col("r2").alias("r2_score"), "mape", F.col("rows").alias("test_rows"))
         return checkpointed(out)
-    finally:
-        train.unpersist()
 
 
 def forecast_best_model(features: DataFrame, keys: list[str], seed: int = 42) -> DataFrame:
