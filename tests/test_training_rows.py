@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.ml import forecast as fc
+from tillsight.ml import risk as rk
 from tillsight.ml.training import training_rows, training_tasks
 
 
@@ -48,3 +49,12 @@ def test_forecast_models_read_few_rows_in_one_task(spark, many_partitions, monke
     with pytest.raises(Stopped):
         fc.forecast_model_comparison(months, ["store_id"])
     assert seen == [1]
+
+
+def test_risk_models_read_few_rows_in_one_task(spark, many_partitions, monkeypatch):
+    stock = spark.range(40).select(*[F.col("id").alias(c) for c in (*rk.IDS, *rk.MODEL_INPUTS)], (F.col("id") % 3).cast("double").alias("label")).distinct()
+    seen = []
+    monkeypatch.setattr(rk, "risk_classifier", noting(seen))
+    with pytest.raises(Stopped):
+        rk.risk_model_comparison(stock)
+    assert seen == [1]
