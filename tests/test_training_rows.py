@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.ml import forecast as fc
 from tillsight.ml import risk as rk
+from tillsight.ml import spend as sp
 from tillsight.ml.training import training_rows, training_tasks
 
 
@@ -58,3 +59,13 @@ def test_risk_models_read_few_rows_in_one_task(spark, many_partitions, monkeypat
     with pytest.raises(Stopped):
         rk.risk_model_comparison(stock)
     assert seen == [1]
+
+
+def test_spend_models_read_few_rows_in_one_task(spark, many_partitions, monkeypatch):
+    customers = spark.range(40).distinct().select(F.col("id").alias("customer_id"), F.array(F.col("id").cast("double")).alias("features"),
+                                                  F.col("id").cast("double").alias("label"), F.lit("train").alias("split"))
+    seen = []
+    monkeypatch.setattr(sp, "spend_regressor", noting(seen))
+    with pytest.raises(Stopped):
+        sp.spend_model_comparison(customers)
+    assert seen == [1]
