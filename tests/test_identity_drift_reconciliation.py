@@ -10,6 +10,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.support import rows_of_spark
 from tillsight.ml import drift
 from tillsight.operators import identity
@@ -117,3 +119,12 @@ def test_reconciled_forecasts_add_up(spark, sf001):
         assert row[2] == original[day] and sum(r[3] for r in stores) == pytest.approx(row[3])
         assert row[3] == pytest.approx(2 * row[2] * total / (row[2] + total)) and min(row[2], total) <= row[3] + 1e-6
         assert all(r[3] / row[3] == pytest.approx(r[2] / total) for r in stores)
+
+
+def test_changed_names_are_made_in_tasks_of_few_customers(spark, monkeypatch):
+    monkeypatch.setattr(identity, "CUSTOMERS_OF_A_TASK", 10)
+    people = spark.range(100).select(F.col("id").alias("customer_id"), F.lit(None).cast("string").alias("email"), F.lit(None).cast("string").alias("phone"),
+                                     F.concat(F.lit("name "), F.col("id")).alias("customer_name"), F.lit("Town").alias("city"), F.lit("TX").alias("state"))
+    keys = identity.identity_keys(people)
+    shown = keys._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [name" in shown and ", 10" in shown.split("RepartitionByExpression [name")[1].split("\n")[0]
