@@ -61,6 +61,14 @@ def test_reasons(spark):
     assert {(r.received.product_id, r.reason) for r in judged.collect()} == {(None, "incomplete"), (0, "breaks a rule"), (1, None)}
 
 
+def test_raw_rows_are_grouped_once_to_be_judged(spark):
+    links = spark.createDataFrame([(1, 2)] * 3 + [(0, 1)], "product_id long, supplier_id long")
+    judged = silver.judged_rows(links, silver.silver_product_suppliers)
+    assert sorted((r.received.product_id, r.copies, r.reason) for r in judged.collect()) == [(0, 1, "breaks a rule"), (1, 3, None)]
+    steps = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.count("Aggregate") == 1 and "RepartitionByExpression" in steps.split("Aggregate")[1]
+
+
 def test_scored_rows_keep_their_customer(spark, sf001):
     scored = jobs.spend_scored_feature_rows(spark, sf001)
     features = spark.table("customer_spend_ml_features")
