@@ -9,6 +9,8 @@ is a fold over the forecast steps inside one Spark expression.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
@@ -20,7 +22,7 @@ from tillsight.functions.money import exact, ratio_half_up, round_half_up
 from tillsight.ml.linear import ExactLeastSquares
 from tillsight.ml.metrics import regression_metrics
 from tillsight.ml.training import training_rows
-from tillsight.session import checkpointed
+from tillsight.session import checkpointed, side_by_side
 
 FORECAST_INPUTS = ["year", "month", "quarter", "monthly_orders", "lag_1_revenue", "lag_2_revenue", "lag_3_revenue",
                    "lag_1_orders", "rolling_avg_revenue", "revenue_growth_pct"]
@@ -170,15 +172,18 @@ def forecast_model_comparison(features: DataFrame, keys: list[str], seed: int =
                               models=FORECAST_MODELS) -> DataFrame:
     """Four regressors pooled over the series, trained on each series' earlier
     rows and scored on its later ones: model, mae, rmse, r2_score, mape, test_rows."""
-    rows = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features").transform(
-        forecast_time_split(features, keys)).select(*keys, "forecast_date", "split", "features", "monthly_revenue")
+    rows = checkpointed(VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features").transform(
+        forecast_time_split(features, keys)).select(*keys, "forecast_date", "split", "features", "monthly_revenue"))
     test = rows.where(F.col("split") == "test")
     with training_rows(rows.where(F.col("split") == "train"), [*keys, "forecast_date"]) as train:
-        scored = None
-        for name in models:
-            part = forecast_regressor(name, seed).fit(train).transform(test).select(
+        def predictions(name: str) -> DataFrame:
+            return forecast_regressor(name, seed).fit(train).transform(test).select(
                 F.lit(name).alias("model"), "monthly_revenue", "prediction")
-            scored = part if scored is None else scored.unionByName(part)
+
+        # The first runs alone, so that rows no model can use stop the comparison at once.
+        first, *others = [partial(predictions, name) for name in models]
+        parts = [first(), *side_by_side(train.sparkSession, others)]
+        scored = reduce(DataFrame.unionByName, parts)
         out = regression_metrics(scored, label="monthly_revenue", keys=["model"], with_mape=True).select(
             "model", "mae", "rmse", F.col("r2").alias("r2_score"), "mape", F.col("rows").alias("test_rows"))
         return checkpointed(out)
