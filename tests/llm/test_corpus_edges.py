@@ -31,9 +31,8 @@ def test_crowds_with_a_common_template(spark, seed):
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()), key=str) == _groups(rows, 2)
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_chains_away_from_a_group_of_copies(spark, seed):
-    """Changed copies of one text, and copies of copies that drift away from it, equal a comparison of all pairs."""
+def _drifting_copies(seed):
+    """Changed copies of one text, and copies of copies that drift away from it."""
     rng = random.Random(seed)
     source = [f"w{i}" for i in range(120)]
     texts = []
@@ -48,7 +47,26 @@ def test_chains_away_from_a_group_of_copies(spark, seed):
             for k in rng.sample(range(len(words)), rng.randrange(1, 8)):
                 words[k] = f"chain{chain}s{step}x{k}"
             texts.append(words[:len(words) - rng.randrange(20)])
-    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    return [(i, " ".join(words)) for i, words in enumerate(texts)]
+
+
+def test_late_links_join_whole_groups(spark, monkeypatch):
+    """Links found after the first groups are followed between groups; those within groups aren't followed again."""
+    followed = []
+
+    def components(links, find=near_duplicates.components):
+        followed.append({tuple(sorted(row)) for row in links.select("a", "b").collect()})
+        return find(links)
+    monkeypatch.setattr(near_duplicates, "components", components)
+    near_duplicates.near_duplicate_groups(spark.createDataFrame(_drifting_copies(5), "doc_id long, text string"), 2)
+    first, later = followed
+    assert first and later and not first & later
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_chains_away_from_a_group_of_copies(spark, seed):
+    """Groups of drifting copies equal a comparison of all pairs."""
+    rows = _drifting_copies(seed)
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2)
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()), key=str) == _groups(rows, 2)
 

@@ -69,11 +69,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     links = compared.where(f"100 * common >= {min_percent} * (n + pivot_n - common)").select(
         F.col("node").alias("a"), F.col("pivot").alias("b"))
     groups = components(links)
-    more = _links_past_pivots(compared, pairs.where("not near"), groups, sets, min_percent)
-    if not more.isEmpty():
-        groups = components(links.union(more))
     placed = classes.select("node", "id").join(groups.withColumnRenamed("id", "node"), "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("component"))
+    more = _links_past_pivots(compared, pairs.where("not near"), groups, sets, min_percent)
+    if not more.isEmpty():
+        merged = components(more).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+        placed = placed.join(merged, "component", "left").select("node", "id", F.coalesce("whole", "component").alias("component"))
     names = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     places = placed.join(names, "component").select("node", "component_id")
     return (sketches.select("id", "n", "node").join(places, "node", "left")
@@ -154,7 +155,7 @@ def _estimated(pairs: DataFrame, classes: DataFrame, limit: float) -> DataFrame:
 
 
 def _links_past_pivots(compared: DataFrame, far: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links (a, b) between classes that met the same pivot but are not yet in one group.
+    """Links (a, b) between groups, from classes that met the same pivot but are not yet in one group.
 
     Two sets share at most what each shares with the pivot, plus those further shingles that
     some other member of the pivot's bucket has as well. Sets that are ``far`` from the pivot
@@ -175,31 +176,36 @@ def _links_past_pivots(compared: DataFrame, far: DataFrame, groups: DataFrame, s
     members = checkpointed(_of_several_groups(members).select("pivot", "node", "component", "n").join(sets, "node"))
     pairs = _with_sets(_sharing_rare_shingles(members, groups, min_percent), sets, "a", "b")
     exact = limit("size(array_intersect(a_set, b_set))", "size(a_set) + size(b_set)")
-    return checkpointed(pairs.where(exact).select("a", "b"))
+    return checkpointed(pairs.where(exact).select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct())
 
 
 def _sharing_rare_shingles(members: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one pivot, in different groups, that may be similar enough.
+    """Pairs (a, b) of members of one pivot that may be similar enough, with their different groups (a_group, b_group).
 
-    Put the shingles of each set in one order, those with the fewest holders first. Two sets that share at least k
+    Put the shingles of each set in one order: first those that no such pair can share, which need only be
+    counted, then those with the fewest holders. Two sets that share at least k
     shingles have their first common one among the first n - k + 1 of each. Here k is at least ``min_percent`` of the
     larger set, and more of the smaller one, and what follows the common shingle must suffice for the rest."""
     pivots = groups.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
     held = members.join(pivots, "pivot", "left").select(
         "pivot", "node", "component", "n", (F.col("component") != F.coalesce("pivot_component", "pivot")).alias("outside"),
         F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("pivot", "shingle").agg(F.count("*").alias("holders"), F.max("outside").alias("reached"))
-    place = F.row_number().over(Window.partitionBy("pivot", "node").orderBy("holders", "shingle"))
+    holders = (held.groupBy("pivot", "shingle").agg(F.count("*").alias("holders"), F.max("outside").alias("reached"))
+               .where("holders > 1 and reached").drop("reached"))
+    each = Window.partitionBy("pivot", "node")
+    place = F.col("n") - F.count("*").over(each) + F.row_number().over(each.orderBy("holders", "shingle"))
     of_larger = f"n - ({min_percent} * n + 99) div 100 + 1"
     of_smaller = f"n - ({2 * min_percent} * n + {99 + min_percent}) div {100 + min_percent} + 1"
     first = checkpointed(held.join(holders, ["pivot", "shingle"]).withColumn("place", place)
-                         .where(f"holders > 1 and reached and place <= {of_larger}")
+                         .where(f"place <= {of_larger}")
                          .withColumn("if_smaller", F.expr(f"place <= {of_smaller}")))
     a, b = first.where("outside").alias("a"), first.alias("b")
     fits = "if(a.n < b.n or (a.n = b.n and a.node < b.node), a.if_smaller, b.if_smaller)"
     suffices = f"{100 + min_percent} * (1 + least(a.n - a.place, b.n - b.place)) >= {min_percent} * (a.n + b.n)"
+    one, other = (F.struct(f"{x}.node", f"{x}.component") for x in "ab")
     return (a.join(b, F.expr(f"a.pivot = b.pivot and a.shingle = b.shingle and a.component != b.component and {fits} and {suffices}"))
-            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
+            .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+            .select("a.node", "a.component", "b.node", "b.component").toDF("a", "a_group", "b", "b_group"))
 
 
 def _of_several_groups(members: DataFrame) -> DataFrame:
