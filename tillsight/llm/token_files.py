@@ -35,6 +35,7 @@ WORD_END = "</w>"      # how the vocabulary marks tokens that end a word
 PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
 LINE_WORDS = 200
 KNOWN_WORDS = 400_000  # words whose ids a task remembers before it starts afresh
+JOINED_BYTES = 12_000_000  # text encoded at once; a word is looked up once in it
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
@@ -125,10 +126,23 @@ def _word_encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
+def joined_batches(batches, most_bytes: int = JOINED_BYTES):
+    """The rows of ``batches`` in order, in fewer batches of up to ``most_bytes``; larger ones stay as they are."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > most_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _encoder(tokenizer, end_id: int):
     def to_ids(batches):
         encoder = _word_encoder(tokenizer.value)
-        for batch in batches:
+        for batch in joined_batches(batches):
             lists = word_lists(batch.column("text"))
             words = lists.flatten().dictionary_encode()
             ids = pa.array([*encoder.ids(words.dictionary.to_pylist()), [end_id]], pa.list_(pa.int32()))
