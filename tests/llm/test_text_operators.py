@@ -184,6 +184,22 @@ def _leaks(spark, texts, items):
     return sorted((r["doc_id"], r["item_id"]) for r in found)
 
 
+def test_windows_of_texts(spark):
+    """Changed numbers, units and names leave the windows of eight words alike; short windows keep the exact words."""
+    texts = ["then Anna walked 12 km to the old mill again", "then Berta walked 7.5 miles to the old mill again",
+             "then Berta walked 99 mm to the old mill again", "then anna walked 3 cm to the old mill again", "two words", "", None]
+    marked = _docs(spark, list(enumerate(texts))).select("doc_id", decontamination.marked_text(F.col("text")).alias("marked"))
+    found = {}
+    for row in decontamination.windows_of(marked, "doc_id", [2]).collect():
+        found.setdefault((row["doc_id"], row["n_words"]), []).append((row["at"], row["window"]))
+    assert {key: len(windows) for key, windows in found.items()} == {
+        (0, 8): 3 + 2, (1, 8): 3 + 2, (2, 8): 3 + 2, (3, 8): 3, **{(i, 2): 9 for i in range(4)}, (4, 2): 1}
+    shared = lambda a, b, n: {at for at, _ in set(found[a, n]) & set(found[b, n])}
+    assert shared(0, 2, 8) == {0, 1, 2}  # names as placeholders
+    assert shared(0, 3, 8) == {0, 1, 2}  # names as plain words
+    assert shared(0, 2, 2) == {5, 6, 7, 8}
+
+
 def test_values_may_merge_and_one_may_differ(spark):
     item = "a farmer has 3 cows and 5 goats and sells 3 of them to Anna before the winter comes to the farm"
     texts = [item.replace("3", "4").replace("5", "4"), item.replace("sells 3", "sells 2"),

@@ -15,15 +15,18 @@ names as plain lower-case words.
 Items of fewer than eight words are one window of their exact words. In scripts without spaces
 between words, every character counts as a word.
 
-Only DataFrame expressions are used.
+Windows are hashed with numpy, a batch of texts at a time; the rest are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import BROADCAST_IDS, let, read_table, small_or_shuffled
+from tillsight.llm import setsketch
+from tillsight.llm.common import BROADCAST_IDS, let, read_table, short_batches, small_or_shuffled
 from tillsight.session import checkpointed
 
 WINDOW_WORDS = 8
@@ -63,31 +66,55 @@ def canonical(word: Column) -> Column:
     return F.when(first.isin(NAME, UNIT), first).when(first.between("0", "9"), F.lit("0")).otherwise(word)
 
 
-def template_windows(marked: Column) -> Column:
-    """Hashes of all windows of a marked text, with placeholders as :func:`canonical` has them; none
-    if it has fewer words than a window."""
-    return _windows(F.regexp_replace(_typed_numbers(marked), f" {NAME}[^ ]*", f" {NAME}"), F.lit(WINDOW_WORDS))
-
-
-def caseless_windows(marked: Column) -> Column:
-    """As :func:`template_windows`, but with names as plain words."""
-    return _windows(F.translate(_typed_numbers(marked), NAME, ""), F.lit(WINDOW_WORDS))
-
-
-def _typed_numbers(marked: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(marked, f" {UNIT}[^ ]*", f" {UNIT}"), " [0-9][^ ]*", " 0")
-
-
-def exact_windows(marked: Column, n_words: Column) -> Column:
-    """Hashes of all windows of ``n_words`` words as they are, but for their case; none if there are fewer words."""
-    return _windows(F.translate(marked, NAME + UNIT, ""), n_words)
-
-
-def _windows(text: Column, n_words: Column) -> Column:
-    def windows(hashed: Column) -> Column:
-        places = F.when(F.size(hashed) >= n_words, F.sequence(F.lit(1), F.size(hashed) - (n_words - 1)))
-        return F.transform(places, lambda at: F.xxhash64(F.slice(hashed, at, n_words)))
-    return let(F.transform(words_of(text), lambda word: F.xxhash64(word)), windows)
+def windows_of(texts: DataFrame, key: str, short: list[int]) -> DataFrame:
+    """(``key``, at, n_words, window): hashes of all windows of the marked texts in column ``marked``, by their first word.
+
+    Windows of eight words have placeholders as :func:`canonical` has them, and come again with names as
+    plain words where that differs. Those of the lengths in ``short`` have the exact words, but for their case."""
+    def to_windows(batches):
+        for batch in batches:
+            for row, at, n_words, window in _hashed_windows(batch.column("marked"), short):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(key).take(pa.array(row)), pa.array(at, pa.int32()),
+                     pa.array(np.full(len(at), n_words, np.int32)), pa.array(window.view(np.int64))],
+                    names=[key, "at", "n_words", "window"])
+    short_batches(texts.sparkSession)
+    return texts.select(key, "marked").mapInArrow(
+        to_windows, f"`{key}` {texts.schema[key].dataType.simpleString()}, at int, n_words int, window long")
+
+
+def _hashed_windows(marked: pa.Array, short: list[int]):
+    """Yield (row, at, n_words, window) for each kind of window in slices of the texts."""
+    for first, data, ends in setsketch.text_slices(marked):
+        marks = (data == ord(NAME)) | (data == ord(UNIT))
+        begins = data[np.flatnonzero(data == ord(" ")) + 1]  # each word's first character, or its mark
+        exact, word_ends = setsketch.word_hashes(data[~marks], ends - np.append(0, np.cumsum(marks))[ends])
+        caseless = exact.copy()
+        caseless[begins == ord(UNIT)] = ord(UNIT)
+        caseless[(begins >= ord("0")) & (begins <= ord("9"))] = ord("0")
+        typed = np.where(begins == ord(NAME), np.uint64(ord(NAME)), caseless)
+        counts = np.diff(word_ends)
+        row = np.repeat(np.arange(len(counts)), counts)
+        at = np.arange(len(row)) - word_ends[row]
+        for n_words in (WINDOW_WORDS, *short):
+            whole = np.flatnonzero(at + n_words <= counts[row])
+            places = first + row[whole], at[whole]
+            if n_words < WINDOW_WORDS:
+                yield *places, n_words, _joined(exact, n_words)[whole]
+                continue
+            window, other = _joined(typed, n_words)[whole], _joined(caseless, n_words)[whole]
+            yield *places, n_words, window
+            differs = window != other
+            yield *(place[differs] for place in places), n_words, other[differs]
+
+
+def _joined(words: np.ndarray, n_words: int) -> np.ndarray:
+    """A hash of the ``n_words`` words from each one on; the last few lack words and mean nothing."""
+    weights = setsketch.mix(np.arange(1, n_words + 1, dtype=np.uint64) + np.uint64(n_words << 8)) | np.uint64(1)
+    joined = words * weights[0]
+    for k in range(1, min(n_words, len(words))):
+        joined[:-k] += words[k:] * weights[k]
+    return setsketch.mix(joined)
 
 
 def replacements(pairs: Column) -> Column:
@@ -137,19 +164,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     items = checkpointed(items.where(F.size("item_words") > 0).withColumn("window_words", F.least(F.size("item_words"), F.lit(WINDOW_WORDS))))
     is_short = F.col("window_words") < WINDOW_WORDS
     short = [row[0] for row in items.where(is_short).select("window_words").distinct().collect()]  # 7 lengths at most
-    marked = F.col("marked")
-    item_windows = (items.withColumn("windows", F.explode(F.when(is_short, F.array(exact_windows(marked, F.col("window_words"))))
-                                                          .otherwise(F.array(template_windows(marked), caseless_windows(marked)))))
-                    .select("item", F.size("windows").alias("item_windows"), F.posexplode("windows").alias("item_at", "window")).distinct())
+    sizes = items.select("item", F.col("window_words").alias("n_words"), (F.size("item_words") - F.col("window_words") + 1).alias("item_windows"))
+    item_windows = (windows_of(items, "item", short).join(sizes, ["item", "n_words"])
+                    .select("item", "item_windows", F.col("at").alias("item_at"), "window").distinct())
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-
-    def all_windows(marked: Column) -> Column:
-        """Windows without names are the same in both forms and needed once."""
-        return let(template_windows(marked), lambda typed: F.array(
-            typed, F.zip_with(typed, caseless_windows(marked), lambda one, other: F.when(one != other, other)),
-            *(exact_windows(marked, F.lit(n)) for n in sorted(short))))
-    windows = (texts.select("doc_id", F.explode(let(marked_text(F.col("text")), all_windows)).alias("windows"))
-               .select("doc_id", F.posexplode("windows").alias("at", "window")))
+    windows = windows_of(texts.select("doc_id", marked_text(F.col("text")).alias("marked")), "doc_id", short).drop("n_words")
     matches = windows.join(small_or_shuffled(item_windows, BROADCAST_WINDOWS), "window")
     close = checkpointed(near_one_place(matches).where(F.size("matches") >= F.col("item_windows") * min_share)
                          .join(items.drop("marked"), "item"))

@@ -61,17 +61,22 @@ def shingle_sets(texts: pa.Array, words_each: int):
 
     A text with fewer words than a shingle has one shingle, the whole sequence; a text without
     words (or NULL) has none."""
+    for _, data, ends in text_slices(texts):
+        yield _distinct_shingles(data, ends, words_each)
+
+
+def text_slices(texts: pa.Array):
+    """Yield (number of the first text, bytes, ends) for slices of ``texts``; ``ends`` begins with 0, NULL is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
     for first, last in _slices(offsets):
-        ends = offsets[first:last + 1] - offsets[first]
-        yield _distinct_shingles(data[offsets[first]:offsets[last]], ends, words_each)
+        yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
 
 
 def _distinct_shingles(data: np.ndarray, ends: np.ndarray, words_each: int):
-    hashes, word_ends = _word_hashes(data, ends)
+    hashes, word_ends = word_hashes(data, ends)
     sets = []
     for a, b in zip(word_ends[:-1], word_ends[1:]):
         size = min(words_each, b - a)
@@ -85,7 +90,7 @@ def _distinct_shingles(data: np.ndarray, ends: np.ndarray, words_each: int):
     return np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray):
+def word_hashes(data: np.ndarray, ends: np.ndarray):
     """A hash for each word, and how many words lie before each document's end."""
     inside = ~_IS_SPACE[data]
     begins = inside.copy()
