@@ -200,6 +200,15 @@ def test_windows_of_texts(spark):
     assert shared(0, 2, 2) == {5, 6, 7, 8}
 
 
+def test_leaks_are_found_without_python_tasks(spark):
+    docs = _docs(spark, [(1, "then Anna walked 12 km to the old mill again")])
+    benchmark = spark.createDataFrame([(7, "then Berta walked 99 mm to the old mill again"), (8, "old mill")], "item_id long, text string")
+    marked = docs.select("doc_id", decontamination.marked_text(F.col("text")).alias("marked"))
+    for found in (decontamination.windows_of(marked, "doc_id", [2]), decontamination.find_leaks(docs, benchmark)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "InArrow" not in plan and "Python" not in plan and "InPandas" not in plan
+
+
 def test_values_may_merge_and_one_may_differ(spark):
     item = "a farmer has 3 cows and 5 goats and sells 3 of them to Anna before the winter comes to the farm"
     texts = [item.replace("3", "4").replace("5", "4"), item.replace("sells 3", "sells 2"),

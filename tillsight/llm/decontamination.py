@@ -15,18 +15,15 @@ names as plain lower-case words.
 Items of fewer than eight words are one window of their exact words. In scripts without spaces
 between words, every character counts as a word.
 
-Windows are hashed with numpy, a batch of texts at a time; the rest are DataFrame expressions.
+Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import setsketch
-from tillsight.llm.common import BROADCAST_IDS, let, read_table, short_batches, small_or_shuffled
+from tillsight.llm.common import BROADCAST_IDS, let, read_table, small_or_shuffled
 from tillsight.session import checkpointed
 
 WINDOW_WORDS = 8
@@ -48,7 +45,7 @@ NAME, UNIT, JOINT = "\u0001", "\u0002", "\u0003"  # mark words of a text; remove
 
 def marked_text(text: Column) -> Column:
     """A text as lower-case words, each after one space; names and units are marked by their first character."""
-    text = F.translate(F.coalesce(text.cast("string"), F.lit("")), NAME + UNIT + JOINT, "   ")
+    text = replaced(F.coalesce(text.cast("string"), F.lit("")), NAME + UNIT + JOINT, " ")
     text = F.regexp_replace(text, UNSPACED, " $0 ")
     text = F.regexp_replace(text, r"([0-9])[.,:/](?=[0-9])", rf"$1{JOINT}")
     text = F.regexp_replace(text, r"\s(?<=[\p{Ll}0-9,;:]\s)(?=\p{Lu}\p{Ll})", f" {NAME}")
@@ -56,6 +53,13 @@ def marked_text(text: Column) -> Column:
     return F.rtrim(F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}{JOINT}]+", " "))
 
 
+def replaced(text: Column, characters: str, by: str) -> Column:
+    """``text`` with ``by`` for each of the ``characters``; much faster than ``translate``, which looks up every character."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(by))
+    return text
+
+
 def words_of(marked: Column) -> Column:
     return F.slice(F.split(marked, " "), 2, F.length(marked) + 1)
 
@@ -71,50 +75,22 @@ def windows_of(texts: DataFrame, key: str, short: list[int]) -> DataFrame:
 
     Windows of eight words have placeholders as :func:`canonical` has them, and come again with names as
     plain words where that differs. Those of the lengths in ``short`` have the exact words, but for their case."""
-    def to_windows(batches):
-        for batch in batches:
-            for row, at, n_words, window in _hashed_windows(batch.column("marked"), short):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).take(pa.array(row)), pa.array(at, pa.int32()),
-                     pa.array(np.full(len(at), n_words, np.int32)), pa.array(window.view(np.int64))],
-                    names=[key, "at", "n_words", "window"])
-    short_batches(texts.sparkSession)
-    return texts.select(key, "marked").mapInArrow(
-        to_windows, f"`{key}` {texts.schema[key].dataType.simpleString()}, at int, n_words int, window long")
-
-
-def _hashed_windows(marked: pa.Array, short: list[int]):
-    """Yield (row, at, n_words, window) for each kind of window in slices of the texts."""
-    for first, data, ends in setsketch.text_slices(marked):
-        marks = (data == ord(NAME)) | (data == ord(UNIT))
-        begins = data[np.flatnonzero(data == ord(" ")) + 1]  # each word's first character, or its mark
-        exact, word_ends = setsketch.word_hashes(data[~marks], ends - np.append(0, np.cumsum(marks))[ends])
-        caseless = exact.copy()
-        caseless[begins == ord(UNIT)] = ord(UNIT)
-        caseless[(begins >= ord("0")) & (begins <= ord("9"))] = ord("0")
-        typed = np.where(begins == ord(NAME), np.uint64(ord(NAME)), caseless)
-        counts = np.diff(word_ends)
-        row = np.repeat(np.arange(len(counts)), counts)
-        at = np.arange(len(row)) - word_ends[row]
-        for n_words in (WINDOW_WORDS, *short):
-            whole = np.flatnonzero(at + n_words <= counts[row])
-            places = first + row[whole], at[whole]
-            if n_words < WINDOW_WORDS:
-                yield *places, n_words, _joined(exact, n_words)[whole]
-                continue
-            window, other = _joined(typed, n_words)[whole], _joined(caseless, n_words)[whole]
-            yield *places, n_words, window
-            differs = window != other
-            yield *(place[differs] for place in places), n_words, other[differs]
-
-
-def _joined(words: np.ndarray, n_words: int) -> np.ndarray:
-    """A hash of the ``n_words`` words from each one on; the last few lack words and mean nothing."""
-    weights = setsketch.mix(np.arange(1, n_words + 1, dtype=np.uint64) + np.uint64(n_words << 8)) | np.uint64(1)
-    joined = words * weights[0]
-    for k in range(1, min(n_words, len(words))):
-        joined[:-k] += words[k:] * weights[k]
-    return setsketch.mix(joined)
+    typed_numbers = F.regexp_replace(F.regexp_replace("marked", f" {UNIT}[^ ]*", f" {UNIT}"), " [0-9][^ ]*", " 0")
+    forms = (texts.select(key, "marked", typed_numbers.alias("numbered"))
+             .select(key, words_of(F.regexp_replace("numbered", f"{NAME}[^ ]*", NAME)).alias("typed"),
+                     words_of(replaced(F.col("numbered"), NAME, "")).alias("caseless"),
+                     words_of(replaced(F.col("marked"), NAME + UNIT, "")).alias("exact")))
+
+    def window(words: str, n_words: int) -> Column:
+        return F.when(F.size(words) >= F.col("at") + n_words, F.xxhash64(F.slice(words, F.col("at") + 1, n_words)))
+    # An inner explode would add a filter that works out the words a second time.
+    hashed = (forms.select("*", F.posexplode_outer("typed").alias("at", "word"))
+              .select(key, "at", window("typed", WINDOW_WORDS).alias("typed"), window("caseless", WINDOW_WORDS).alias("caseless"),
+                      *(window("exact", n).alias(f"exact_{n}") for n in short)))
+    kinds = [(WINDOW_WORDS, F.col("typed")), (WINDOW_WORDS, F.when(F.col("caseless") != F.col("typed"), F.col("caseless"))),
+             *((n, F.col(f"exact_{n}")) for n in short)]
+    return (hashed.select(key, "at", F.stack(F.lit(len(kinds)), *(c for n, hashes in kinds for c in (F.lit(n), hashes))).alias("n_words", "window"))
+            .where("window is not null"))
 
 
 def replacements(pairs: Column) -> Column:
