@@ -160,15 +160,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     def slots(pairs: Column) -> Column:
         return F.filter(pairs, lambda pair: (canonical(pair["ours"]) != pair["ours"]) & (canonical(pair["ours"]) == canonical(pair["theirs"])))
-    n_values, kept = F.size("values"), F.col("found.kept")
+
+    def compared(words: Column) -> Column:
+        return let(word_pairs(words), lambda pairs: let(slots(pairs), lambda values: F.struct(
+            F.size(pairs).alias("n_pairs"), F.size(values).alias("n_values"), replacements(values).alias("found"))))
+    n_values, kept = F.col("n_values"), F.col("found.kept")
     same = ((F.col("found.consistent") >= n_values * CONSISTENT_SHARE) | (kept >= n_values * KEPT_SHARE)
-            | (n_values - kept <= F.greatest(F.lit(1), F.size("pairs") * CHANGED_WORDS)))
+            | (n_values - kept <= F.greatest(F.lit(1), F.col("n_pairs") * CHANGED_WORDS)))
     held = small_or_shuffled(close.select("doc_id").distinct(), BROADCAST_IDS)
-    return (close.join(texts.join(held, "doc_id", "left_semi"), "doc_id").withColumn("pairs", let(words_of(marked_text(F.col("text"))), word_pairs))
-            .withColumn("values", slots(F.col("pairs"))).withColumn("found", replacements(F.col("values"))).where(same)
-            .withColumn("changed_values", F.col("found.changed")).withColumn("matched_windows", F.size("matches"))
+    # ``inline`` keeps the filter behind it, which would otherwise compare the words again for each of its terms.
+    return (close.join(texts.join(held, "doc_id", "left_semi").select("doc_id", marked_text(F.col("text")).alias("marked")), "doc_id")
+            .select("doc_id", "item_id", "item_windows", F.size("matches").alias("matched_windows"),
+                    F.inline(F.array(let(words_of(F.col("marked")), compared)))).where(same)
             .groupBy("doc_id", "item_id").agg(F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"),
-                                              F.min("changed_values").alias("changed_values")))
+                                              F.min("found.changed").alias("changed_values")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
